@@ -408,3 +408,66 @@ def shard_epoch_grid(spark: SparkSession, d: str) -> DataFrame:
     """Final error and training time for P in {1, 2, 4} and K in {1, 5, 10} within 1000 epochs."""
     valid = _valid(spark, d).select("split", "row_id", "features", "label")
     return jobs.grid_benchmark(valid, work_path(spark, "grid", unique=True))
+
+
+# -- streams ----------------------------------------------------------------------------------------------
+
+
+def _table_path(d: str, name: str) -> str:
+    return f"{d.rstrip('/')}/{name}.parquet"
+
+
+def _schema(spark: SparkSession, d: str, name: str):
+    return read_table(spark, d, name).schema
+
+
+def incremental_file_ingest_stream(spark: SparkSession, d: str) -> DataFrame:
+    """Stream delivered lines into examples and quarantine, each line position once."""
+    from shardlearn.streaming import streams
+
+    examples, _ = streams.incremental_file_ingest(
+        spark, _table_path(d, "example_lines"), _schema(spark, d, "example_lines"),
+        work_path(spark, "stream_ingest", unique=True))
+    return examples
+
+
+def streaming_upsert_examples(spark: SparkSession, d: str) -> DataFrame:
+    """Keep a curated one-row-per-example table current from the examples stream."""
+    from shardlearn.streaming import streams
+
+    return streams.upsert_examples_stream(spark, _table_path(d, "examples"), _schema(spark, d, "examples"),
+                                          work_path(spark, "stream_upsert", unique=True))
+
+
+def streaming_metrics_sink(spark: SparkSession, d: str) -> DataFrame:
+    """Merge the round-metrics stream into one current row per run, round and split."""
+    from shardlearn.streaming import streams
+
+    return streams.metrics_sink_stream(spark, _table_path(d, "round_metrics"), _schema(spark, d, "round_metrics"),
+                                       work_path(spark, "stream_metrics", unique=True))
+
+
+def streaming_scoring(spark: SparkSession, d: str) -> DataFrame:
+    """Score arriving example versions with the default run's latest stored weights."""
+    from shardlearn.streaming import streams
+
+    _, _, w = _stored(spark, d)
+    return streams.scoring_stream(spark, _table_path(d, "examples"), _schema(spark, d, "examples"), w,
+                                  work_path(spark, "stream_scoring", unique=True))
+
+
+def streaming_error_monitor(spark: SparkSession, d: str) -> DataFrame:
+    """Daily error of the default run's latest weights on the examples stream, late rows dropped."""
+    from shardlearn.streaming import streams
+
+    _, _, w = _stored(spark, d)
+    return streams.error_monitor_stream(spark, _table_path(d, "examples"), _schema(spark, d, "examples"), w,
+                                        work_path(spark, "stream_monitor", unique=True))
+
+
+def streaming_online_training(spark: SparkSession, d: str) -> DataFrame:
+    """One perceptron updated once per arriving valid training version."""
+    from shardlearn.streaming import streams
+
+    return streams.online_training_stream(spark, _table_path(d, "examples"), _schema(spark, d, "examples"),
+                                          work_path(spark, "stream_online", unique=True))

@@ -22,15 +22,19 @@ from shardlearn.sources.examples import EXAMPLE_COLUMNS
 DEFAULT_BUCKETS = 64
 
 
-def _bucket(num_buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("row_id"), F.lit(num_buckets)).cast("int")
+def _bucket(keys: list[str], num_buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(num_buckets)).cast("int")
 
 
-def latest_per_row(df: DataFrame, key: str = "row_id", version: str = "loaded_at") -> DataFrame:
+def latest_per_key(df: DataFrame, keys: list[str], version: str) -> DataFrame:
     """Newest version per key; versions with equal key and version are identical."""
-    cols = [c for c in df.columns if c != key]
-    got = df.groupBy(key).agg(F.max_by(F.struct(*cols), version).alias("_v"))
-    return got.select(key, *[F.col(f"_v.{c}").alias(c) for c in cols])
+    cols = [c for c in df.columns if c not in keys]
+    got = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), version).alias("_v"))
+    return got.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])
+
+
+def latest_per_row(df: DataFrame, key: str = "row_id", version: str = "loaded_at") -> DataFrame:
+    return latest_per_key(df, [key], version)
 
 
 def _delete_own_path(spark: SparkSession, path: str) -> None:
@@ -40,18 +44,34 @@ def _delete_own_path(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def create_curated(rows: DataFrame, path: str, num_buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write the first version of a curated table: newest version per row_id, bucketed."""
-    latest_per_row(rows.select(*EXAMPLE_COLUMNS)).withColumn("bucket", _bucket(num_buckets)).write.mode(
+def create_keyed_table(rows: DataFrame, path: str, keys: list[str], version: str,
+                       num_buckets: int = DEFAULT_BUCKETS) -> None:
+    """Write the first version of a keyed table: newest version per key, in hash buckets of the key."""
+    latest_per_key(rows, keys, version).withColumn("bucket", _bucket(keys, num_buckets)).write.mode(
         "overwrite").partitionBy("bucket").parquet(path)
 
 
-def merge_into_curated(spark: SparkSession, path: str, batch: DataFrame, num_buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge ``batch`` into the curated table at ``path``: newest loaded_at wins, new row_ids are inserted."""
-    b = batch.select(*EXAMPLE_COLUMNS).withColumn("bucket", _bucket(num_buckets))
+def table_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def merge_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[str], version: str,
+                 num_buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge ``batch`` into the keyed table at ``path``: a newer version replaces, new keys are inserted.
+
+    Only the buckets the batch touches are read and rewritten.  A missing
+    table is created from the batch.
+    """
+    if not table_exists(spark, path):
+        create_keyed_table(batch, path, keys, version, num_buckets)
+        return
+    b = batch.withColumn("bucket", _bucket(keys, num_buckets))
     touched = b.select("bucket").distinct()
-    current = spark.read.parquet(path).join(F.broadcast(touched), "bucket")
-    merged = latest_per_row(current.unionByName(b).drop("bucket")).withColumn("bucket", _bucket(num_buckets))
+    current = spark.read.parquet(path).join(F.broadcast(touched), "bucket").select(*b.columns)
+    merged = latest_per_key(current.unionByName(b).drop("bucket"), keys, version).withColumn(
+        "bucket", _bucket(keys, num_buckets))
     staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
     merged.write.partitionBy("bucket").parquet(staging)
     (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -59,6 +79,16 @@ def merge_into_curated(spark: SparkSession, path: str, batch: DataFrame, num_buc
     _delete_own_path(spark, staging)
 
 
+def create_curated(rows: DataFrame, path: str, num_buckets: int = DEFAULT_BUCKETS) -> None:
+    """Write the first version of a curated examples table."""
+    create_keyed_table(rows.select(*EXAMPLE_COLUMNS), path, ["row_id"], "loaded_at", num_buckets)
+
+
+def merge_into_curated(spark: SparkSession, path: str, batch: DataFrame, num_buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge examples into the curated table: newest loaded_at wins, new row_ids are inserted."""
+    merge_latest(spark, path, batch.select(*EXAMPLE_COLUMNS), ["row_id"], "loaded_at", num_buckets)
+
+
 def utc_timestamp(text: str) -> F.Column:
     """A timestamp literal read as UTC whatever the session time zone."""
     moment = datetime.fromisoformat(text)
