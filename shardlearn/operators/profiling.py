@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 
 from shardlearn.functions.vectors import DEFAULT_WIDTH, error_pct, example_problem, margin, prediction, zero_one_error
 from shardlearn.operators.scoring import flag_errors_by_column
-from shardlearn.sources.examples import dedupe_examples
+from shardlearn.sources.examples import (
+    DEDUPE_EXAMPLES_SQL,
+    EXAMPLE_PROBLEM_SQL,
+    VALID_CURRENT_EXAMPLES_SQL,
+    dedupe_examples,
+)
 
 # Largest model table (rows) broadcast to every task.
 MAX_BROADCAST_MODELS = 2_000_000
@@ -189,3 +194,100 @@ def final_error_report(valid: DataFrame, runs: DataFrame, history: DataFrame) ->
     out = _count_errors(whole.unionByName(keyed), ["run_id", "split", "final_round"])
     return out.select("run_id", "split", F.col("final_round").cast("int").alias("final_round"), "n", "mistakes",
                       "error_pct")
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+
+_VALID = f"({VALID_CURRENT_EXAMPLES_SQL})"
+
+EXAMPLE_QUALITY_REPORT_SQL = f"""
+WITH d AS ({DEDUPE_EXAMPLES_SQL})
+SELECT split, coalesce({EXAMPLE_PROBLEM_SQL}, 'ok') AS status,
+       count(*)::BIGINT AS n_rows, sum(n_copies)::BIGINT AS n_copies
+FROM d GROUP BY 1, 2
+"""
+
+LABEL_BALANCE_SQL = f"""
+SELECT split, count(*)::BIGINT AS n, count_if(label = 1.0)::BIGINT AS n_pos, count_if(label = -1.0)::BIGINT AS n_neg,
+       count_if(label = 1.0)::DOUBLE / count(*)::DOUBLE AS pos_share
+FROM {_VALID} GROUP BY split
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH v AS (SELECT row_id, loaded_at, any_value(observed_at) AS observed_at FROM examples GROUP BY 1, 2),
+d AS (SELECT CAST(timezone('UTC', observed_at) AS DATE) AS obs_day,
+             epoch_us(loaded_at) - epoch_us(observed_at) AS delay FROM v)
+SELECT obs_day, count(*)::BIGINT AS n_versions, count_if(delay > 48 * 3600000000)::BIGINT AS n_late,
+       max(delay)::DOUBLE / 3600000000.0::DOUBLE AS max_delay_hours
+FROM d GROUP BY obs_day
+"""
+
+HOT_KEY_DETECTION_SQL = """
+WITH cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY loaded_at DESC) AS rn FROM examples)
+  WHERE rn = 1
+), t AS (SELECT count(*) AS t FROM cur)
+SELECT group_key, count(*)::DOUBLE / any_value(t.t)::DOUBLE AS est_share
+FROM cur, t WHERE group_key IS NOT NULL GROUP BY group_key
+HAVING count(*)::DOUBLE / any_value(t.t)::DOUBLE >= 0.05
+"""
+
+
+
+def _per_key_models_sql() -> str:
+    from shardlearn.operators.runs import LATEST_FINISHED_PER_KEY_SQL
+
+    return LATEST_FINISHED_PER_KEY_SQL
+
+
+def _scoring_sql():
+    from shardlearn.operators import scoring
+
+    m = scoring.margin_sql("e.features", "m.weights")
+    return m, f"CASE WHEN ({m}) >= 0.0::DOUBLE THEN 1.0::DOUBLE ELSE -1.0::DOUBLE END"
+
+
+_KM, _KPRED = _scoring_sql()
+
+SCORE_PER_KEY_MODELS_SQL = f"""
+SELECT e.row_id, e.group_key, m.run_id, {_KM} AS margin, {_KPRED} AS prediction,
+  abs(e.label - {_KPRED}) / 2.0::DOUBLE AS error
+FROM {_VALID} e JOIN ({_per_key_models_sql()}) m ON e.group_key = m.group_key
+"""
+
+PER_KEY_ERROR_REPORT_SQL = f"""
+SELECT e.group_key, e.split, any_value(m.run_id) AS run_id, count(*)::BIGINT AS n,
+  count_if({_KPRED} <> e.label)::BIGINT AS mistakes,
+  100.0::DOUBLE / count(*)::DOUBLE * count_if({_KPRED} <> e.label)::DOUBLE AS error_pct
+FROM {_VALID} e JOIN ({_per_key_models_sql()}) m ON e.group_key = m.group_key
+GROUP BY e.group_key, e.split
+"""
+
+PER_KEY_LEARNING_CURVES_SQL = f"""
+WITH m AS (
+  SELECT h.run_id, r.group_key, h.round, any_value(h.weights) AS weights
+  FROM weight_history h JOIN runs r USING (run_id)
+  WHERE r.status = 'finished' AND r.group_key IS NOT NULL GROUP BY h.run_id, r.group_key, h.round
+)
+SELECT m.run_id, m.group_key, m.round::INTEGER AS round, e.split, count(*)::BIGINT AS n,
+  count_if({_KPRED} <> e.label)::BIGINT AS mistakes,
+  100.0::DOUBLE / count(*)::DOUBLE * count_if({_KPRED} <> e.label)::DOUBLE AS error_pct
+FROM {_VALID} e JOIN m ON e.group_key = m.group_key
+GROUP BY m.run_id, m.group_key, m.round, e.split
+"""
+
+FINAL_ERROR_REPORT_SQL = f"""
+WITH h AS (SELECT run_id, round, any_value(weights) AS weights FROM weight_history GROUP BY run_id, round),
+m AS (
+  SELECT r.run_id, r.group_key, h.round AS final_round, h.weights
+  FROM runs r JOIN h ON h.run_id = r.run_id
+  WHERE r.status = 'finished' AND h.round = (SELECT max(round) FROM h h2 WHERE h2.run_id = r.run_id)
+)
+SELECT m.run_id, e.split, m.final_round::INTEGER AS final_round, count(*)::BIGINT AS n,
+  count_if({_KPRED} <> e.label)::BIGINT AS mistakes,
+  100.0::DOUBLE / count(*)::DOUBLE * count_if({_KPRED} <> e.label)::DOUBLE AS error_pct
+FROM {_VALID} e JOIN m ON m.group_key IS NULL OR m.group_key = e.group_key
+GROUP BY m.run_id, e.split, m.final_round
+"""
+
+PUBLISH_PER_KEY_MODELS_SQL = _per_key_models_sql()

@@ -285,3 +285,139 @@ def latest_finished_per_key(runs: DataFrame, history: DataFrame) -> DataFrame:
         F.first("weights").alias("weights"), F.first("written_at").alias("trained_at"))
     return chosen.join(w, ["run_id", "round"]).select(
         "group_key", "run_id", F.col("round").cast("int").alias("round"), "weights", "trained_at")
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+
+_SCHEDULE_NORM = "lower(trim(schedule))"
+_DEFAULT_LAST_N = ("CASE WHEN {s} IN ('serial', 'iterative') THEN 50 WHEN {s} = 'periodic' THEN 10 "
+                   "WHEN {s} = 'one_shot' THEN 1 END")
+
+VALIDATE_RUN_CONFIGS_SQL = f"""
+WITH c AS (
+  SELECT *, {_SCHEDULE_NORM} AS schedule_norm,
+    CASE
+      WHEN {_SCHEDULE_NORM} NOT IN ('serial', 'iterative', 'one_shot', 'periodic') THEN 'bad_schedule'
+      WHEN num_shards < 1 THEN 'no_shards'
+      WHEN local_epochs < 1 OR local_epochs > total_epochs THEN 'bad_local_epochs'
+      WHEN ({_SCHEDULE_NORM} = 'serial' AND (num_shards <> 1 OR local_epochs <> 1))
+        OR ({_SCHEDULE_NORM} = 'iterative' AND local_epochs <> 1)
+        OR ({_SCHEDULE_NORM} = 'one_shot' AND local_epochs <> total_epochs) THEN 'schedule_mismatch'
+      WHEN feature_width < 1 THEN 'bad_width'
+    END AS reason
+  FROM run_configs
+)
+SELECT config_id, schedule_norm, reason IS NULL AS valid, reason,
+  CASE WHEN reason IS NULL THEN (total_epochs // local_epochs)::INTEGER END AS rounds,
+  CASE WHEN reason IS NULL THEN coalesce(learning_rate, 0.001::DOUBLE) END AS learning_rate,
+  CASE WHEN reason IS NULL THEN coalesce(init_weight, 0.001::DOUBLE) END AS init_weight,
+  CASE WHEN reason IS NULL THEN coalesce(last_n, {_DEFAULT_LAST_N.format(s="schedule_norm")})::INTEGER END AS last_n
+FROM c
+"""
+
+COMMUNICATION_COST_SQL = f"""
+WITH v AS ({VALIDATE_RUN_CONFIGS_SQL})
+SELECT c.config_id, v.schedule_norm AS schedule, c.num_shards, c.local_epochs, v.rounds,
+  (2 * c.num_shards::BIGINT * v.rounds)::BIGINT AS vectors_sent,
+  (2 * c.num_shards::BIGINT * v.rounds * c.feature_width)::BIGINT AS doubles_sent,
+  1.0::DOUBLE - v.rounds::DOUBLE / c.total_epochs::DOUBLE AS saving_vs_iterative
+FROM run_configs c JOIN v USING (config_id) WHERE v.valid
+"""
+
+DEDUPE_ROUND_METRICS_SQL = """
+SELECT run_id, round, split, n, mistakes, error_pct, logged_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id, round, split ORDER BY logged_at DESC) AS rn FROM round_metrics
+) WHERE rn = 1
+"""
+
+TAIL_MEAN_ERROR_SQL = f"""
+WITH cur AS ({DEDUPE_ROUND_METRICS_SQL}),
+ln AS (
+  SELECT r.run_id, coalesce(c.last_n, {_DEFAULT_LAST_N.format(s=_SCHEDULE_NORM)})::INTEGER AS last_n
+  FROM runs r LEFT JOIN run_configs c USING (config_id)
+),
+ranked AS (
+  SELECT cur.run_id, split, ln.last_n, 100.0::DOUBLE / n::DOUBLE * mistakes::DOUBLE AS pct,
+    row_number() OVER (PARTITION BY cur.run_id, split ORDER BY round DESC) AS k
+  FROM cur LEFT JOIN ln USING (run_id)
+)
+SELECT run_id, split, last_n, count(*)::INTEGER AS rounds_used, avg(pct) AS mean_error_pct
+FROM ranked WHERE k <= last_n GROUP BY run_id, split, last_n
+"""
+
+MOVING_AVERAGE_ERROR_SQL = f"""
+WITH cur AS ({DEDUPE_ROUND_METRICS_SQL})
+SELECT run_id, split, round, 100.0::DOUBLE / n::DOUBLE * mistakes::DOUBLE AS error_pct_exact,
+  avg(100.0::DOUBLE / n::DOUBLE * mistakes::DOUBLE) OVER (
+    PARTITION BY run_id, split ORDER BY round ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS smoothed_pct
+FROM cur
+"""
+
+COMPARE_MODELS_SQL = f"""
+WITH t AS ({TAIL_MEAN_ERROR_SQL})
+SELECT t.run_id, t.split, c.model_no, {_SCHEDULE_NORM} AS schedule, c.num_shards, c.local_epochs,
+  (c.total_epochs // nullif(c.local_epochs, 0))::INTEGER AS rounds,
+  (2 * c.num_shards::BIGINT * (c.total_epochs // nullif(c.local_epochs, 0)))::BIGINT AS vectors_sent,
+  t.mean_error_pct,
+  dense_rank() OVER (PARTITION BY t.split ORDER BY t.mean_error_pct)::INTEGER AS error_rank
+FROM t JOIN runs r ON r.run_id = t.run_id AND r.status = 'finished' AND r.group_key IS NULL
+LEFT JOIN run_configs c ON c.config_id = r.config_id
+"""
+
+BEST_VALIDATION_ROUND_SQL = f"""
+WITH cur AS (SELECT run_id, round, split, 100.0::DOUBLE / n::DOUBLE * mistakes::DOUBLE AS pct
+             FROM ({DEDUPE_ROUND_METRICS_SQL})),
+best AS (
+  SELECT run_id, round AS best_round, pct AS best_valid_pct FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY pct, round) AS k FROM cur WHERE split = 'valid'
+  ) WHERE k = 1
+)
+SELECT b.run_id, b.best_round, b.best_valid_pct, tr.pct AS train_pct, te.pct AS test_pct
+FROM best b
+LEFT JOIN cur tr ON tr.run_id = b.run_id AND tr.round = b.best_round AND tr.split = 'train'
+LEFT JOIN cur te ON te.run_id = b.run_id AND te.round = b.best_round AND te.split = 'test'
+"""
+
+RUN_PROGRESS_SQL = f"""
+WITH v AS ({VALIDATE_RUN_CONFIGS_SQL}),
+s AS (SELECT run_id, count(DISTINCT round) AS rs, max(round) AS lr FROM weight_history GROUP BY run_id),
+l AS (SELECT run_id, count(DISTINCT round) AS rl FROM round_metrics GROUP BY run_id)
+SELECT r.run_id, r.status, CASE WHEN v.valid THEN v.rounds END::INTEGER AS rounds_planned,
+  coalesce(s.rs, 0)::BIGINT AS rounds_stored, s.lr::INTEGER AS last_round, coalesce(l.rl, 0)::BIGINT AS rounds_logged,
+  coalesce(r.status = 'stopped' AND v.valid AND coalesce(s.rs, 0) < v.rounds, false) AS resumable
+FROM runs r LEFT JOIN v USING (config_id) LEFT JOIN s USING (run_id) LEFT JOIN l USING (run_id)
+"""
+
+CHECK_WEIGHT_HISTORY_SQL = """
+WITH h AS (
+  SELECT run_id, count(*) AS n_rows, count(DISTINCT round) AS n_rounds, min(round) AS first_round,
+    max(round) AS last_round,
+    count_if(NOT (weights IS NOT NULL AND len(weights) = 7
+                  AND len(list_filter(weights, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0)) AS bad
+  FROM weight_history GROUP BY run_id
+)
+SELECT r.run_id, coalesce(n_rows, 0)::BIGINT AS n_rows, coalesce(n_rounds, 0)::BIGINT AS n_rounds,
+  first_round::INTEGER AS first_round, last_round::INTEGER AS last_round,
+  coalesce(last_round + 1 - n_rounds, 0)::BIGINT AS missing, coalesce(bad, 0)::BIGINT AS bad_vectors,
+  coalesce(last_round + 1 - n_rounds, 0) = 0 AND coalesce(bad, 0) = 0 AS ok
+FROM runs r LEFT JOIN h USING (run_id)
+"""
+
+WEIGHTS_LONG_FORM_SQL = """
+WITH one AS (SELECT run_id, round, any_value(weights) AS weights FROM weight_history GROUP BY run_id, round)
+SELECT run_id, round::INTEGER AS round, (i - 1)::INTEGER AS dim, weights[i] AS weight
+FROM one, range(1, 8) t(i)
+"""
+
+LATEST_FINISHED_PER_KEY_SQL = """
+WITH top AS (SELECT run_id, max(round) AS round FROM weight_history GROUP BY run_id),
+cand AS (
+  SELECT r.group_key, r.run_id, top.round,
+    row_number() OVER (PARTITION BY r.group_key ORDER BY r.started_at DESC, r.run_id DESC) AS k
+  FROM runs r JOIN top USING (run_id) WHERE r.status = 'finished' AND r.group_key IS NOT NULL
+),
+w AS (SELECT run_id, round, any_value(weights) AS weights, any_value(written_at) AS trained_at
+      FROM weight_history GROUP BY run_id, round)
+SELECT c.group_key, c.run_id, c.round::INTEGER AS round, w.weights, w.trained_at
+FROM cand c JOIN w USING (run_id, round) WHERE k = 1
+"""

@@ -108,3 +108,69 @@ def confusion_counts(flagged: DataFrame) -> DataFrame:
         (F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")).cast("bigint").alias("n"),
         *[F.col(c).cast("bigint").alias(c) for c in ("tp", "fp", "tn", "fn")],
     )
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+
+
+def margin_sql(features: str, weights: str, width: int = DEFAULT_WIDTH) -> str:
+    """``0.0 + f[1]*w[1] + ...`` added left to right, as SQL over 1-based lists."""
+    return "0.0::DOUBLE" + "".join(f" + {features}[{i}] * {weights}[{i}]" for i in range(1, width + 1))
+
+
+_M = margin_sql("e.features", "m.weights")
+_PRED = f"CASE WHEN ({_M}) >= 0.0::DOUBLE THEN 1.0::DOUBLE ELSE -1.0::DOUBLE END"
+
+# The default model: the lowest finished whole-data run with stored rounds (else any run with rounds),
+# at its highest stored round.
+DEFAULT_MODEL_SQL = """
+WITH pick AS (
+  SELECT run_id FROM runs WHERE run_id IN (SELECT run_id FROM weight_history)
+  ORDER BY (status = 'finished' AND group_key IS NULL) DESC, run_id LIMIT 1
+)
+SELECT h.run_id, h.round, any_value(h.weights) AS weights FROM weight_history h JOIN pick USING (run_id)
+WHERE h.round = (SELECT max(round) FROM weight_history WHERE run_id = (SELECT run_id FROM pick))
+GROUP BY h.run_id, h.round
+"""
+
+
+def _valid_sql() -> str:
+    from shardlearn.sources.examples import VALID_CURRENT_EXAMPLES_SQL
+
+    return VALID_CURRENT_EXAMPLES_SQL
+
+
+SCORE_MARGIN_SQL = f"""
+SELECT e.row_id, e.split, {_M} AS margin FROM ({_valid_sql()}) e, ({DEFAULT_MODEL_SQL}) m
+"""
+
+PREDICT_SQL = f"""
+SELECT e.row_id, e.split, {_M} AS margin, {_PRED} AS prediction FROM ({_valid_sql()}) e, ({DEFAULT_MODEL_SQL}) m
+"""
+
+FLAG_ERRORS_SQL = f"""
+SELECT e.row_id, e.split, e.label, {_M} AS margin, {_PRED} AS prediction,
+  abs(e.label - {_PRED}) / 2.0::DOUBLE AS error
+FROM ({_valid_sql()}) e, ({DEFAULT_MODEL_SQL}) m
+"""
+
+CONFUSION_COUNTS_SQL = f"""
+WITH f AS ({FLAG_ERRORS_SQL})
+SELECT split, count(*)::BIGINT AS n,
+  count_if(label = 1.0 AND prediction = 1.0)::BIGINT AS tp, count_if(label = -1.0 AND prediction = 1.0)::BIGINT AS fp,
+  count_if(label = -1.0 AND prediction = -1.0)::BIGINT AS tn, count_if(label = 1.0 AND prediction = -1.0)::BIGINT AS fn
+FROM f GROUP BY split
+"""
+
+ERROR_RATE_SQL = f"""
+WITH pick AS (SELECT run_id FROM ({DEFAULT_MODEL_SQL})),
+m AS (SELECT round, any_value(weights) AS weights FROM weight_history
+      WHERE run_id = (SELECT run_id FROM pick) GROUP BY round)
+SELECT m.round::INTEGER AS round, e.split, count(*)::BIGINT AS n, count_if({_PRED} <> e.label)::BIGINT AS mistakes,
+  100.0::DOUBLE / count(*)::DOUBLE * count_if({_PRED} <> e.label)::DOUBLE AS error_pct
+FROM ({_valid_sql()}) e, m GROUP BY m.round, e.split
+"""
+
+WRITE_METRICS_SQL = f"""
+SELECT (SELECT run_id FROM ({DEFAULT_MODEL_SQL}))::BIGINT AS run_id, * FROM ({ERROR_RATE_SQL})
+"""

@@ -151,3 +151,29 @@ def shard_balance(sharded: DataFrame, num_shards: int) -> DataFrame:
         "first_row_id",
         "last_row_id",
     )
+
+
+# Reference SQL (DuckDB): the same positions and shards with plain windows over a ``train_rows`` view.
+
+ASSIGN_SHARDS_SQL_TEMPLATE = """
+SELECT row_id, pos, ((pos * {p}) // n)::INTEGER AS shard FROM (
+  SELECT row_id, (row_number() OVER (ORDER BY row_id) - 1)::BIGINT AS pos, count(*) OVER () AS n FROM train_rows
+)
+"""
+
+SHARD_BALANCE_SQL_TEMPLATE = """
+WITH s AS ({assign})
+SELECT k.shard::INTEGER AS shard, count(s.row_id)::BIGINT AS n_rows, min(s.row_id) AS first_row_id,
+  max(s.row_id) AS last_row_id
+FROM range(0, {p}) k(shard) LEFT JOIN s ON s.shard = k.shard GROUP BY k.shard
+"""
+
+
+def _train_rows_sql() -> str:
+    from shardlearn.sources.examples import VALID_CURRENT_EXAMPLES_SQL
+
+    return f"(SELECT row_id FROM ({VALID_CURRENT_EXAMPLES_SQL}) WHERE split = 'train')"
+
+
+ASSIGN_SHARDS_SQL = ASSIGN_SHARDS_SQL_TEMPLATE.format(p=4).replace("FROM train_rows", f"FROM {_train_rows_sql()}")
+SHARD_BALANCE_REPORT_SQL = SHARD_BALANCE_SQL_TEMPLATE.format(assign=ASSIGN_SHARDS_SQL, p=4)

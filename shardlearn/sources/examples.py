@@ -125,3 +125,63 @@ def conflicting_examples(examples: DataFrame) -> DataFrame:
             F.col("first_label") != F.col("last_label"),
         ).alias("labels_differ"),
     )
+
+
+# Reference SQL (DuckDB) over a view ``examples``: the same results stated declaratively.
+
+VALID_CURRENT_EXAMPLES_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY loaded_at DESC) AS rn FROM examples
+) WHERE rn = 1
+  AND features IS NOT NULL AND len(features) = 7
+  AND len(list_filter(features, lambda x: x IS NULL)) = 0
+  AND len(list_filter(features, lambda x: isnan(x) OR isinf(x))) = 0
+  AND label IS NOT NULL AND label IN (-1.0, 1.0)
+"""
+
+EXAMPLE_PROBLEM_SQL = """
+CASE
+  WHEN features IS NULL THEN 'null_features'
+  WHEN len(features) <> 7 THEN 'wrong_width'
+  WHEN len(list_filter(features, lambda x: x IS NULL)) > 0 THEN 'null_value'
+  WHEN len(list_filter(features, lambda x: isnan(x) OR isinf(x))) > 0 THEN 'not_finite'
+  WHEN label IS NULL THEN 'null_label'
+  WHEN label NOT IN (-1.0, 1.0) OR isnan(label) THEN 'bad_label'
+END
+"""
+
+VALIDATE_EXAMPLES_SQL = f"""
+SELECT row_id, loaded_at, split, {EXAMPLE_PROBLEM_SQL} AS reason FROM examples
+"""
+
+DEDUPE_EXAMPLES_SQL = """
+WITH v AS (
+  SELECT row_id, loaded_at, count(*) AS c FROM examples GROUP BY row_id, loaded_at
+), agg AS (
+  SELECT row_id, count(*)::BIGINT AS n_versions, sum(c)::BIGINT AS n_copies FROM v GROUP BY row_id
+), cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY loaded_at DESC) AS rn FROM examples
+  ) WHERE rn = 1
+)
+SELECT cur.row_id, split, group_key, features, label, observed_at, loaded_at, n_versions, n_copies
+FROM cur JOIN agg USING (row_id)
+"""
+
+CONFLICTING_EXAMPLES_SQL = """
+WITH v AS (SELECT row_id, loaded_at, any_value(label) AS label FROM examples GROUP BY row_id, loaded_at),
+r AS (
+  SELECT row_id, count(*)::BIGINT AS n_versions, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+  FROM v GROUP BY row_id HAVING count(*) >= 2
+)
+SELECT r.row_id, n_versions, first_loaded_at, last_loaded_at, f.label AS first_label, l.label AS last_label,
+       CASE WHEN f.label IS NOT NULL AND l.label IS NOT NULL THEN f.label <> l.label END AS labels_differ
+FROM r JOIN v f ON f.row_id = r.row_id AND f.loaded_at = r.first_loaded_at
+       JOIN v l ON l.row_id = r.row_id AND l.loaded_at = r.last_loaded_at
+"""
+
+UPSERT_EXAMPLES_SQL = """
+SELECT row_id, split, group_key, features, label, observed_at, loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY loaded_at DESC) AS rn FROM examples
+) WHERE rn = 1
+"""

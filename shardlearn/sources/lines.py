@@ -133,3 +133,59 @@ def quarantine_bad_lines(lines: DataFrame, width: int = DEFAULT_WIDTH) -> DataFr
     """Every kept line that fails parsing, with its original text and reason."""
     bad = _parsed_kept(lines, width).where(F.col("p.reason").isNotNull())
     return bad.select("line_uid", "file_path", "line_no", "line", F.col("p.reason").alias("reason"))
+
+
+# Reference SQL (DuckDB) over a view ``example_lines``.
+
+_FIELDS = "list_transform(string_split(line, ','), lambda x: regexp_replace(x, '^[ \\t\\r]+|[ \\t\\r]+$', '', 'g'))"
+_NUM = NUMBER_PATTERN.replace("'", "''")
+
+PARSE_LINES_SQL = f"""
+WITH f AS (
+  SELECT *, {_FIELDS} AS fields, regexp_extract(file_path, 'landing/([^/]+)/', 1) AS split_raw FROM example_lines
+), v AS (
+  SELECT *, fields[1:8] AS head, list_transform(fields[1:8], lambda x: TRY_CAST(x AS DOUBLE)) AS vals FROM f
+), r AS (
+  SELECT *, CASE
+    WHEN regexp_replace(line, '^[ \\t\\r]+|[ \\t\\r]+$', '', 'g') = '' THEN 'blank'
+    WHEN len(fields) < 8 THEN 'short'
+    WHEN len(list_filter(head, lambda x: x = '')) > 0 THEN 'empty_field'
+    WHEN len(list_filter(head, lambda x: NOT regexp_full_match(x, '{_NUM}'))) > 0 THEN 'not_numeric'
+    WHEN len(list_filter(vals, lambda x: x IS NULL OR isnan(x) OR isinf(x))) > 0 THEN 'not_finite'
+    WHEN vals[8] NOT IN (-1.0, 1.0) THEN 'bad_label'
+  END AS reason FROM v
+)
+SELECT line_uid, file_path, line_no, nullif(split_raw, '') AS split,
+  CASE WHEN reason IS NULL THEN vals[1:7] END AS features, CASE WHEN reason IS NULL THEN vals[8] END AS label,
+  reason, line, arrived_at
+FROM r
+"""
+
+PARSE_EXAMPLE_LINES_SQL = f"""
+SELECT line_uid, file_path, line_no, split, features, label, reason FROM ({PARSE_LINES_SQL})
+"""
+
+KEPT_LINES_SQL = """
+SELECT * EXCLUDE (k) FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_path, line_no ORDER BY arrived_at, line_uid) AS k FROM example_lines
+) WHERE k = 1
+"""
+
+READ_EXAMPLE_LINES_SQL = f"""
+SELECT line_uid, nullif(regexp_extract(file_path, 'landing/([^/]+)/', 1), '') AS split, file_path, line_no,
+  (row_number() OVER (PARTITION BY nullif(regexp_extract(file_path, 'landing/([^/]+)/', 1), '')
+                      ORDER BY file_path, line_no) - 1)::BIGINT AS row_order, line
+FROM ({KEPT_LINES_SQL})
+"""
+
+LOAD_SPLITS_SQL = f"""
+WITH p AS ({PARSE_LINES_SQL.replace('FROM example_lines', f'FROM ({KEPT_LINES_SQL})')})
+SELECT split, line_uid AS row_id, (row_number() OVER (PARTITION BY split ORDER BY file_path, line_no) - 1)::BIGINT
+  AS row_order, features, label
+FROM p WHERE reason IS NULL
+"""
+
+QUARANTINE_BAD_LINES_SQL = f"""
+WITH p AS ({PARSE_LINES_SQL.replace('FROM example_lines', f'FROM ({KEPT_LINES_SQL})')})
+SELECT line_uid, file_path, line_no, line, reason FROM p WHERE reason IS NOT NULL
+"""
