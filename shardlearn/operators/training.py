@@ -204,10 +204,15 @@ class ShardedTrainingSet:
         """Rank, shard and lay out ``train_rows`` (order column, features, label)."""
         if num_shards < 1:
             raise ValueError("the number of shards must be at least 1")
-        rows = train_rows.select(order_col, "features", "label")
-        sharded = assign_shards(rows, num_shards, order_col, rows_per_block)
-        laid = shard_layout(sharded, num_shards, order_col, cache=cache, level=level)
-        sizes = shard_sizes(laid, num_shards)
+        # The input is read by the row count, the ranking and the layout; keep it while they run.
+        rows = train_rows.select(order_col, "features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            sharded = assign_shards(rows, num_shards, order_col, rows_per_block)
+            laid = shard_layout(sharded, num_shards, order_col, cache=cache, level=level)
+            sizes = shard_sizes(laid, num_shards)
+        finally:
+            # A cached layout is materialised by now; an uncached one recomputes from the input each round.
+            rows.unpersist()
         if sum(sizes) == 0:
             if cache:
                 laid.unpersist()
