@@ -16,7 +16,7 @@ TINY5 = [  # row_id, features, label; exact in binary, first margin exactly zero
 ]
 
 
-def reference_fold(rows, w, rate, epochs=1):
+def brute_force_fold(rows, w, rate, epochs=1):
     """Brute-force ordered perceptron: the rule written out plainly."""
     w = list(w)
     for _ in range(epochs):
@@ -30,7 +30,7 @@ def reference_fold(rows, w, rate, epochs=1):
     return w
 
 
-def reference_schedule(rows, shards, rounds, epochs, rate, start):
+def brute_force_schedule(rows, shards, rounds, epochs, rate, start):
     n = len(rows)
     parts = [[] for _ in range(shards)]
     for pos, r in enumerate(rows):
@@ -38,7 +38,7 @@ def reference_schedule(rows, shards, rounds, epochs, rate, start):
     w = list(start)
     out = []
     for _ in range(rounds):
-        local = [reference_fold(p, w, rate, epochs) for p in parts]
+        local = [brute_force_fold(p, w, rate, epochs) for p in parts]
         avg = []
         for i in range(len(w)):
             acc = 0.0
@@ -91,7 +91,7 @@ def test_kernel_matches_plain_loop_bit_for_bit():
         flat = [v for x, _ in rows for v in x]
         labels = [y for _, y in rows]
         start = [0.001] * width
-        assert kernel.perceptron_pass(flat, labels, start, 0.001) == reference_fold(rows, start, 0.001)
+        assert kernel.perceptron_pass(flat, labels, start, 0.001) == brute_force_fold(rows, start, 0.001)
         assert start == [0.001] * width
 
 
@@ -101,7 +101,7 @@ def test_average_divides_first_and_adds_in_order():
     assert kernel.average(vs, 3) == want
 
 
-def test_schedules_agree_with_reference_and_each_other(spark):
+def test_schedules_agree_with_brute_force_and_each_other(spark):
     rng = random.Random(3)
     rows = [(i, [1.0] + [rng.uniform(-1, 1) for _ in range(6)], rng.choice([-1.0, 1.0])) for i in range(97)]
     df = spark.createDataFrame(rows, "row_id long, features array<double>, label double")
@@ -113,14 +113,14 @@ def test_schedules_agree_with_reference_and_each_other(spark):
         one_shot = ts.run(1, 6)
         periodic_all = ts.run(1, 6, single_task_bytes=0)
         periodic = ts.run(3, 2)
-    assert iterative == reference_schedule(pairs, 3, 6, 1, 0.001, start)
+    assert iterative == brute_force_schedule(pairs, 3, 6, 1, 0.001, start)
     assert periodic_k1 == iterative
-    assert one_shot == periodic_all == reference_schedule(pairs, 3, 1, 6, 0.001, start)
-    assert periodic == reference_schedule(pairs, 3, 3, 2, 0.001, start)
+    assert one_shot == periodic_all == brute_force_schedule(pairs, 3, 1, 6, 0.001, start)
+    assert periodic == brute_force_schedule(pairs, 3, 3, 2, 0.001, start)
     with ShardedTrainingSet.prepare(df, 1) as ts:
         serial = ts.run(6, 1)
         serial_rounds = ts.run(6, 1, limit_bytes=0)
-    assert serial == serial_rounds == reference_schedule(pairs, 1, 6, 1, 0.001, start)
+    assert serial == serial_rounds == brute_force_schedule(pairs, 1, 6, 1, 0.001, start)
 
 
 def test_empty_training_data_is_an_error(spark):

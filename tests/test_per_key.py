@@ -3,10 +3,10 @@
 import random
 
 from shardlearn.operators.training import train_per_key
-from test_kernel import reference_fold
+from test_kernel import brute_force_fold
 
 
-def test_per_key_matches_serial_reference_and_hot_path(spark):
+def test_per_key_matches_serial_fold_and_hot_path(spark):
     rng = random.Random(9)
     rows = []
     for i in range(400):
@@ -23,6 +23,6 @@ def test_per_key_matches_serial_reference_and_hot_path(spark):
         seq = [(x, y) for k, _, x, y in sorted(rows, key=lambda r: r[1]) if k == key]
         w = [0.001] * 7
         for e in range(4):
-            w = reference_fold(seq, w, 0.001)
+            w = brute_force_fold(seq, w, 0.001)
             assert normal[(key, e)] == w
     assert not any(k is None for k, _ in normal)
