@@ -140,10 +140,10 @@ def score_with_key_models(valid: DataFrame, models: DataFrame, width: int = DEFA
         "row_id", "group_key", "run_id", "margin", "prediction", "error")
 
 
-def per_key_errors(scored_rows: DataFrame, valid: DataFrame) -> DataFrame:
-    """Rows, mistakes and error percentage per (group_key, split) of per-key scores."""
-    j = scored_rows.join(valid.select("row_id", "split"), "row_id")
-    agg = j.groupBy("group_key", "split").agg(
+def per_key_errors(valid: DataFrame, models: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Rows, mistakes and error percentage per (group_key, split) under each key's own model."""
+    scored = _scored_with_key_models(valid, models, width)
+    agg = scored.groupBy("group_key", "split").agg(
         F.first("run_id").alias("run_id"),
         F.count(F.lit(1)).alias("n"),
         F.sum((F.col("error") == 1.0).cast("long")).alias("mistakes"),

@@ -32,9 +32,10 @@ def _bucketize(df: DataFrame, order_col: str, splits: list) -> DataFrame:
     return out.drop(tmp).withColumn("_blk", F.col("_blk").cast("int"))
 
 
-def with_numeric_blocks(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """Add a ``_blk`` column: quantile blocks of a numeric order column."""
-    n = df.count()
+def with_numeric_blocks(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                        n: int | None = None) -> DataFrame:
+    """Add a ``_blk`` column: quantile blocks of a numeric order column (about ``rows_per_block`` rows each)."""
+    n = df.count() if n is None else n
     num_blocks = max(1, math.ceil(n / rows_per_block))
     if num_blocks == 1:
         return df.withColumn("_blk", F.lit(0))
@@ -55,6 +56,7 @@ def dense_positions(
     block_cols: list[str],
     pos_col: str = "pos",
     total_col: str | None = None,
+    broadcast_offsets: bool = False,
 ) -> DataFrame:
     """Add ``pos``, the 0-based rank of each row within ``group_cols`` by ``order_cols``.
 
@@ -63,21 +65,30 @@ def dense_positions(
     order.  The order keys must be unique within a group, which makes the
     result deterministic.  With ``total_col`` the group's row count is added.
 
-    The per-block counts table is small (one row per block); adaptive
-    execution broadcasts it once its real size is known.  The big side is
-    shuffled once, on ``group_cols + block_cols``, and that partitioning
-    serves the join and the in-block window alike.
+    The per-block counts table is small (one row per block).  It is joined
+    back with null-safe keys, so rows whose group is null keep their place
+    and both branches read the same exchange.  With ``broadcast_offsets`` it
+    is broadcast (callers pass it when the number of blocks is bounded);
+    otherwise adaptive execution broadcasts it once its real size is known.
+    The big side is shuffled once, on ``group_cols + block_cols``, and that
+    partitioning serves the join and the in-block window alike.
     """
     keys = [*group_cols, *block_cols]
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
     running = Window.partitionBy(*group_cols).orderBy(*block_cols).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*group_cols)
     offsets = counts.select(
-        *keys,
+        *[F.col(k).alias(f"_o_{k}") for k in keys],
         F.coalesce(F.sum("_cnt").over(running), F.lit(0)).alias("_off"),
         *([F.sum("_cnt").over(whole).alias(total_col)] if total_col else []),
     )
-    joined = df.join(offsets, on=keys, how="inner")
+    if broadcast_offsets:
+        offsets = F.broadcast(offsets)
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_o_{k}"))
+        cond = c if cond is None else cond & c
+    joined = df.join(offsets, cond, "inner").drop(*[f"_o_{k}" for k in keys])
     within = Window.partitionBy(*keys).orderBy(*order_cols)
     return joined.withColumn(pos_col, F.col("_off") + F.row_number().over(within) - F.lit(1)).drop("_off")
 
@@ -96,8 +107,17 @@ def assign_shards(
     """
     if num_shards < 1:
         raise ValueError("the number of shards must be at least 1")
-    blocked = with_numeric_blocks(train, order_col, rows_per_block)
-    ranked = dense_positions(blocked, [], [order_col], ["_blk"], total_col="_n").drop("_blk")
+    n = train.count()
+    if n == 0:
+        raise ValueError("there are no training rows")
+    if n <= rows_per_block:
+        # One block: a single ordered window over at most rows_per_block rows.
+        ranked = train.withColumn(
+            "pos", F.row_number().over(Window.orderBy(order_col)) - F.lit(1)).withColumn("_n", F.lit(n))
+    else:
+        blocked = with_numeric_blocks(train, order_col, rows_per_block, n)
+        ranked = dense_positions(blocked, [], [order_col], ["_blk"], total_col="_n",
+                                 broadcast_offsets=True).drop("_blk")
     return ranked.withColumn(
         "shard", F.expr(f"CAST((pos * {int(num_shards)}) DIV _n AS INT)")
     ).drop("_n")

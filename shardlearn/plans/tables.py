@@ -29,8 +29,9 @@ def _examples(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, "examples")
 
 
-def _valid(spark: SparkSession, d: str) -> DataFrame:
-    return ex.valid_current_examples(_examples(spark, d))
+def _valid(spark: SparkSession, d: str, columns: tuple = ("split",)) -> DataFrame:
+    """Valid current examples carrying only row_id, loaded_at, features, label and ``columns``."""
+    return ex.valid_current_examples(_examples(spark, d), columns=list(columns))
 
 
 def _train(spark: SparkSession, d: str) -> DataFrame:
@@ -159,7 +160,8 @@ def train_periodic(spark: SparkSession, d: str) -> DataFrame:
 
 def train_per_key(spark: SparkSession, d: str) -> DataFrame:
     """One exact serial model per group_key, 1000 epochs, all keys in parallel."""
-    rows = _valid(spark, d).where(F.col("split") == "train").select("group_key", "row_id", "features", "label")
+    rows = _valid(spark, d, ("split", "group_key")).where(F.col("split") == "train").select(
+        "group_key", "row_id", "features", "label")
     return training.train_per_key(rows, "group_key", DEFAULT_EPOCHS)
 
 
@@ -238,24 +240,25 @@ def write_metrics(spark: SparkSession, d: str) -> DataFrame:
 def score_per_key_models(spark: SparkSession, d: str) -> DataFrame:
     """Every usable example scored by the latest finished model of its own group_key."""
     models = runops.latest_finished_per_key(read_table(spark, d, "runs"), read_table(spark, d, "weight_history"))
-    return profiling.score_with_key_models(_valid(spark, d), models)
+    return profiling.score_with_key_models(_valid(spark, d, ("split", "group_key")), models)
 
 
 def per_key_error_report(spark: SparkSession, d: str) -> DataFrame:
     """Error of each key's own latest model per split."""
-    return profiling.per_key_errors(score_per_key_models(spark, d), _valid(spark, d))
+    models = runops.latest_finished_per_key(read_table(spark, d, "runs"), read_table(spark, d, "weight_history"))
+    return profiling.per_key_errors(_valid(spark, d, ("split", "group_key")), models)
 
 
 def per_key_learning_curves(spark: SparkSession, d: str) -> DataFrame:
     """Learning curve of every finished per-key run on its own key's examples."""
     return profiling.per_key_learning_curves(
-        _valid(spark, d), read_table(spark, d, "runs"), read_table(spark, d, "weight_history"))
+        _valid(spark, d, ("split", "group_key")), read_table(spark, d, "runs"), read_table(spark, d, "weight_history"))
 
 
 def final_error_report(spark: SparkSession, d: str) -> DataFrame:
     """Final error of every finished run per split; per-key runs scored on their own key only."""
     return profiling.final_error_report(
-        _valid(spark, d), read_table(spark, d, "runs"), read_table(spark, d, "weight_history"))
+        _valid(spark, d, ("split", "group_key")), read_table(spark, d, "runs"), read_table(spark, d, "weight_history"))
 
 
 def publish_per_key_models(spark: SparkSession, d: str) -> DataFrame:

@@ -72,22 +72,30 @@ def dedupe_examples(examples: DataFrame) -> DataFrame:
     )
 
 
-def current_examples(examples: DataFrame) -> DataFrame:
+def current_examples(examples: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The current version of every row_id, columns unchanged.
 
-    A single aggregate on row_id with map-side partial aggregation, so exact
-    repeats are folded before the shuffle.
+    ``columns`` limits the payload carried through the aggregate to what the
+    caller needs, so the scan reads only those columns.  Exact repeats are
+    folded by the map-side partial aggregate before the shuffle.
     """
-    payload = _payload_columns(examples)
+    payload = _payload_columns(examples) if columns is None else [
+        c for c in columns if c not in ("row_id", "loaded_at")]
     cur = examples.groupBy("row_id").agg(
         F.max_by(F.struct(*payload, "loaded_at"), "loaded_at").alias("cur")
     )
     return cur.select("row_id", *[F.col(f"cur.{c}").alias(c) for c in payload], F.col("cur.loaded_at").alias("loaded_at"))
 
 
-def valid_current_examples(examples: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Current versions that pass every validity rule: the rows models train and score on."""
-    cur = current_examples(examples)
+def valid_current_examples(examples: DataFrame, width: int = DEFAULT_WIDTH,
+                           columns: list[str] | None = None) -> DataFrame:
+    """Current versions that pass every validity rule: the rows models train and score on.
+
+    ``columns`` (features and label are always kept) prunes the payload.
+    """
+    if columns is not None:
+        columns = list(dict.fromkeys([*columns, "features", "label"]))
+    cur = current_examples(examples, columns)
     return cur.where(example_problem("features", "label", width).isNull())
 
 
