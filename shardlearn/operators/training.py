@@ -41,8 +41,9 @@ from shardlearn.operators.sharding import DEFAULT_ROWS_PER_BLOCK, assign_shards,
 # The kernel travels to executors by value, so workers need no copy of this package.
 cloudpickle.register_pickle_by_value(kernel)
 
-# Largest shard (in bytes of float64 values) that one task buffers for repeated passes.
-DEFAULT_BUFFER_BYTES = 256 * 1024 * 1024
+# Largest shard (in bytes of float64 values) that one task buffers for repeated passes.  The pass
+# itself walks Python floats, about four times that size, so this bounds a task near 256 MB.
+DEFAULT_BUFFER_BYTES = 64 * 1024 * 1024
 # Largest training set (in bytes of float64 values) whose rounds all run inside one task.
 # Beyond it every round is a parallel Spark job, so this only bounds the small-data path.
 SINGLE_TASK_BYTES = 32 * 1024 * 1024
