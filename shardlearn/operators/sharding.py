@@ -98,19 +98,25 @@ def assign_shards(
     num_shards: int,
     order_col: str = "row_id",
     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    dense_order: bool = False,
 ) -> DataFrame:
     """Cut ordered rows into ``num_shards`` contiguous, balanced shards.
 
     Adds ``pos`` (0-based rank by ``order_col``) and ``shard = pos * P div n``.
     The result depends only on the values, never on how the input is stored
-    or partitioned.  Empty input is an error.
+    or partitioned.  Empty input is an error.  With ``dense_order`` the order
+    column must already be the 0-based rank (as ``row_order`` of loaded
+    files is within a split) and is used as the position directly.
     """
     if num_shards < 1:
         raise ValueError("the number of shards must be at least 1")
     n = train.count()
     if n == 0:
         raise ValueError("there are no training rows")
-    if n <= rows_per_block:
+    if dense_order:
+        # The order column already holds the positions 0..n-1 (a dense rank), so no ranking is needed.
+        ranked = train.withColumn("pos", F.col(order_col).cast("long")).withColumn("_n", F.lit(n))
+    elif n <= rows_per_block:
         # One block: a single ordered window over at most rows_per_block rows.
         ranked = train.withColumn(
             "pos", F.row_number().over(Window.orderBy(order_col)) - F.lit(1)).withColumn("_n", F.lit(n))

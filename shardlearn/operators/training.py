@@ -201,14 +201,19 @@ class ShardedTrainingSet:
     @classmethod
     def prepare(cls, train_rows: DataFrame, num_shards: int, width: int = DEFAULT_WIDTH, order_col: str = "row_id",
                 cache: bool = True, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-                level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> "ShardedTrainingSet":
-        """Rank, shard and lay out ``train_rows`` (order column, features, label)."""
+                level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
+                dense_order: bool = False) -> "ShardedTrainingSet":
+        """Rank, shard and lay out ``train_rows`` (order column, features, label).
+
+        ``dense_order`` says the order column already is the 0-based rank of
+        the rows, which skips the ranking.
+        """
         if num_shards < 1:
             raise ValueError("the number of shards must be at least 1")
         # The input is read by the row count, the ranking and the layout; keep it while they run.
         rows = train_rows.select(order_col, "features", "label").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            sharded = assign_shards(rows, num_shards, order_col, rows_per_block)
+            sharded = assign_shards(rows, num_shards, order_col, rows_per_block, dense_order)
             laid = shard_layout(sharded, num_shards, order_col, cache=cache, level=level)
             sizes = shard_sizes(laid, num_shards)
         finally:

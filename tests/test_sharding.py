@@ -52,3 +52,11 @@ def test_layout_keeps_each_shard_in_one_partition_in_order(spark):
     for pid, rows in by_pid.items():
         assert {s for s, _ in rows} == {pid}
         assert [i for _, i in rows] == sorted(i for _, i in rows)
+
+
+def test_dense_order_column_is_used_as_position(spark):
+    df = spark.createDataFrame([(i, [1.0], 1.0) for i in range(10)], "row_order long, features array<double>, label double")
+    a = sorted(tuple(r) for r in assign_shards(df, 3, "row_order").select("row_order", "pos", "shard").collect())
+    b = sorted(tuple(r) for r in assign_shards(df, 3, "row_order", dense_order=True).select(
+        "row_order", "pos", "shard").collect())
+    assert a == b
