@@ -71,11 +71,17 @@ def error_curve(rows: DataFrame, history: DataFrame, width: int = DEFAULT_WIDTH,
         for (s,) in ranked.select("_slice").distinct().collect():
             slices.append(ranked.where(F.col("_slice") == s).drop("_slice"))
     feats = rows.select(*group_cols, "features", "label")
+    # Each input row is scored once per round, so spread a few large input partitions over
+    # every core first; a large input already has more partitions than cores and is left alone.
+    slots = rows.sparkSession.sparkContext.defaultParallelism
+    if n_rounds > 1 and feats.rdd.getNumPartitions() < slots:
+        feats = feats.repartition(slots)
     parts = []
     for h in slices:
         scored = feats.crossJoin(F.broadcast(h.select(round_col, F.col("weights").alias("_w"))))
-        m = margin("features", "_w", width)
-        wrong = (zero_one_error("label", prediction(m)) == F.lit(1.0)).cast("long")
+        # Margin first, in its own projection, so that it is computed once per (row, round).
+        scored = scored.select(round_col, *group_cols, "label", margin("features", "_w", width).alias("_m"))
+        wrong = (F.col("label") != prediction("_m")).cast("long")
         parts.append(
             scored.groupBy(round_col, *group_cols).agg(
                 F.count(F.lit(1)).alias("n"), F.sum(wrong).alias("mistakes")

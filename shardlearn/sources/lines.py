@@ -41,43 +41,43 @@ def _trim(c: Column) -> Column:
     return F.regexp_replace(c, TRIM_PATTERN, "")
 
 
-def parse_fields(line: Column | str, width: int = DEFAULT_WIDTH) -> Column:
-    """Parse one line into a struct of ``features``, ``label`` and ``reason``.
+def with_parsed_line(df: DataFrame, line: str = "line", width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Add ``features``, ``label`` and ``reason`` parsed from the text column ``line``.
 
     reason is null for a good line, else the first failing rule: blank,
     short, empty_field, not_numeric, not_finite, bad_label.  Fields after
     the label are ignored.  features and label are null for bad lines.
+
+    The work is split over successive projections (fields, then values, then
+    the verdict) so that each is computed once per line: the array functions
+    involved run outside generated code, where repeated references would be
+    evaluated again.
     """
-    ln = F.col(line) if isinstance(line, str) else line
     n = width + 1
-    fields = F.transform(F.split(ln, ",", -1), _trim)
-    head = F.slice(fields, 1, n)
-    values = F.transform(head, lambda x: x.try_cast("double"))
+    staged = df.withColumn("_fields", F.transform(F.split(F.col(line), ",", -1), _trim))
+    staged = staged.withColumn("_head", F.slice("_fields", 1, n)).withColumn("_nf", F.size("_fields"))
+    staged = staged.withColumn("_vals", F.transform("_head", lambda x: x.try_cast("double")))
     reason = (
-        F.when(_trim(ln) == "", F.lit("blank"))
-        .when(F.size(fields) < n, F.lit("short"))
-        .when(F.exists(head, lambda x: x == ""), F.lit("empty_field"))
-        .when(F.exists(head, lambda x: ~x.rlike(NUMBER_PATTERN)), F.lit("not_numeric"))
+        F.when(_trim(F.col(line)) == "", F.lit("blank"))
+        .when(F.col("_nf") < n, F.lit("short"))
+        .when(F.exists("_head", lambda x: x == ""), F.lit("empty_field"))
+        .when(F.exists("_head", lambda x: ~x.rlike(NUMBER_PATTERN)), F.lit("not_numeric"))
         .when(
-            F.exists(values, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == F.lit(float("inf")))),
+            F.exists("_vals", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == F.lit(float("inf")))),
             F.lit("not_finite"),
         )
-        .when(~values[width].isin(-1.0, 1.0), F.lit("bad_label"))
-    )
-    good = reason.isNull()
-    return F.struct(
-        F.when(good, F.slice(values, 1, width)).alias("features"),
-        F.when(good, values[width]).alias("label"),
-        reason.alias("reason"),
+        .when(~F.col("_vals")[width].isin(-1.0, 1.0), F.lit("bad_label"))
     )
+    staged = staged.withColumn("reason", reason)
+    good = F.col("reason").isNull()
+    return staged.withColumn("features", F.when(good, F.slice("_vals", 1, width))).withColumn(
+        "label", F.when(good, F.col("_vals")[width])).drop("_fields", "_head", "_nf", "_vals")
 
 
 def parse_example_lines(lines: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     """One row per line with typed features and label, or the reason the line is bad."""
-    parsed = lines.select(
-        "line_uid", "file_path", "line_no", split_of_path("file_path").alias("split"),
-        parse_fields("line", width).alias("p"))
-    return parsed.select("line_uid", "file_path", "line_no", "split", "p.features", "p.label", "p.reason")
+    parsed = with_parsed_line(lines.withColumn("split", split_of_path("file_path")), "line", width)
+    return parsed.select("line_uid", "file_path", "line_no", "split", "features", "label", "reason")
 
 
 def _line_block() -> Column:
@@ -113,8 +113,7 @@ def read_example_lines(lines: DataFrame) -> DataFrame:
 
 
 def _parsed_kept(lines: DataFrame, width: int) -> DataFrame:
-    kept = kept_lines(lines)
-    return kept.withColumn("p", parse_fields("line", width))
+    return with_parsed_line(kept_lines(lines), "line", width)
 
 
 def load_splits(lines: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
@@ -122,17 +121,15 @@ def load_splits(lines: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
 
     row_order is the dense rank among good lines of the same split, in file order.
     """
-    good = _parsed_kept(lines, width).where(F.col("p.reason").isNull())
+    good = _parsed_kept(lines, width).where(F.col("reason").isNull())
     numbered = number_lines(good)
-    return numbered.select(
-        "split", F.col("line_uid").alias("row_id"), "row_order",
-        F.col("p.features").alias("features"), F.col("p.label").alias("label"))
+    return numbered.select("split", F.col("line_uid").alias("row_id"), "row_order", "features", "label")
 
 
 def quarantine_bad_lines(lines: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Every kept line that fails parsing, with its original text and reason."""
-    bad = _parsed_kept(lines, width).where(F.col("p.reason").isNotNull())
-    return bad.select("line_uid", "file_path", "line_no", "line", F.col("p.reason").alias("reason"))
+    bad = _parsed_kept(lines, width).where(F.col("reason").isNotNull())
+    return bad.select("line_uid", "file_path", "line_no", "line", "reason")
 
 
 # Reference SQL (DuckDB) over a view ``example_lines``.

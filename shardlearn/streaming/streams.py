@@ -39,7 +39,7 @@ from shardlearn.functions.vectors import (
     zero_one_error,
 )
 from shardlearn.operators import kernel
-from shardlearn.sources.lines import LINES_PER_BLOCK, parse_fields, split_of_path
+from shardlearn.sources.lines import LINES_PER_BLOCK, split_of_path, with_parsed_line
 from shardlearn.sources.upsert import EXAMPLE_COLUMNS, merge_latest, table_exists
 
 # How long after a version's load time its exact repeats may still arrive.
@@ -126,12 +126,10 @@ def incremental_file_ingest(spark: SparkSession, source: str, schema: T.StructTy
     examples_path, quarantine_path = f"{out_dir}/examples", f"{out_dir}/quarantine"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.withColumn("p", parse_fields("line", width)).cache()
-        good = parsed.where(F.col("p.reason").isNull()).select(
-            split_of_path("file_path").alias("split"), F.col("line_uid").alias("row_id"),
-            F.col("p.features").alias("features"), F.col("p.label").alias("label"))
-        bad = parsed.where(F.col("p.reason").isNotNull()).select(
-            "line_uid", "file_path", "line_no", "line", F.col("p.reason").alias("reason"))
+        parsed = with_parsed_line(batch, "line", width).cache()
+        good = parsed.where(F.col("reason").isNull()).select(
+            split_of_path("file_path").alias("split"), F.col("line_uid").alias("row_id"), "features", "label")
+        bad = parsed.where(F.col("reason").isNotNull()).select("line_uid", "file_path", "line_no", "line", "reason")
         _write_batch_partition(good, batch_id, examples_path)
         _write_batch_partition(bad, batch_id, quarantine_path)
         parsed.unpersist()
