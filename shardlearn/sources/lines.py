@@ -22,8 +22,8 @@ from shardlearn.operators.sharding import dense_positions
 
 # A number: ASCII digits with optional sign, decimal point and exponent, or nan / inf / infinity in any case.
 NUMBER_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$"
-# Characters trimmed around every field.
-TRIM_PATTERN = r"^[ \t\r]+|[ \t\r]+$"
+# Characters trimmed around every field: space, tab and carriage return.
+TRIM_CHARS = " \t\r"
 # Lines per block when numbering lines inside a very long file.
 LINES_PER_BLOCK = 1 << 20
 
@@ -38,7 +38,8 @@ def split_of_path(path: Column | str) -> Column:
 
 
 def _trim(c: Column) -> Column:
-    return F.regexp_replace(c, TRIM_PATTERN, "")
+    """Strip spaces, tabs and carriage returns at both ends (a plain trim, no regular expression)."""
+    return F.btrim(c, F.lit(TRIM_CHARS))
 
 
 def with_parsed_line(df: DataFrame, line: str = "line", width: int = DEFAULT_WIDTH) -> DataFrame:
@@ -48,14 +49,16 @@ def with_parsed_line(df: DataFrame, line: str = "line", width: int = DEFAULT_WID
     short, empty_field, not_numeric, not_finite, bad_label.  Fields after
     the label are ignored.  features and label are null for bad lines.
 
-    The work is split over successive projections (fields, then values, then
-    the verdict) so that each is computed once per line: the array functions
-    involved run outside generated code, where repeated references would be
-    evaluated again.
+    The line is split into at most ``width + 2`` pieces (the fields that
+    matter and the unparsed rest), so long junk lines cost no more than
+    short ones.  The work is split over successive projections (fields,
+    then values, then the verdict) so that each is computed once per line:
+    the array functions involved run outside generated code, where repeated
+    references would be evaluated again.
     """
     n = width + 1
-    staged = df.withColumn("_fields", F.transform(F.split(F.col(line), ",", -1), _trim))
-    staged = staged.withColumn("_head", F.slice("_fields", 1, n)).withColumn("_nf", F.size("_fields"))
+    pieces = F.split(F.col(line), ",", n + 1)
+    staged = df.withColumn("_nf", F.size(pieces)).withColumn("_head", F.transform(F.slice(pieces, 1, n), _trim))
     staged = staged.withColumn("_vals", F.transform("_head", lambda x: x.try_cast("double")))
     reason = (
         F.when(_trim(F.col(line)) == "", F.lit("blank"))
@@ -71,7 +74,7 @@ def with_parsed_line(df: DataFrame, line: str = "line", width: int = DEFAULT_WID
     staged = staged.withColumn("reason", reason)
     good = F.col("reason").isNull()
     return staged.withColumn("features", F.when(good, F.slice("_vals", 1, width))).withColumn(
-        "label", F.when(good, F.col("_vals")[width])).drop("_fields", "_head", "_nf", "_vals")
+        "label", F.when(good, F.col("_vals")[width])).drop("_head", "_nf", "_vals")
 
 
 def parse_example_lines(lines: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
