@@ -115,24 +115,33 @@ def read_example_lines(lines: DataFrame) -> DataFrame:
     return kept.select("line_uid", "split", "file_path", "line_no", "row_order", "line")
 
 
-def _parsed_kept(lines: DataFrame, width: int) -> DataFrame:
+def parsed_kept_lines(lines: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Kept lines (one per file position) with ``features``, ``label`` and ``reason``."""
     return with_parsed_line(kept_lines(lines), "line", width)
 
 
+def good_examples(parsed: DataFrame) -> DataFrame:
+    """Typed examples from parsed kept lines: split, row_id, dense row_order per split, features, label."""
+    numbered = number_lines(parsed.where(F.col("reason").isNull()))
+    return numbered.select("split", F.col("line_uid").alias("row_id"), "row_order", "features", "label")
+
+
+def bad_lines(parsed: DataFrame) -> DataFrame:
+    """Quarantine rows from parsed kept lines: every line with a reason, text unchanged."""
+    return parsed.where(F.col("reason").isNotNull()).select("line_uid", "file_path", "line_no", "line", "reason")
+
+
 def load_splits(lines: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Good lines as typed examples: split, row_id (the kept line_uid), row_order, features, label.
 
     row_order is the dense rank among good lines of the same split, in file order.
     """
-    good = _parsed_kept(lines, width).where(F.col("reason").isNull())
-    numbered = number_lines(good)
-    return numbered.select("split", F.col("line_uid").alias("row_id"), "row_order", "features", "label")
+    return good_examples(parsed_kept_lines(lines, width))
 
 
 def quarantine_bad_lines(lines: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Every kept line that fails parsing, with its original text and reason."""
-    bad = _parsed_kept(lines, width).where(F.col("reason").isNotNull())
-    return bad.select("line_uid", "file_path", "line_no", "line", "reason")
+    return bad_lines(parsed_kept_lines(lines, width))
 
 
 # Reference SQL (DuckDB) over a view ``example_lines``.
