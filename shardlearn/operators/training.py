@@ -74,6 +74,9 @@ def _stream_fold_fn(key_col: str, order_col: str, width: int, starts: dict, defa
     )
 
     def run(batches):
+        nonlocal starts
+        if hasattr(starts, "value"):
+            starts = starts.value
         keys, counts, epochs_out, weights = [], [], [], []
 
         def emit(k, n, e, w):
@@ -132,7 +135,10 @@ def fold_groups(laid: DataFrame, key_col: str, order_col: str, width: int, start
     """Run ``epochs`` ordered passes over every group of a laid-out frame.
 
     ``laid`` must be partitioned so that each group sits in one partition,
-    sorted by (key, order) inside it.  Returns ``key, n_rows, epoch, weights``.
+    sorted by (key, order) inside it.  ``starts`` maps keys to their start
+    weights (``default_start`` for the rest); pass a broadcast variable when
+    it is large, so that it travels once per executor instead of with every
+    task.  Returns ``key, n_rows, epoch, weights``.
     """
     key_field = laid.schema[key_col].dataType
     key_type = pa.string() if isinstance(key_field, T.StringType) else (
@@ -416,7 +422,11 @@ def train_per_key(train_rows: DataFrame, key_col: str = "group_key", epochs: int
         F.col("key").alias(key_col), F.col("epoch").alias("round"), "weights")
     if not hot:
         return result
-    # Hot keys: one streaming pass per epoch over their own persisted layout.
+    # Hot keys: one streaming pass per epoch over their own persisted layout.  The current
+    # weights of the hot keys travel as a broadcast variable; finished epochs go to a table.
+    from shardlearn.session import work_path
+
+    sc = spark.sparkContext
     idx = spark.createDataFrame([(h, i) for i, h in enumerate(hot)],
                                 T.StructType([rows.schema[key_col], T.StructField("_hot", T.IntegerType())]))
     hot_laid = (
@@ -426,16 +436,21 @@ def train_per_key(train_rows: DataFrame, key_col: str = "group_key", epochs: int
         .drop("_hot")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    out_path = work_path(spark, "per_key_hot", unique=True)
     try:
         current = {h: list(start) for h in hot}
-        hot_rows = []
+        pending = []
         for e in range(epochs):
-            got = fold_groups(hot_laid, key_col, order_col, width, current, start, 1, learning_rate,
+            bc = sc.broadcast(current)
+            got = fold_groups(hot_laid, key_col, order_col, width, bc, start, 1, learning_rate,
                               limit_bytes).collect()
+            bc.unpersist()
             for r in got:
                 current[r["key"]] = list(r["weights"])
-                hot_rows.append((r["key"], e, list(r["weights"])))
+                pending.append((r["key"], e, list(r["weights"])))
+            if len(pending) >= 100_000 or e == epochs - 1:
+                spark.createDataFrame(pending, out_schema).write.mode("append").parquet(out_path)
+                pending = []
     finally:
         hot_laid.unpersist()
-    return result.unionByName(spark.createDataFrame(hot_rows, out_schema))
-
+    return result.unionByName(spark.read.parquet(out_path))
