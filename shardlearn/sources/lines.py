@@ -27,7 +27,6 @@ TRIM_CHARS = " \t\r"
 # Lines per block when numbering lines inside a very long file.
 LINES_PER_BLOCK = 1 << 20
 
-QUARANTINE_COLUMNS = ["line_uid", "file_path", "line_no", "line", "reason"]
 
 
 def split_of_path(path: Column | str) -> Column:

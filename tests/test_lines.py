@@ -2,8 +2,6 @@
 
 from datetime import datetime
 
-import pytest
-
 from shardlearn.sources.lines import kept_lines, load_splits, parse_example_lines, quarantine_bad_lines, \
     read_example_lines
 
