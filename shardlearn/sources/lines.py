@@ -28,7 +28,6 @@ TRIM_CHARS = " \t\r"
 LINES_PER_BLOCK = 1 << 20
 
 
-
 def split_of_path(path: Column | str) -> Column:
     """The folder after ``landing/`` in a file path, e.g. ``landing/train/x.csv`` gives ``train``."""
     p = F.col(path) if isinstance(path, str) else path

@@ -137,3 +137,20 @@ def test_empty_shard_contributes_start_weights(spark):
     assert [n for _, n, _ in local] == [1, 0, 0]
     assert local[1][2] == [0.0, 0.0]
     assert hist == [kernel.average([w for _, _, w in local], 3)]
+
+
+def test_results_do_not_depend_on_batches_partitions_or_cache(spark):
+    rng = random.Random(21)
+    rows = [(i, [1.0] + [rng.uniform(-1, 1) for _ in range(6)], rng.choice([-1.0, 1.0])) for i in range(500)]
+    base = spark.createDataFrame(rows, "row_id long, features array<double>, label double")
+    with ShardedTrainingSet.prepare(base, 3) as ts:
+        want = ts.run(4, 2, single_task_bytes=0)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        shuffled = base.orderBy((base.row_id * 7919) % 503).repartition(11)
+        for cache in (True, False):
+            with ShardedTrainingSet.prepare(shuffled, 3, cache=cache) as ts:
+                assert ts.run(4, 2, single_task_bytes=0) == want
+                assert ts.run(4, 2) == want
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
