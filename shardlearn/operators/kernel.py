@@ -20,7 +20,6 @@ summation) nor Python's compensated ``sum`` gives it.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -167,15 +166,6 @@ def iter_groups(batches: Iterable[pa.RecordBatch], key: str, order: str, width:
             start = end
 
 
-def encode_weights(d: dict) -> str:
-    """JSON text of ``{group: weights}``; float repr round-trips exactly."""
-    return json.dumps({str(k): v for k, v in d.items()})
-
-
-def decode_weights(s: str) -> dict:
-    return {int(k): v for k, v in json.loads(s).items()}
-
-
 def average(vectors: list, num: int) -> list:
     """``0.0 + v0[i]/P + v1[i]/P + ...``: each term divided first, added in order."""
     width = len(vectors[0])
@@ -186,3 +176,62 @@ def average(vectors: list, num: int) -> list:
             acc = acc + v[i] / num
         out.append(acc)
     return out
+
+
+# Below this many keys at one row position, lockstep steps cost more than plain loops.
+LOCKSTEP_MIN_KEYS = 32
+
+
+def lockstep_train(groups: list, starts: list, epochs: int, rate: float, emit) -> Iterator[int]:
+    """Train many independent groups for ``epochs`` passes each, in lockstep across groups.
+
+    ``groups`` holds ``(flat, labels)`` float64 arrays per group (flat is
+    row-major, ``len(labels) * width`` values) and ``starts`` their start
+    weights.  Row t of every group that has one is processed in the same
+    vector step, with exactly the scalar arithmetic: the margin summed left
+    to right, the factor computed first, and weights changed only on a
+    mistake.  Once fewer than ``LOCKSTEP_MIN_KEYS`` groups still have rows
+    at a position, the rest of each pass finishes with the plain loop.
+    ``emit(index, epoch, weights)`` is called after every pass of every
+    group; the generator yields each finished epoch number, so a caller can
+    hand results on between epochs.
+    """
+    if not groups:
+        return
+    width = len(starts[0])
+    order = sorted(range(len(groups)), key=lambda g: -len(groups[g][1]))
+    lengths = np.array([len(groups[g][1]) for g in order])
+    # active[t] = number of groups (in length order) that have a row t.
+    steps = int(lengths[0]) if len(lengths) else 0
+    counts = np.searchsorted(-lengths, -np.arange(steps), side="left") if steps else np.array([], dtype=int)
+    cut = int(np.searchsorted(-counts, -LOCKSTEP_MIN_KEYS, side="right")) if steps else 0
+    # All rows in one array, groups in length order; row t of the first counts[t] groups is
+    # gathered per step with one fancy index.
+    xall = np.concatenate([groups[g][0] for g in order]).reshape(-1, width) if steps else np.zeros((0, width))
+    yall = np.concatenate([groups[g][1] for g in order]) if steps else np.zeros(0)
+    offsets = np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype(np.int64)
+    index = [offsets[:counts[t]] + t for t in range(cut)]
+    xs = [np.ascontiguousarray(xall[i].T) for i in index]  # (width, a): one contiguous row per feature
+    ys = [yall[i] for i in index]
+    tails = [(groups[g][0][cut * width:].tolist(), groups[g][1][cut:].tolist()) for g in order]
+    w = np.array([starts[g] for g in order], dtype=np.float64).T.copy()  # (width, groups)
+    for e in range(epochs):
+        for t in range(cut):
+            a = counts[t]
+            x, y, wa = xs[t], ys[t], w[:, :a]
+            m = 0.0 + x[0] * wa[0]
+            for i in range(1, width):
+                m = m + x[i] * wa[i]
+            p = np.where(m >= 0.0, 1.0, -1.0)
+            wrong = p != y
+            if wrong.any():
+                c = rate * (y - p)
+                # Rows predicted right keep their weights untouched, exactly as the plain loop does.
+                wa[:] = np.where(wrong, wa + c * x, wa)
+        w_rows = w.T
+        for k, g in enumerate(order):
+            flat, labels = tails[k]
+            if labels:
+                w[:, k] = perceptron_pass(flat, labels, w_rows[k].tolist(), rate)
+            emit(g, e, w_rows[k].tolist())
+        yield e

@@ -27,6 +27,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -65,9 +66,11 @@ def _stream_fold_fn(key_col: str, order_col: str, width: int, starts: dict, defa
     """Build the mapInArrow function that folds every group of a sorted partition.
 
     With ``epochs == 1`` rows stream through without buffering.  With more
-    epochs one group at a time is buffered, bounded by ``limit_bytes``.
-    Emits ``(key, n_rows, epoch, weights)``: the final weights, or the
-    weights after every epoch when ``emit_each_epoch``.
+    epochs whole groups are buffered, up to ``limit_bytes`` at a time, and
+    each buffered set is trained in lockstep across its groups (see
+    :func:`shardlearn.operators.kernel.lockstep_train`).  Emits
+    ``(key, n_rows, epoch, weights)``: the final weights, or the weights
+    after every epoch when ``emit_each_epoch``.
     """
     out_schema = pa.schema(
         [("key", key_type), ("n_rows", pa.int64()), ("epoch", pa.int32()), ("weights", pa.list_(pa.float64()))]
@@ -85,28 +88,52 @@ def _stream_fold_fn(key_col: str, order_col: str, width: int, starts: dict, defa
             epochs_out.append(e)
             weights.append(w)
 
+        def drain():
+            nonlocal keys, counts, epochs_out, weights
+            batch = pa.RecordBatch.from_arrays(
+                [pa.array(keys, key_type), pa.array(counts, pa.int64()), pa.array(epochs_out, pa.int32()),
+                 pa.array(weights, pa.list_(pa.float64()))], schema=out_schema)
+            keys, counts, epochs_out, weights = [], [], [], []
+            return batch
+
+        pending = []  # (key, n_rows, flat, labels) of whole buffered groups
+        pending_bytes = 0
+
+        def train_pending():
+            nonlocal pending, pending_bytes
+            groups = [(f, y) for _, _, f, y in pending]
+            first = [list(starts.get(k, default_start)) for k, _, _, _ in pending]
+
+            def done(g, e, w):
+                if emit_each_epoch or e == epochs - 1:
+                    emit(pending[g][0], pending[g][1], e, w)
+
+            for _ in kernel.lockstep_train(groups, first, epochs, rate, done):
+                if len(keys) >= 4096:
+                    yield drain()
+            pending, pending_bytes = [], 0
+
         current_key = None
         state = None
         n_rows = 0
         buf = None
 
-        def finish(k, n, st, b):
+        def close_group():
+            nonlocal pending_bytes
             if epochs == 1:
-                emit(k, n, 0, st)
+                emit(current_key, n_rows, 0, state)
                 return
-            w = starts.get(k, default_start)
-            flat, labels = b.as_lists()
-            for e in range(epochs):
-                w = kernel.perceptron_pass(flat, labels, w, rate)
-                if emit_each_epoch:
-                    emit(k, n, e, w)
-            if not emit_each_epoch:
-                emit(k, n, epochs - 1, w)
+            flat = np.concatenate(buf.parts_x) if buf.parts_x else np.zeros(0)
+            labels = np.concatenate(buf.parts_y) if buf.parts_y else np.zeros(0)
+            pending.append((current_key, n_rows, flat, labels))
+            pending_bytes += 8 * (len(flat) + len(labels))
 
         for k, flat, labels in kernel.iter_groups(batches, key_col, order_col, width):
             if k != current_key:
                 if current_key is not None:
-                    finish(current_key, n_rows, state, buf)
+                    close_group()
+                    if pending_bytes >= limit_bytes:
+                        yield from train_pending()
                 current_key, n_rows = k, 0
                 state = list(starts.get(k, default_start))
                 buf = kernel.GroupBuffer(width, limit_bytes) if epochs > 1 else None
@@ -116,15 +143,12 @@ def _stream_fold_fn(key_col: str, order_col: str, width: int, starts: dict, defa
             else:
                 buf.add(flat, labels)
             if len(keys) >= 4096:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys, key_type), pa.array(counts, pa.int64()), pa.array(epochs_out, pa.int32()),
-                     pa.array(weights, pa.list_(pa.float64()))], schema=out_schema)
-                keys, counts, epochs_out, weights = [], [], [], []
+                yield drain()
         if current_key is not None:
-            finish(current_key, n_rows, state, buf)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys, key_type), pa.array(counts, pa.int64()), pa.array(epochs_out, pa.int32()),
-             pa.array(weights, pa.list_(pa.float64()))], schema=out_schema)
+            close_group()
+        if pending:
+            yield from train_pending()
+        yield drain()
 
     return run
 

@@ -154,3 +154,21 @@ def test_results_do_not_depend_on_batches_partitions_or_cache(spark):
                 assert ts.run(4, 2) == want
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_lockstep_training_matches_one_group_at_a_time():
+    import numpy as np
+
+    rng = random.Random(17)
+    sizes = [0, 1, 2, 500] + [rng.randint(0, 120) for _ in range(150)]
+    groups = [(np.array([rng.uniform(-3, 3) for _ in range(n * 7)]), np.array([rng.choice([-1.0, 1.0]) for _ in range(n)]))
+              for n in sizes]
+    starts = [[rng.uniform(-0.01, 0.01) for _ in range(7)] for _ in sizes]
+    got = {}
+    for _ in kernel.lockstep_train(groups, starts, 4, 0.001, lambda g, e, w: got.__setitem__((g, e), w)):
+        pass
+    for g, (flat, labels) in enumerate(groups):
+        w = starts[g]
+        for e in range(4):
+            w = brute_force_fold(list(zip(flat.reshape(-1, 7).tolist(), labels.tolist())), w, 0.001)
+            assert got[(g, e)] == w
