@@ -420,36 +420,74 @@ def train_per_key(train_rows: DataFrame, key_col: str = "group_key", epochs: int
                   limit_bytes: int = DEFAULT_BUFFER_BYTES) -> DataFrame:
     """One exact serial model per key, all keys in parallel: ``key, round, weights``.
 
-    Keys are hash-partitioned and each partition is sorted by (key, order),
-    so a task trains its keys one after another, buffering one key at a
-    time.  A key larger than the buffer (a hot key) is trained on its own:
-    its rows are laid out once and every epoch streams them, carrying the
-    key's weights from one epoch to the next, so it never has to fit in
-    memory.  Only the names of such hot keys reach the driver.
+    Each partition is sorted by (key, order); a task buffers whole keys and
+    trains them in lockstep.  Placement is skew-aware: the largest keys that
+    fit the buffer (a bounded top list) get a partition each, and the rest
+    are hashed over the remaining partitions, so the longest sequential
+    chain does not share its task.  A key larger than the buffer (a hot
+    key) is trained on its own: its rows are laid out once and every epoch
+    streams them, carrying the key's weights from one epoch to the next, so
+    it never has to fit in memory.  Only the names of the hot keys and of
+    the top list reach the driver.
     """
-    spark = train_rows.sparkSession
-    rows = train_rows.where(F.col(key_col).isNotNull()).select(key_col, order_col, "features", "label")
-    max_rows = max(1, limit_bytes // (8 * (width + 1)))
-    hot = [r[key_col] for r in rows.groupBy(key_col).count().where(F.col("count") > max_rows).collect()]
-    start = [float(init_weight)] * width
-    n_parts = num_partitions or spark.sparkContext.defaultParallelism * 2
-    out_schema = T.StructType([
-        T.StructField(key_col, rows.schema[key_col].dataType, False),
-        T.StructField("round", T.IntegerType(), False),
-        T.StructField("weights", T.ArrayType(T.DoubleType()), False),
-    ])
-    hot_df = spark.createDataFrame([(h,) for h in hot], T.StructType([rows.schema[key_col]]))
-    normal = rows.join(F.broadcast(hot_df), key_col, "left_anti") if hot else rows
-    laid = normal.repartition(n_parts, key_col).sortWithinPartitions(key_col, order_col)
-    result = fold_groups(laid, key_col, order_col, width, {}, start, epochs, learning_rate, limit_bytes,
-                         emit_each_epoch=True).select(
-        F.col("key").alias(key_col), F.col("epoch").alias("round"), "weights")
-    if not hot:
-        return result
-    # Hot keys: one streaming pass per epoch over their own persisted layout.  The current
-    # weights of the hot keys travel as a broadcast variable; finished epochs go to a table.
     from shardlearn.session import work_path
 
+    spark = train_rows.sparkSession
+    sc = spark.sparkContext
+    out_path = work_path(spark, "per_key_models", unique=True)
+    # The input feeds the key counts, the in-task training and the hot-key layout: keep it once.
+    rows = train_rows.where(F.col(key_col).isNotNull()).select(key_col, order_col, "features", "label").persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        max_rows = max(1, limit_bytes // (8 * (width + 1)))
+        n_parts = num_partitions or sc.defaultParallelism * 4
+        # The largest keys (a bounded top list) are looked at on the driver: keys too large for
+        # the buffer take the streaming path, the next largest get a partition each, so no task
+        # holds a big key next to others.
+        counts = rows.groupBy(key_col).count().persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            hot = [r[key_col] for r in counts.where(F.col("count") > max_rows).select(key_col).collect()]
+            top = counts.where((F.col("count") <= max_rows) & (F.col("count") > 1)).orderBy(
+                F.col("count").desc()).limit(max(1, n_parts // 2)).collect()
+        finally:
+            counts.unpersist()
+        big = [r[key_col] for r in top]
+        start = [float(init_weight)] * width
+        out_schema = T.StructType([
+            T.StructField(key_col, rows.schema[key_col].dataType, False),
+            T.StructField("round", T.IntegerType(), False),
+            T.StructField("weights", T.ArrayType(T.DoubleType()), False),
+        ])
+        hot_df = spark.createDataFrame([(h,) for h in hot], T.StructType([rows.schema[key_col]]))
+        normal = rows.join(F.broadcast(hot_df), key_col, "left_anti") if hot else rows
+        rest = max(1, n_parts - len(big))
+        spread = F.lit(len(big)) + F.pmod(F.hash(F.col(key_col)), F.lit(rest))
+        if big:
+            own = F.create_map(*[x for i, k in enumerate(big) for x in (F.lit(k), F.lit(i))])
+            part = F.coalesce(own[F.col(key_col)], spread)
+        else:
+            part = spread
+        laid = normal.repartitionById(len(big) + rest, part.cast("int")).sortWithinPartitions(key_col, order_col)
+        fold_groups(laid, key_col, order_col, width, {}, start, epochs, learning_rate, limit_bytes,
+                    emit_each_epoch=True).select(
+            F.col("key").alias(key_col), F.col("epoch").alias("round"), "weights").write.mode(
+            "overwrite").parquet(out_path)
+        if hot:
+            _train_hot_keys(rows, hot, key_col, order_col, width, start, epochs, learning_rate, limit_bytes,
+                            out_schema, out_path)
+    finally:
+        rows.unpersist()
+    return spark.read.parquet(out_path)
+
+
+def _train_hot_keys(rows: DataFrame, hot: list, key_col: str, order_col: str, width: int, start: list,
+                    epochs: int, learning_rate: float, limit_bytes: int, out_schema, out_path: str) -> None:
+    """Keys too large for one task's buffer: one streaming pass per epoch over their own layout.
+
+    The current weights of the hot keys travel as a broadcast variable;
+    finished epochs are appended to the output table.
+    """
+    spark = rows.sparkSession
     sc = spark.sparkContext
     idx = spark.createDataFrame([(h, i) for i, h in enumerate(hot)],
                                 T.StructType([rows.schema[key_col], T.StructField("_hot", T.IntegerType())]))
@@ -460,7 +498,6 @@ def train_per_key(train_rows: DataFrame, key_col: str = "group_key", epochs: int
         .drop("_hot")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    out_path = work_path(spark, "per_key_hot", unique=True)
     try:
         current = {h: list(start) for h in hot}
         pending = []
@@ -477,4 +514,3 @@ def train_per_key(train_rows: DataFrame, key_col: str = "group_key", epochs: int
                 pending = []
     finally:
         hot_laid.unpersist()
-    return result.unionByName(spark.read.parquet(out_path))
