@@ -407,6 +407,12 @@ def model_comparison_job(spark: SparkSession, d: str) -> DataFrame:
                                      work_path(spark, "comparison_job", unique=True))
 
 
+def published_table_reproduction(spark: SparkSession, d: str) -> DataFrame:
+    """Published Models 0 to 6 trained on the delivered files: tail-mean error per model and split."""
+    return jobs.published_models_table(_lines(spark, d), read_table(spark, d, "run_configs"),
+                                       work_path(spark, "published_models", unique=True))
+
+
 def shard_epoch_grid(spark: SparkSession, d: str) -> DataFrame:
     """Final error and training time for P in {1, 2, 4} and K in {1, 5, 10} within 1000 epochs."""
     valid = _valid(spark, d).select("split", "row_id", "features", "label")
