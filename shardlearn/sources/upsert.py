@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from shardlearn.sources.examples import EXAMPLE_COLUMNS
 
+# Buckets of a keyed table, fixed when it is created.  A merge rewrites every bucket its batch
+# touches, so size buckets to about a gigabyte each for large tables.
 DEFAULT_BUCKETS = 64
 
 

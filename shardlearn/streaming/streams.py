@@ -242,13 +242,14 @@ def _online_fold_fn(start: list, rate: float, width: int):
 
 def online_training_stream(spark: SparkSession, source: str, schema: T.StructType, out_dir: str,
                            learning_rate: float = DEFAULT_LEARNING_RATE, init_weight: float = DEFAULT_INIT_WEIGHT,
-                           width: int = DEFAULT_WIDTH, max_files: int | None = None) -> DataFrame:
+                           width: int = DEFAULT_WIDTH, max_files: int | None = 1) -> DataFrame:
     """One perceptron updated once per arriving valid training version, in (loaded_at, row_id) order.
 
     The weights after every micro-batch are stored under that batch's id, so
     a replayed batch starts again from the weights of the batch before it.
-    Each micro-batch is folded in order by one task; its size is bounded by
-    the source's per-trigger limits.
+    The update is sequential by definition, so each micro-batch is folded in
+    order by one task; ``max_files`` (one file per trigger by default)
+    bounds what that task holds.
     """
     stream = read_stream(spark, source, schema, max_files)
     rows = _unique_versions(
