@@ -112,8 +112,14 @@ def shard_balance_report(spark: SparkSession, d: str) -> DataFrame:
 
 
 def cache_shards(spark: SparkSession, d: str) -> DataFrame:
-    """The sharded training rows laid out by shard and row order, kept in memory."""
-    laid = shard_layout(_assign(_train(spark, d), DEFAULT_SHARDS), DEFAULT_SHARDS)
+    """The sharded training rows laid out by shard and row order.
+
+    Training keeps this layout in memory for all its rounds and releases it
+    at the end (``ShardedTrainingSet``).  Returned here to a caller, it is not
+    persisted, so nothing stays cached in the caller's session; the rows are
+    the same either way.
+    """
+    laid = shard_layout(_assign(_train(spark, d), DEFAULT_SHARDS), DEFAULT_SHARDS, cache=False)
     return laid.select("row_id", "shard", "features", "label")
 
 
