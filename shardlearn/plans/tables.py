@@ -16,7 +16,7 @@ from shardlearn.functions.vectors import DEFAULT_INIT_WEIGHT, DEFAULT_LEARNING_R
 from shardlearn.operators import profiling, runs as runops, scoring, training
 from shardlearn.operators.sharding import assign_shards as _assign, shard_balance, shard_layout
 from shardlearn.plans import jobs
-from shardlearn.session import read_table, work_path
+from shardlearn.session import checkpoint_root, read_table, work_path
 from shardlearn.sources import examples as ex
 from shardlearn.sources import lines as ln
 from shardlearn.sources.upsert import upsert_in_two_loads
@@ -422,6 +422,7 @@ def published_table_reproduction(spark: SparkSession, d: str) -> DataFrame:
 def shard_epoch_grid(spark: SparkSession, d: str) -> DataFrame:
     """Final error and training time for P in {1, 2, 4} and K in {1, 5, 10} within 1000 epochs."""
     valid = _valid(spark, d).select("split", "row_id", "features", "label")
+    checkpoint_root(spark)
     return jobs.grid_benchmark(valid, work_path(spark, "grid", unique=True))
 
 
