@@ -100,7 +100,7 @@ def tail_mean_error(metrics: DataFrame, runs: DataFrame, configs: DataFrame) ->
         F.coalesce(F.col("last_n").cast("int"), _default_last_n(F.lower(F.trim(F.col("schedule"))))).alias(
             "last_n"),
     )
-    run_n = runs.select("run_id", "config_id").join(F.broadcast(cfg), "config_id", "left").select(
+    run_n = runs.select("run_id", "config_id").join(cfg, "config_id", "left").select(
         "run_id", "last_n")
     w = Window.partitionBy("run_id", "split").orderBy(F.col("round").desc())
     ranked = cur.join(run_n, "run_id", "left").select(
@@ -153,7 +153,7 @@ def compare_models(metrics: DataFrame, runs: DataFrame, configs: DataFrame) -> D
         "local_epochs",
         F.expr("CAST(total_epochs DIV nullif(local_epochs, 0) AS INT)").alias("rounds"),
     )
-    j = tails.join(fin, "run_id").join(F.broadcast(cfg), "config_id", "left")
+    j = tails.join(fin, "run_id").join(cfg, "config_id", "left")
     rank = F.dense_rank().over(Window.partitionBy("split").orderBy(F.col("mean_error_pct").asc()))
     return j.select(
         "run_id",
@@ -197,7 +197,7 @@ def run_progress(runs: DataFrame, configs: DataFrame, history: DataFrame, metric
     logged = metrics.groupBy("run_id").agg(F.count_distinct("round").alias("rounds_logged"))
     j = (
         runs.select("run_id", "config_id", "status")
-        .join(F.broadcast(v), "config_id", "left")
+        .join(v, "config_id", "left")
         .join(stored, "run_id", "left")
         .join(logged, "run_id", "left")
     )

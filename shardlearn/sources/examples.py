@@ -6,8 +6,9 @@ version of a row_id is the one with the latest ``loaded_at``; rows with equal
 ``row_id`` and ``loaded_at`` are identical, so no tie needs breaking.
 
 All versions of a row_id meet in one task after a single hash shuffle on
-``row_id``.  A row_id has few versions, so no task ever holds a large group,
-and the shuffle key spreads evenly however skewed ``group_key`` is.
+``row_id``, preceded by a partial aggregate in each task, so repeated
+copies are folded before they move.  The shuffle key spreads evenly however
+skewed ``group_key`` is.
 """
 
 from __future__ import annotations
@@ -34,38 +35,22 @@ def validate_examples(examples: DataFrame, width: int = DEFAULT_WIDTH) -> DataFr
     )
 
 
-def _versions(examples: DataFrame) -> DataFrame:
-    """One row per distinct (row_id, loaded_at), with its number of copies.
+def dedupe_examples(examples: DataFrame) -> DataFrame:
+    """One row per row_id: its latest version, with version and copy counts.
 
-    The input is hash-partitioned on row_id once; both this aggregate and the
-    per-row_id aggregate that follows reuse that partitioning.
+    One aggregate on row_id whose partial step runs before the shuffle, so
+    copies of a row are folded inside each task however many there are; the
+    set of a row's load times (its versions) stays small.
     """
     payload = _payload_columns(examples)
-    return (
-        examples.repartition("row_id")
-        .groupBy("row_id", "loaded_at")
-        .agg(
-            F.first(F.struct(*payload)).alias("v"),
-            F.count(F.lit(1)).alias("n_copies"),
-        )
-    )
-
-
-def dedupe_examples(examples: DataFrame) -> DataFrame:
-    """One row per row_id: its latest version, with version and copy counts."""
-    payload = _payload_columns(examples)
-    latest = (
-        _versions(examples)
-        .groupBy("row_id")
-        .agg(
-            F.max_by(F.struct("v", "loaded_at"), "loaded_at").alias("cur"),
-            F.count(F.lit(1)).alias("n_versions"),
-            F.sum("n_copies").alias("n_copies"),
-        )
+    latest = examples.groupBy("row_id").agg(
+        F.max_by(F.struct(*payload, "loaded_at"), "loaded_at").alias("cur"),
+        F.size(F.collect_set("loaded_at")).cast("bigint").alias("n_versions"),
+        F.count(F.lit(1)).alias("n_copies"),
     )
     return latest.select(
         "row_id",
-        *[F.col(f"cur.v.{c}").alias(c) for c in payload],
+        *[F.col(f"cur.{c}").alias(c) for c in payload],
         F.col("cur.loaded_at").alias("loaded_at"),
         "n_versions",
         F.col("n_copies").cast("bigint").alias("n_copies"),
@@ -108,14 +93,12 @@ def valid_examples(examples: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame
 
 
 def conflicting_examples(examples: DataFrame) -> DataFrame:
-    """Row_ids with two or more versions, with the first and last label for audit."""
-    versions = (
-        examples.repartition("row_id")
-        .groupBy("row_id", "loaded_at")
-        .agg(F.first("label").alias("label"))
-    )
-    agg = versions.groupBy("row_id").agg(
-        F.count(F.lit(1)).alias("n_versions"),
+    """Row_ids with two or more versions, with the first and last label for audit.
+
+    A single aggregate on row_id, combined inside each task before the shuffle.
+    """
+    agg = examples.groupBy("row_id").agg(
+        F.size(F.collect_set("loaded_at")).cast("bigint").alias("n_versions"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
         F.min_by("label", "loaded_at").alias("first_label"),
