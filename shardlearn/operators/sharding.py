@@ -110,7 +110,15 @@ def assign_shards(
     """
     if num_shards < 1:
         raise ValueError("the number of shards must be at least 1")
-    n = train.count()
+    if dense_order:
+        stats = train.agg(F.count(F.lit(1)).alias("n"), F.min(order_col).alias("lo"),
+                          F.max(order_col).alias("hi")).collect()[0]
+        n = stats["n"]
+        if n and (stats["lo"] != 0 or stats["hi"] != n - 1):
+            raise ValueError(f"{order_col} is not a dense 0-based rank: values run from "
+                             f"{stats['lo']} to {stats['hi']} over {n} rows")
+    else:
+        n = train.count()
     if n == 0:
         raise ValueError("there are no training rows")
     if dense_order:

@@ -60,3 +60,11 @@ def test_dense_order_column_is_used_as_position(spark):
     b = sorted(tuple(r) for r in assign_shards(df, 3, "row_order", dense_order=True).select(
         "row_order", "pos", "shard").collect())
     assert a == b
+
+
+def test_a_sparse_order_column_is_not_taken_as_dense(spark):
+    import pytest
+
+    df = spark.createDataFrame([(i * 2, [1.0], 1.0) for i in range(10)], "row_order long, features array<double>, label double")
+    with pytest.raises(ValueError):
+        assign_shards(df, 3, "row_order", dense_order=True).collect()
