@@ -59,8 +59,11 @@ def zero_one_error(label: Column | str, prediction_col: Column | str) -> Column:
 
 
 def error_pct(n: Column | str, mistakes: Column | str) -> Column:
-    """``100.0 / n * mistakes``, dividing first, in double precision."""
-    return F.lit(100.0) / _col(n).cast("double") * _col(mistakes).cast("double")
+    """``100.0 / n * mistakes``, dividing first, in double precision.
+
+    A logged count of zero rows gives null rather than failing the query.
+    """
+    return F.try_divide(F.lit(100.0), _col(n).cast("double")) * _col(mistakes).cast("double")
 
 
 def constant_vector(value: float, width: int) -> Column:
