@@ -97,3 +97,10 @@ def example_problem(features: Column | str, label: Column | str, width: int = DE
         .when(lab.isNull(), F.lit("null_label"))
         .when(~lab.isin(-1.0, 1.0), F.lit("bad_label"))
     )
+
+
+def features_from_vector(vector: Column | str) -> Column:
+    """``array<double>`` features from an ML vector column (dense or sparse), for callers using MLlib types."""
+    from pyspark.ml.functions import vector_to_array
+
+    return vector_to_array(_col(vector), "float64")

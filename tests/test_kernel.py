@@ -172,3 +172,13 @@ def test_lockstep_training_matches_one_group_at_a_time():
         for e in range(4):
             w = brute_force_fold(list(zip(flat.reshape(-1, 7).tolist(), labels.tolist())), w, 0.001)
             assert got[(g, e)] == w
+
+
+def test_features_from_ml_vectors(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from shardlearn.functions.vectors import features_from_vector
+
+    df = spark.createDataFrame([(Vectors.dense([1.0, 2.0]),), (Vectors.sparse(2, {1: 3.0}),)], ["v"])
+    got = [list(r[0]) for r in df.select(features_from_vector("v")).collect()]
+    assert got == [[1.0, 2.0], [0.0, 3.0]]
