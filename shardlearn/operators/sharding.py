@@ -127,7 +127,7 @@ def assign_shards(
     elif n <= rows_per_block:
         # One block: a single ordered window over at most rows_per_block rows.
         ranked = train.withColumn(
-            "pos", F.row_number().over(Window.orderBy(order_col)) - F.lit(1)).withColumn("_n", F.lit(n))
+            "pos", (F.row_number().over(Window.orderBy(order_col)) - F.lit(1)).cast("long")).withColumn("_n", F.lit(n))
     else:
         blocked = with_numeric_blocks(train, order_col, rows_per_block, n)
         ranked = dense_positions(blocked, [], [order_col], ["_blk"], total_col="_n",
