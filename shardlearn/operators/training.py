@@ -25,6 +25,7 @@ shard needs no averaging, so serial training runs all epochs in one job.
 from __future__ import annotations
 
 import time
+import warnings
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -45,6 +46,9 @@ cloudpickle.register_pickle_by_value(kernel)
 # Largest shard (in bytes of float64 values) that one task buffers for repeated passes.  The pass
 # itself walks Python floats, about four times that size, so this bounds a task near 256 MB.
 DEFAULT_BUFFER_BYTES = 64 * 1024 * 1024
+# A shard is one sequential fold held by one task; above this many bytes of float64 values a
+# warning suggests more shards, since one executor must hold and walk the whole shard every round.
+LARGE_SHARD_BYTES = 64 * 1024**3
 # Largest training set (in bytes of float64 values) whose rounds all run inside one task.
 # Beyond it every round is a parallel Spark job, so this only bounds the small-data path.
 SINGLE_TASK_BYTES = 32 * 1024 * 1024
@@ -253,6 +257,9 @@ class ShardedTrainingSet:
             if cache:
                 laid.unpersist()
             raise ValueError("there are no training rows")
+        if max(sizes) * 8 * (width + 1) > LARGE_SHARD_BYTES:
+            warnings.warn(f"the largest shard holds {max(sizes)} rows; one task folds it every round, "
+                          "so consider more shards", stacklevel=2)
         return cls(train_rows.sparkSession, num_shards, width, order_col, laid, sizes, cache)
 
     def close(self) -> None:
