@@ -52,6 +52,10 @@ LARGE_SHARD_BYTES = 64 * 1024**3
 # Largest training set (in bytes of float64 values) whose rounds all run inside one task.
 # Beyond it every round is a parallel Spark job, so this only bounds the small-data path.
 SINGLE_TASK_BYTES = 32 * 1024 * 1024
+# Cost estimates that choose between one task for all rounds and one job per round: the time of
+# one row step of the fold, and the time to launch a Spark job and gather its P vectors.
+ROW_STEP_SECONDS = 6e-7
+ROUND_JOB_SECONDS = 0.3
 
 HISTORY_SCHEMA = T.StructType(
     [T.StructField("round", T.IntegerType(), False), T.StructField("weights", T.ArrayType(T.DoubleType()), False)]
@@ -314,8 +318,9 @@ class ShardedTrainingSet:
         vectors come back per round.  With a single shard there is nothing to
         average, so all rounds run in one job when the shard fits the buffer.
         A training set below ``single_task_bytes`` (measured from the shard
-        sizes) runs all rounds in one task, which avoids R job launches when
-        the data is too small to gain from parallel rounds.
+        sizes) runs all rounds in one task when that is estimated to beat R
+        job launches (``ROW_STEP_SECONDS``, ``ROUND_JOB_SECONDS``), which is
+        the case when the data is too small to gain from parallel rounds.
         """
         if rounds < 0:
             raise ValueError("rounds must not be negative")
@@ -329,7 +334,11 @@ class ShardedTrainingSet:
         t0 = time.perf_counter()
         fits = max(self.sizes) * 8 * (self.width + 1) <= limit_bytes
         small = sum(self.sizes) * 8 * (self.width + 1) <= min(limit_bytes, single_task_bytes)
-        if small and rounds > 1 and self.num_shards > 1:
+        # One task walks every shard in turn; one job per round walks the shards in parallel but pays
+        # a job launch per round.  Take the single task only where it is estimated to be faster.
+        one_task = sum(self.sizes) * local_epochs * ROW_STEP_SECONDS
+        per_round = ROUND_JOB_SECONDS + max(self.sizes) * local_epochs * ROW_STEP_SECONDS
+        if small and rounds > 1 and self.num_shards > 1 and one_task <= per_round:
             fn = _single_task_schedule_fn(self.num_shards, rounds, local_epochs, learning_rate, self.width, w,
                                           limit_bytes, self.order_col)
             rows = (
