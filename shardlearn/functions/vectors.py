@@ -66,10 +66,6 @@ def error_pct(n: Column | str, mistakes: Column | str) -> Column:
     return F.try_divide(F.lit(100.0), _col(n).cast("double")) * _col(mistakes).cast("double")
 
 
-def constant_vector(value: float, width: int) -> Column:
-    return F.array(*[F.lit(float(value)) for _ in range(width)])
-
-
 def all_finite(arr: Column | str) -> Column:
     """True when every element of the array is non-null and finite."""
     return F.forall(

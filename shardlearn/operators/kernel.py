@@ -123,13 +123,6 @@ class GroupBuffer:
         labels = np.concatenate(self.parts_y) if len(self.parts_y) > 1 else self.parts_y[0]
         return flat.tolist(), labels.tolist()
 
-    def train(self, weights: list, epochs: int, rate: float) -> list:
-        flat, labels = self.as_lists()
-        w = list(weights)
-        for _ in range(epochs):
-            w = perceptron_pass(flat, labels, w, rate)
-        return w
-
 
 def iter_groups(batches: Iterable[pa.RecordBatch], key: str, order: str, width: int) -> Iterator:
     """Yield ``(key_value, flat, labels)`` runs from batches sorted by (key, order).

@@ -8,7 +8,6 @@ anything written there survives the loss of an executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,17 +55,3 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     if unique:
         pieces.append(uuid.uuid4().hex)
     return "/".join(pieces)
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path
-
-
-def local_fs_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    """Create a local folder; remote stores create folders on write."""
-    if is_local_path(path):
-        os.makedirs(local_fs_path(path), exist_ok=True)
