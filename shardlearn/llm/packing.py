@@ -11,8 +11,10 @@ then finds its place by its rank among the pieces of its length.
 from __future__ import annotations
 
 import os
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from functools import cache
 from typing import NamedTuple
 
 import pandas as pd
@@ -25,7 +27,9 @@ from shardlearn.llm.tables import saved, with_position
 SEQUENCE = 4096
 END_ID = 1
 #: Distinct words whose token ids a task remembers before it starts afresh.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
+#: Marks that may follow a word and are tokens of their own.
+CLOSING = ".,;:!?%#*$&"
 
 
 class RoomTree:
@@ -112,8 +116,9 @@ def plan_best_fit(pieces: Mapping[int, int], capacity: int = SEQUENCE) -> list[R
 class WordTokens(dict):
     """Little-endian token ids of single words, encoded when first asked for.
 
-    The vocabulary's pieces never reach across white space, so a text's ids
-    are those of its words in a row.
+    Made for vocabularies that ignore case and white space and never join
+    letters with punctuation: a text's ids are then those of its words in a
+    row, and a word's are those of its letters and of what follows them.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -121,8 +126,20 @@ class WordTokens(dict):
         self.tokenizer = tokenizer
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        self[word] = packed = b"".join(i.to_bytes(4, "little") for i in ids)
+        text = word.decode()
+        letters = text.rstrip(CLOSING)
+        plain = letters.isascii() and letters.isalpha()
+        if plain and (letters != text or not letters.islower()):
+            packed = self[letters.lower().encode()]
+            if letters != text:
+                packed += self[text[len(letters) :].encode()]
+        else:
+            if plain:
+                ids = [token.id for token in self.tokenizer.model.tokenize(text)]
+            else:
+                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            packed = array("I", ids).tobytes()
+        self[word] = packed
         return packed
 
     def text_ids(self, text: str) -> bytes:
@@ -132,6 +149,12 @@ class WordTokens(dict):
         return b"".join(map(self.__getitem__, text.encode().split()))
 
 
+@cache
+def word_tokens(path: str) -> WordTokens:
+    """The words known in this process, kept from task to task."""
+    return WordTokens(Tokenizer.from_file(path))
+
+
 def token_pieces(
     docs: DataFrame,
     tokenizer_path: str | None = None,
@@ -151,7 +174,7 @@ def token_pieces(
     end = END_ID.to_bytes(4, "little")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordTokens(Tokenizer.from_file(path))
+        words = word_tokens(path)
         for batch in batches:
             rows, size = [], 0
             for name, content in zip(batch.iloc[:, 0], batch.iloc[:, 1]):

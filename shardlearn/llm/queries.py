@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardlearn.llm import contamination, packing, resharding, secrets
+from shardlearn.llm import contamination, fertility, packing, resharding, secrets, toxicity
 from shardlearn.llm.tables import saved
 from shardlearn.session import read_table, work_path
 
@@ -73,3 +73,21 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(listed(of(*base)), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"),
     )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measures of every document and whether it passes the rules."""
+    return fertility.quality_measures(read_table(spark, tables_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; one fold in four is held out of training."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = toxicity.fold(4) == 2
+    model = toxicity.fit_on(read_table(spark, tables_dir, "labels").where(~held_out), docs)
+    return toxicity.toxicity_scores(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
