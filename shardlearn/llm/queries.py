@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardlearn.llm import contamination, fertility, packing, resharding, secrets, toxicity
+from shardlearn.llm import contamination, extraction, fertility, packing, resharding, secrets, toxicity
 from shardlearn.llm.tables import saved
 from shardlearn.session import read_table, work_path
 
@@ -91,3 +91,10 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extraction.extract_pages(read_table(spark, tables_dir, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long")
+    )
