@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardlearn.llm import contamination, extraction, fertility, packing, resharding, secrets, toxicity
+from shardlearn.llm import contamination, extraction, fertility, likelihood, packing, resharding, secrets, toxicity
 from shardlearn.llm.tables import saved
 from shardlearn.session import read_table, work_path
 
@@ -98,3 +98,10 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extraction.extract_pages(read_table(spark, tables_dir, "pages")).withColumn(
         "n_chars", F.length("text").cast("long")
     )
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document; one fold in seven is held out of training."""
+    held_out = toxicity.fold(7) == 2
+    scores = likelihood.score_documents(read_table(spark, tables_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
