@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardlearn.llm import contamination, extraction, fertility, likelihood, packing, resharding, secrets, toxicity
+from shardlearn.llm import contamination, extraction, fertility, likelihood, packing, repeats, resharding, secrets, toxicity
 from shardlearn.llm.tables import saved
 from shardlearn.session import read_table, work_path
 
@@ -105,3 +105,10 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = toxicity.fold(7) == 2
     scores = likelihood.score_documents(read_table(spark, tables_dir, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document repeat an earlier passage, and what remains."""
+    return repeats.remove_repeats(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )
