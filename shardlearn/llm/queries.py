@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardlearn.llm import contamination, extraction, fertility, likelihood, packing, repeats, resharding, secrets, toxicity
+from shardlearn.llm import contamination, extraction, fertility, likelihood, packing, repeats, resharding, secrets, similarity, toxicity
 from shardlearn.llm.tables import saved
 from shardlearn.session import read_table, work_path
 
@@ -112,3 +112,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeats.remove_repeats(read_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return similarity.similar_groups(read_table(spark, tables_dir, "documents"), words=4, percent=85)

@@ -150,7 +150,10 @@ def scan_versions(
 
     kinds = F.create_map(*[F.lit(x) for i, rule in enumerate(rules) for x in (rule.kind, i)])
     current = F.filter(
-        "findings", lambda x: F.exists("scanned", lambda s: F.startswith(s, F.concat(x.kind, F.lit("@"))) & F.array_contains(wanted, s))
+        "findings",
+        lambda x: F.exists(
+            "scanned", lambda s: F.startswith(s, F.concat(x.kind, F.lit("@"))) & F.array_contains(wanted, s)
+        ),
     )
     found = (
         read_ledger(spark, ledger)
@@ -175,14 +178,18 @@ def scan_versions(
 
 def redacted(text: Column, rules: Sequence[Rule] = RULES) -> Column:
     """``text`` with every secret replaced by ``MARKER``."""
-    for rule in rules:
-        found = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
-        values = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
+
+    def blank(content: Column, rule: Rule) -> Column:
+        found = F.regexp_extract_all(content, F.lit(rule.pattern), F.lit(0))
+        values = F.regexp_extract_all(content, F.lit(rule.pattern), F.lit(rule.group))
         shown = F.zip_with(
             found, values, lambda x, v: F.when(F.length(v) >= rule.least, F.lit(MARKER)).otherwise(x)
         )
         parts = F.zip_with(
-            F.split(text, rule.pattern, -1), shown, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))
+            F.split(content, rule.pattern, -1), shown, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))
         )
-        text = F.array_join(parts, "")
+        return F.array_join(parts, "")
+
+    for rule in rules:  # as an array element, the text so far is computed once for all its uses
+        text = F.transform(F.array(text), lambda x, rule=rule: blank(x, rule))[0]
     return text
