@@ -8,6 +8,7 @@ first place of each, and reports the others back to their documents.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,26 @@ from shardlearn.llm.words import SPACED, text_blocks, window_codes, word_codes
 WINDOW = 20
 #: Characters of text whose windows are packed together.
 BLOCK_CHARS = 1 << 23
-_PACKED = "shard int, codes binary, steps binary, docs binary, firsts binary, repeats binary"
+_PACKED = (
+    "shard int, block binary, home boolean, codes binary, steps binary, "
+    "docs binary, firsts binary, repeats binary"
+)
+_ANSWER = "block binary, docs binary, firsts binary, repeats binary"
+
+
+def _pack_positions(positions: np.ndarray, wide: bool) -> bytes:
+    """Rising positions as small steps; the largest value means: go on with the next step."""
+    kind = np.uint16 if wide else np.uint8
+    most = np.iinfo(kind).max
+    more, rest = np.divmod(np.diff(positions, prepend=0), most)
+    steps = np.full(len(positions) + int(more.sum()), most, dtype=kind)
+    steps[np.cumsum(more + 1) - 1] = rest
+    return bytes([wide]) + steps.tobytes()
+
+
+def _unpack_positions(packed: bytes) -> np.ndarray:
+    steps = np.frombuffer(packed, dtype=np.uint16 if packed[0] else np.uint8, offset=1)
+    return np.cumsum(steps, dtype=np.int64)[steps != np.iinfo(steps.dtype).max]
 
 
 def _later(codes: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -53,64 +73,58 @@ def _packed(ids: np.ndarray, texts: list[str | None], shards: int) -> pd.DataFra
     order = np.argsort(shard, kind="stable")
     bounds = np.searchsorted(shard[order], np.arange(shards + 1))
     known = np.flatnonzero(later)
+    tables = ids.tobytes(), firsts.astype(np.uint32).tobytes()
+    block = hashlib.blake2b(tables[0], digest_size=12).digest()
+    home = block[0] % shards  # this shard's answer also names the block's documents
     rows = []
     for i in range(shards):
         own = place[order[bounds[i] : bounds[i + 1]]]
-        mine = known[i::shards]
-        if len(own) or len(mine):
-            steps = np.diff(own, prepend=0)
-            wide = len(steps) and steps.max() > 0xFFFF
-            rows.append(
-                (
-                    i,
-                    windows[own].tobytes(),
-                    steps.astype(np.uint32 if wide else np.uint16).tobytes(),
-                    ids.tobytes(),
-                    firsts.astype(np.uint32).tobytes(),
-                    mine.astype(np.uint32).tobytes(),
-                )
-            )
-    return pd.DataFrame(rows, columns=["shard", "codes", "steps", "docs", "firsts", "repeats"])
-
-
-def _places(
-    positions: np.ndarray, ids: np.ndarray, firsts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The document and start word of windows given by their number in a block."""
-    owner = np.searchsorted(firsts, positions, side="right") - 1
-    return ids[owner], positions - firsts[owner]
+        if len(own) or i == home:
+            packed = [_pack_positions(x, shards > 128) for x in (own, known if i == home else known[:0])]
+            rows.append((i, block, i == home, windows[own].tobytes(), packed[0], *tables, packed[1]))
+    names = ["shard", "block", "home", "codes", "steps", "docs", "firsts", "repeats"]
+    return pd.DataFrame(rows, columns=names)
 
 
 def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """From one shard's windows: the start words of repeats, by document."""
-    codes, docs, starts, known = [], [], [], [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    """From one shard's windows: the positions of repeats, by block of text."""
+    answers, codes, positions, docs, starts = [], [], [], [], []
     for batch in batches:
         for row in batch.itertuples(index=False):
-            own = np.frombuffer(row.codes, dtype=np.uint64)
-            if len(own):
-                kind = np.uint16 if len(row.steps) == 2 * len(own) else np.uint32
-                positions = np.cumsum(np.frombuffer(row.steps, dtype=kind), dtype=np.int64)
-            else:
-                positions = np.zeros(0, np.int64)
-            ids = np.frombuffer(row.docs, dtype=np.int64)
+            position = _unpack_positions(row.steps)
             firsts = np.frombuffer(row.firsts, dtype=np.uint32).astype(np.int64)
-            doc, start = _places(positions, ids, firsts)
-            codes.append(own)
-            docs.append(doc)
-            starts.append(start.astype(np.int32))
-            known.append(_places(np.frombuffer(row.repeats, np.uint32).astype(np.int64), ids, firsts))
-    if not codes:
+            owner = np.searchsorted(firsts, position, side="right") - 1
+            codes.append(np.frombuffer(row.codes, dtype=np.uint64))
+            positions.append(position.astype(np.uint32))
+            docs.append(np.frombuffer(row.docs, dtype=np.int64)[owner])
+            starts.append((position - firsts[owner]).astype(np.int32))
+            told = (row.docs, row.firsts, row.repeats) if row.home else (b"", b"", b"")
+            answers.append((row.block, *told))
+    if not answers:
         return
-    codes, docs, starts = np.concatenate(codes), np.concatenate(docs), np.concatenate(starts)
-    later = _later(codes, docs, starts)
-    doc = np.concatenate([docs[later], *[x for x, _ in known]])
-    start = np.concatenate([starts[later], *[x for _, x in known]]).astype(np.uint32)
-    order = np.argsort(doc, kind="stable")
-    doc, start = doc[order], start[order]
-    cuts = np.flatnonzero(np.diff(doc)) + 1
-    if len(doc):
-        parts = [x.tobytes() for x in np.split(start, cuts)]
-        yield pd.DataFrame({"_doc": doc[np.concatenate(([0], cuts))], "starts": parts})
+    later = np.zeros(sum(map(len, codes)), dtype=bool)
+    later[_later(np.concatenate(codes), np.concatenate(docs), np.concatenate(starts))] = True
+    at, rows = 0, []
+    for (block, ids, firsts, known), position in zip(answers, positions):
+        found = position[later[at : at + len(position)]]
+        at += len(position)
+        if known:
+            found = np.union1d(found, _unpack_positions(known))
+        rows.append((block, ids, firsts, _pack_positions(found.astype(np.int64), True)))
+    yield pd.DataFrame(rows, columns=["block", "docs", "firsts", "repeats"])
+
+
+def _by_document(answers: pd.DataFrame) -> pd.DataFrame:
+    """All shards' answers for one block of text: the start words of repeats, by document."""
+    home = answers[answers["docs"].str.len() > 0].iloc[0]
+    ids = np.frombuffer(home["docs"], dtype=np.int64)
+    firsts = np.frombuffer(home["firsts"], dtype=np.uint32).astype(np.int64)
+    position = np.unique(np.concatenate([_unpack_positions(x) for x in answers["repeats"]]))
+    owner = np.searchsorted(firsts, position, side="right") - 1
+    start = (position - firsts[owner]).astype(np.uint32)
+    found, at = np.unique(owner, return_index=True)
+    parts = [x.tobytes() for x in np.split(start, at[1:])] if len(found) else []
+    return pd.DataFrame({"_doc": ids[found], "starts": parts})
 
 
 def _kept(text: str | None, starts: list[bytes] | None) -> tuple[int, int, str]:
@@ -145,7 +159,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         docs.select(key.alias("_doc"), text)
         .mapInPandas(deal, _PACKED)
         .repartitionById(shards, F.col("shard"))
-        .mapInPandas(_repeated, "_doc long, starts binary")
+        .mapInPandas(_repeated, _ANSWER)
+        .groupBy("block")
+        .applyInPandas(_by_document, "_doc long, starts binary")
         .groupBy("_doc")
         .agg(F.collect_list("starts").alias("starts"))
     )
