@@ -14,10 +14,12 @@ import os
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import batched
 from math import exp, log
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -126,19 +128,19 @@ def adapt(scores: dict[str, float], words: DataFrame) -> dict[str, float]:
 def count_words(docs: DataFrame, learns: Column, text: str = "text") -> DataFrame:
     """Every word of ``docs``: ``uses`` in all texts, and ``n`` in those where ``learns`` holds."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = {True: Counter(), False: Counter()}
 
-        def rows() -> Iterator[pd.DataFrame]:
+        def rows() -> Iterator[pa.RecordBatch]:
             for learned, counts in found.items():
-                uses = np.fromiter(counts.values(), dtype=np.int64, count=len(counts))
-                yield pd.DataFrame(
-                    {"word": [w.decode() for w in counts], "uses": uses, "n": uses if learned else 0 * uses}
-                )
+                for part in batched(counts.items(), 10_000):
+                    uses = [n for _, n in part]
+                    columns = [[w.decode() for w, _ in part], uses, uses if learned else [0] * len(uses)]
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["word", "uses", "n"])
                 counts.clear()
 
         for batch in batches:
-            for content, learned in zip(batch.iloc[:, 0], batch.iloc[:, 1]):
+            for content, learned in zip(*[column.to_pylist() for column in batch.columns]):
                 counts = found[bool(learned)]
                 counts.update((content or "").encode().lower().split())
                 counts[END.encode()] += 1
@@ -146,7 +148,7 @@ def count_words(docs: DataFrame, learns: Column, text: str = "text") -> DataFram
                     yield from rows()
         yield from rows()
 
-    words = docs.select(text, learns.alias("learns")).mapInPandas(count, "word string, uses long, n long")
+    words = docs.select(text, learns.alias("learns")).mapInArrow(count, "word string, uses long, n long")
     return words.groupBy("word").agg(F.sum("uses").alias("uses"), F.sum("n").alias("n"))
 
 
@@ -232,7 +234,8 @@ def score_documents(
                     np.bincount(owners[held], weights=v[at[held]], minlength=len(counts)) + last
                     for v, last in zip(values, end)
                 ]
-                others = np.split(codes[~held].view(np.int64), np.cumsum(np.bincount(owners[~held], minlength=len(counts)))[:-1])
+                unheld = np.bincount(owners[~held], minlength=len(counts))
+                others = np.split(codes[~held].view(np.int64), np.cumsum(unheld)[:-1])
                 yield pd.DataFrame(
                     {
                         doc_id: ids[block],

@@ -9,7 +9,7 @@ it is DataFrame expressions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -179,17 +179,22 @@ def scan_versions(
 def redacted(text: Column, rules: Sequence[Rule] = RULES) -> Column:
     """``text`` with every secret replaced by ``MARKER``."""
 
-    def blank(content: Column, rule: Rule) -> Column:
-        found = F.regexp_extract_all(content, F.lit(rule.pattern), F.lit(0))
-        values = F.regexp_extract_all(content, F.lit(rule.pattern), F.lit(rule.group))
-        shown = F.zip_with(
-            found, values, lambda x, v: F.when(F.length(v) >= rule.least, F.lit(MARKER)).otherwise(x)
-        )
-        parts = F.zip_with(
-            F.split(content, rule.pattern, -1), shown, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))
-        )
-        return F.array_join(parts, "")
+    def blanked(rule: Rule) -> Callable[[Column], Column]:
+        def blank(content: Column) -> Column:
+            found = F.regexp_extract_all(content, F.lit(rule.pattern), F.lit(0))
+            values = F.regexp_extract_all(content, F.lit(rule.pattern), F.lit(rule.group))
+            shown = F.zip_with(
+                found, values, lambda x, v: F.when(F.length(v) >= rule.least, F.lit(MARKER)).otherwise(x)
+            )
+            parts = F.zip_with(
+                F.split(content, rule.pattern, -1),
+                shown,
+                lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))),
+            )
+            return F.array_join(parts, "")
+
+        return blank
 
     for rule in rules:  # as an array element, the text so far is computed once for all its uses
-        text = F.transform(F.array(text), lambda x, rule=rule: blank(x, rule))[0]
+        text = F.transform(F.array(text), blanked(rule))[0]
     return text
