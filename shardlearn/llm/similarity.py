@@ -127,6 +127,8 @@ def tree_links(
     trie: list[np.ndarray], probes: list[np.ndarray], percent: int
 ) -> Iterator[tuple[int, np.ndarray]]:
     """For each set of ``trie`` by index, the indices of all similar sets in ``probes``."""
+    if not (trie and probes):
+        return
     codes, uses = np.unique(np.concatenate([*trie, *probes]), return_counts=True)
     rank = np.empty(len(codes), dtype=np.int64)
     rank[np.argsort(-uses, kind="stable")] = np.arange(len(codes))
@@ -179,7 +181,7 @@ def _family_links(family: pd.DataFrame, words: int, percent: int) -> pd.DataFram
     ids, copies = family["doc"].to_numpy(), family["copies"].to_numpy()
     sides = family["side"].to_numpy()
     left = np.flatnonzero(sides == 0)
-    right = np.flatnonzero(sides == 1) if (sides == 1).any() else left
+    right = left if family["i"].iloc[0] == family["j"].iloc[0] else np.flatnonzero(sides == 1)
     group = np.arange(len(ids))
     links = np.zeros(len(ids), dtype=np.int64)
     for i, hits in tree_links([sets[x] for x in left], [sets[x] for x in right], percent):
@@ -257,6 +259,7 @@ def similar_groups(
         .distinct()
     )
     firsts = members.select("doc", "first").distinct()
+    near = saved(near, "neighbours")
     near = (
         near.join(firsts, F.col("a") == F.col("doc"))
         .select(F.col("first").alias("a"), "b")
@@ -270,7 +273,7 @@ def similar_groups(
     own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
     placed = (
         families.join(sizes, "component")
-        .select("component", "doc", "copies", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))})
         .select(
             "component",
             "doc",
