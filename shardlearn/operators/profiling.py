@@ -120,7 +120,7 @@ def approx_margin_quantiles(scored: DataFrame) -> DataFrame:
 def hot_keys(current: DataFrame, share: float = 0.05) -> DataFrame:
     """Group keys holding at least ``share`` of the current versions (null keys count in the total)."""
     per_key = current.groupBy("group_key").agg(F.count(F.lit(1)).alias("c"))
-    total = current.agg(F.count(F.lit(1)).alias("t"))
+    total = per_key.agg(F.sum("c").alias("t"))
     return (
         per_key.where(F.col("group_key").isNotNull())
         .crossJoin(F.broadcast(total))

@@ -71,11 +71,11 @@ def error_curve(rows: DataFrame, history: DataFrame, width: int = DEFAULT_WIDTH,
         for (s,) in ranked.select("_slice").distinct().collect():
             slices.append(ranked.where(F.col("_slice") == s).drop("_slice"))
     feats = rows.select(*group_cols, "features", "label")
-    # Each input row is scored once per round, so spread a few large input partitions over
-    # every core first; a large input already has more partitions than cores and is left alone.
-    slots = rows.sparkSession.sparkContext.defaultParallelism
-    if n_rounds > 1 and feats.rdd.getNumPartitions() < slots:
-        feats = feats.repartition(slots)
+    # Each input row is scored once per round, so first spread the rows over the whole cluster.
+    spark = rows.sparkSession
+    if n_rounds > 1:
+        feats = feats.repartition(
+            max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     parts = []
     for h in slices:
         scored = feats.crossJoin(F.broadcast(h.select(round_col, F.col("weights").alias("_w"))))

@@ -95,7 +95,7 @@ def approx_feature_quantiles(spark: SparkSession, d: str) -> DataFrame:
 
 def hot_key_detection(spark: SparkSession, d: str) -> DataFrame:
     """Group keys holding at least 5% of the current examples."""
-    return profiling.hot_keys(ex.current_examples(_examples(spark, d)), 0.05)
+    return profiling.hot_keys(ex.current_examples(_examples(spark, d), ["group_key"]), 0.05)
 
 
 # -- sharding and training -------------------------------------------------------------------------------

@@ -21,7 +21,7 @@ from shardlearn.functions.vectors import DEFAULT_WIDTH
 from shardlearn.operators.sharding import dense_positions
 
 # A number: ASCII digits with optional sign, decimal point and exponent, or nan / inf / infinity in any case.
-NUMBER_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$"
+NUMBER_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))\z"
 # Characters trimmed around every field: space, tab and carriage return.
 TRIM_CHARS = " \t\r"
 # Lines per block when numbering lines inside a very long file.

@@ -6,7 +6,8 @@ are read (partition pruning on the bucket column), unioned with the batch,
 reduced to the newest version per row_id, staged, and written back with
 dynamic partition overwrite.  An older or equal version never replaces a
 newer one, so merging the same batch twice changes nothing, and a replayed
-stream batch is harmless.
+stream batch is harmless.  If a merge dies while it replaces buckets, its
+staged copy still holds all their rows, and the next merge takes them in.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from shardlearn.sources.examples import EXAMPLE_COLUMNS
 
@@ -59,26 +61,52 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def read_keyed_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of a keyed table; one that is missing or has no rows yet is empty."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def _unfinished_merges(spark: SparkSession, path: str) -> list[str]:
+    """Completely staged merges of this table that were never marked as done."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}_staging_*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [status.getPath().getParent().toString() for status in fs.globStatus(pattern) or []]
+    return [folder for folder in found if not table_exists(spark, f"{folder}/_DONE")]
+
+
+def _mark_done(spark: SparkSession, folder: str) -> None:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_DONE")
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p).close()
+
+
 def merge_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[str], version: str,
                  num_buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge ``batch`` into the keyed table at ``path``: a newer version replaces, new keys are inserted.
 
-    Only the buckets the batch touches are read and rewritten.  A missing
-    table is created from the batch.
+    Only the buckets the batch touches are read and rewritten.  The table and
+    the batch may be empty, and a missing table is created.
     """
-    if not table_exists(spark, path):
-        create_keyed_table(batch, path, keys, version, num_buckets)
-        return
+    columns = batch.columns
+    unfinished = _unfinished_merges(spark, path)
+    for folder in unfinished:
+        batch = batch.unionByName(read_keyed_table(spark, folder, batch.schema))
     b = batch.withColumn("bucket", _bucket(keys, num_buckets))
-    touched = b.select("bucket").distinct()
-    current = spark.read.parquet(path).join(F.broadcast(touched), "bucket").select(*b.columns)
-    merged = latest_per_key(current.unionByName(b).drop("bucket"), keys, version).withColumn(
-        "bucket", _bucket(keys, num_buckets))
-    staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
-    merged.write.partitionBy("bucket").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
-    _delete_own_path(spark, staging)
+    touched = [r[0] for r in b.select("bucket").distinct().collect()]  # num_buckets numbers at most
+    if touched:
+        stored = StructType([*batch.schema.fields, StructField("bucket", IntegerType())])
+        current = read_keyed_table(spark, path, stored).where(F.col("bucket").isin(touched))
+        merged = latest_per_key(current.select(*columns).unionByName(batch), keys, version).withColumn(
+            "bucket", _bucket(keys, num_buckets))
+        staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
+        merged.write.partitionBy("bucket").parquet(staging)
+        (spark.read.schema(merged.schema).parquet(staging).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+        _delete_own_path(spark, staging)
+    for folder in unfinished:
+        _mark_done(spark, folder)
 
 
 def create_curated(rows: DataFrame, path: str, num_buckets: int = DEFAULT_BUCKETS) -> None:
@@ -100,8 +128,11 @@ def utc_timestamp(text: str) -> F.Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def read_curated(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*EXAMPLE_COLUMNS)
+def read_curated(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The curated examples at ``path``; a table without rows needs the ``schema`` of its columns."""
+    if schema is None:
+        return spark.read.parquet(path).select(*EXAMPLE_COLUMNS)
+    return read_keyed_table(spark, path, StructType([schema[c] for c in EXAMPLE_COLUMNS]))
 
 
 def upsert_in_two_loads(examples: DataFrame, cutoff: str, path: str, num_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -110,4 +141,4 @@ def upsert_in_two_loads(examples: DataFrame, cutoff: str, path: str, num_buckets
     ts = utc_timestamp(cutoff)
     create_curated(examples.where(F.col("loaded_at") < ts), path, num_buckets)
     merge_into_curated(spark, path, examples.where(F.col("loaded_at") >= ts), num_buckets)
-    return read_curated(spark, path)
+    return read_curated(spark, path, examples.schema)

@@ -10,8 +10,9 @@ checkpoint folder and writes its sink idempotently:
   which is idempotent by construction;
 * aggregates run in complete mode and overwrite their small result table.
 
-Exact repeats of a version (same key and load time) arrive together, so the
-deduplication state is bounded by a watermark on the load time.
+Files may arrive in any order, so a repeat of a version (same key and load
+time) can come at any time after it.  The keys seen so far are therefore kept
+for good, in a state store on disk unless the session names another one.
 
 ``run_to_end`` drives a query with ``trigger(availableNow=True)``: it
 processes everything available, in as many micro-batches as the source
@@ -40,10 +41,10 @@ from shardlearn.functions.vectors import (
 )
 from shardlearn.operators import kernel
 from shardlearn.sources.lines import LINES_PER_BLOCK, split_of_path, with_parsed_line
-from shardlearn.sources.upsert import EXAMPLE_COLUMNS, merge_latest, table_exists
+from shardlearn.sources.upsert import EXAMPLE_COLUMNS, merge_latest, read_keyed_table, table_exists
 
-# How long after a version's load time its exact repeats may still arrive.
-REPEAT_WATERMARK = "3 days"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def run_to_end(writer, checkpoint: str) -> None:
@@ -78,12 +79,16 @@ def _write_batch_partition(df: DataFrame, batch_id: int, path: str) -> None:
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if table_exists(spark, path):
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 
 def _unique_versions(df: DataFrame, key: str = "row_id", version: str = "loaded_at") -> DataFrame:
-    return df.withWatermark(version, REPEAT_WATERMARK).dropDuplicates([key, version])
+    """Each version once, however late or out of order it and its repeats arrive."""
+    conf = df.sparkSession.conf
+    if "HDFSBackedStateStoreProvider" in conf.get(STATE_STORE, "HDFSBackedStateStoreProvider"):
+        conf.set(STATE_STORE, DISK_STATE_STORE)
+    return df.dropDuplicates([key, version])
 
 
 # -- incremental ingest of example files ---------------------------------------------------------------
@@ -155,7 +160,7 @@ def upsert_examples_stream(spark: SparkSession, source: str, schema: T.StructTyp
         merge_latest(spark, path, batch, ["row_id"], "loaded_at")
 
     run_to_end(stream.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
-    return spark.read.parquet(path).select(*EXAMPLE_COLUMNS)
+    return read_keyed_table(spark, path, stream.schema)
 
 
 METRIC_COLUMNS = ["run_id", "round", "split", "n", "mistakes", "error_pct", "logged_at"]
@@ -171,7 +176,7 @@ def metrics_sink_stream(spark: SparkSession, source: str, schema: T.StructType,
         merge_latest(spark, path, batch, ["run_id", "round", "split"], "logged_at")
 
     run_to_end(stream.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
-    return spark.read.parquet(path).select(*METRIC_COLUMNS)
+    return read_keyed_table(spark, path, stream.schema)
 
 
 # -- scoring and monitoring with a fixed model ------------------------------------------------------------
@@ -243,7 +248,9 @@ def _online_fold_fn(start: list, rate: float, width: int):
 def online_training_stream(spark: SparkSession, source: str, schema: T.StructType, out_dir: str,
                            learning_rate: float = DEFAULT_LEARNING_RATE, init_weight: float = DEFAULT_INIT_WEIGHT,
                            width: int = DEFAULT_WIDTH, max_files: int | None = 1) -> DataFrame:
-    """One perceptron updated once per arriving valid training version, in (loaded_at, row_id) order.
+    """One perceptron updated once per arriving valid training version.
+
+    Updates follow (loaded_at, row_id) within a micro-batch; batches follow arrival.
 
     The weights after every micro-batch are stored under that batch's id, so
     a replayed batch starts again from the weights of the batch before it.

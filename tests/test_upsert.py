@@ -1,8 +1,12 @@
 """Keyed newest-wins merges: replacement rules, inserts and idempotence."""
 
+import glob
 import os
 from datetime import datetime
 
+import pytest
+
+from shardlearn.sources import upsert
 from shardlearn.sources.examples import EXAMPLE_COLUMNS
 from shardlearn.sources.upsert import create_curated, merge_into_curated, read_curated, upsert_in_two_loads
 
@@ -34,6 +38,45 @@ def test_newest_wins_inserts_and_repeats(spark, scratch):
     assert once == [(1, -1.0, t[2]), (2, -1.0, t[3]), (3, None, t[4])]
 
 
+def test_empty_tables_and_batches(spark, scratch):
+    t = datetime(2026, 1, 1)
+    row = spark.createDataFrame([(1, "train", "g", [1.0] * 7, 1.0, t, t)], SCHEMA)
+    path = os.path.join(scratch, "curated")
+    merge_into_curated(spark, path, row.limit(0))
+    assert read_curated(spark, path, row.schema).count() == 0
+    merge_into_curated(spark, path, row)
+    merge_into_curated(spark, path, row.limit(0))
+    assert _rows(read_curated(spark, path)) == [(1, 1.0, t)]
+
+
+def test_merge_that_died_while_replacing_buckets(spark, scratch, monkeypatch):
+    t = [datetime(2026, 1, d) for d in (1, 2)]
+    path = os.path.join(scratch, "curated")
+    old = spark.createDataFrame([(i, "train", "g", [1.0] * 7, 1.0, t[0], t[0]) for i in range(20)], SCHEMA)
+    new = spark.createDataFrame([(i, "train", "g", [1.0] * 7, -1.0, t[0], t[1]) for i in range(10)], SCHEMA)
+    create_curated(old, path, num_buckets=4)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(upsert, "_delete_own_path", stop)
+    with pytest.raises(KeyboardInterrupt):
+        merge_into_curated(spark, path, new, num_buckets=4)
+    monkeypatch.undo()
+    for part in glob.glob(os.path.join(path, "bucket=*", "*.parquet"))[:2]:
+        os.remove(part)  # what a stop between removing old and moving new files leaves behind
+    merge_into_curated(spark, path, new.limit(0), num_buckets=4)
+    assert _rows(read_curated(spark, path)) == sorted(
+        (i, -1.0 if i < 10 else 1.0, t[1] if i < 10 else t[0]) for i in range(20))
+
+
+@pytest.mark.parametrize("cutoff", ["2000-01-01 00:00:00", "2100-01-01 00:00:00"])
+def test_cutoff_outside_all_loads(spark, data_dir, scratch, cutoff):
+    ex = spark.read.parquet(os.path.join(data_dir, "odd", "examples.parquet"))
+    got = upsert_in_two_loads(ex, cutoff, os.path.join(scratch, "c"))
+    assert got.count() == ex.select("row_id").distinct().count()
+
+
 def test_result_does_not_depend_on_the_cutoff(spark, data_dir, scratch):
     ex = spark.read.parquet(os.path.join(data_dir, "odd", "examples.parquet"))
     a = upsert_in_two_loads(ex, "2026-02-01 00:00:00", os.path.join(scratch, "a"))
