@@ -129,7 +129,8 @@ def tree_links(
     """For each set of ``trie`` by index, the indices of all similar sets in ``probes``."""
     if not (trie and probes):
         return
-    codes, uses = np.unique(np.concatenate([*trie, *probes]), return_counts=True)
+    every = trie if trie is probes else [*trie, *probes]
+    codes, uses = np.unique(np.concatenate(every), return_counts=True)
     rank = np.empty(len(codes), dtype=np.int64)
     rank[np.argsort(-uses, kind="stable")] = np.arange(len(codes))
     shared = int((uses > 1).sum())  # what only one set holds has the last ranks and never overlaps
@@ -173,6 +174,26 @@ def tree_links(
         yield i, np.concatenate(hits) if hits else np.zeros(0, np.int64)
 
 
+def _with_company(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Indices of the sets that can be similar to another one.
+
+    At least ``percent`` % of such a set's n-grams occur in other sets.  Sets
+    that fail go, and with them their n-grams, until all that remain pass.
+    """
+    alive = np.array([i for i, x in enumerate(sets) if len(x)], dtype=np.int64)
+    while len(alive):
+        sizes = np.array([len(sets[i]) for i in alive])
+        _, where, uses = np.unique(
+            np.concatenate([sets[i] for i in alive]), return_inverse=True, return_counts=True
+        )
+        common = np.add.reduceat((uses[where] > 1).astype(np.int64), np.cumsum(sizes) - sizes)
+        passes = 100 * common >= percent * sizes
+        if passes.all():
+            break
+        alive = alive[passes]
+    return alive
+
+
 def _family_links(family: pd.DataFrame, words: int, percent: int) -> pd.DataFrame:
     """Links within one block of a family, or between two: per document a group and a count."""
     family = family.drop_duplicates("doc")
@@ -180,11 +201,13 @@ def _family_links(family: pd.DataFrame, words: int, percent: int) -> pd.DataFram
     sets = np.split(grams, np.cumsum(sizes)[:-1])
     ids, copies = family["doc"].to_numpy(), family["copies"].to_numpy()
     sides = family["side"].to_numpy()
-    left = np.flatnonzero(sides == 0)
-    right = left if family["i"].iloc[0] == family["j"].iloc[0] else np.flatnonzero(sides == 1)
+    able = _with_company(sets, percent)
+    left = able[sides[able] == 0]
+    right = left if family["i"].iloc[0] == family["j"].iloc[0] else able[sides[able] == 1]
     group = np.arange(len(ids))
     links = np.zeros(len(ids), dtype=np.int64)
-    for i, hits in tree_links([sets[x] for x in left], [sets[x] for x in right], percent):
+    trie = [sets[x] for x in left]
+    for i, hits in tree_links(trie, trie if right is left else [sets[x] for x in right], percent):
         own = left[i]
         others = right[hits]
         others = others[others != own]
