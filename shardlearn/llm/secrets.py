@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shardlearn.llm.tables import saved
+
 MARKER = "[REDACTED]"
 
 
@@ -169,9 +171,10 @@ def scan_versions(
         )
     )
     others = [c for c in versions.columns if c != content]
+    # Written first, so that the join can split the paths of a blob that very many of them hold.
     return (
         versions.select(*others, blob_id(content).alias("blob"))
-        .join(found, "blob", "left")
+        .join(saved(found, "secret-findings"), "blob", "left")
         .select(*others, F.coalesce("findings", F.array().cast(FINDINGS)).alias("findings"))
     )
 
