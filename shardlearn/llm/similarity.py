@@ -23,7 +23,7 @@ from shardlearn.llm.tables import saved
 from shardlearn.llm.words import mixed, text_blocks, window_codes, word_codes
 
 #: N-grams that one task compares at once; larger families are compared block by block.
-FAMILY_BLOCK = 2_000_000
+FAMILY_BLOCK = 500_000
 #: Cells of the table of n-grams by members that a task holds.
 TABLE_CELLS = 1 << 26
 
