@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 import duckdb
 
 TABLES = ["examples", "example_lines", "run_configs", "runs", "weight_history", "round_metrics",
-          "documents", "labels", "orders", "embeddings"]
+          "documents", "labels", "orders", "embeddings", "dataset_lines"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
