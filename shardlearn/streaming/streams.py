@@ -102,16 +102,24 @@ _LINE_OUT = T.StructType([
 _TAKEN_STATE = T.StructType([T.StructField("taken", T.ArrayType(T.LongType()))])
 
 
-def _first_delivery(key, pdfs, state):
-    """Per block of a file: keep each line position once, from its earliest delivery."""
-    taken = set(state.get[0]) if state.exists else set()
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    pdf = pdf.sort_values(["line_no", "arrived_at", "line_uid"]).drop_duplicates("line_no", keep="first")
-    pdf = pdf[~pdf["line_no"].isin(taken)]
-    if len(pdf):
-        taken.update(int(x) for x in pdf["line_no"])
-        state.update((sorted(taken),))
-    yield pdf[["line_uid", "file_path", "line_no", "line"]]
+def _first_delivery():
+    """Per block of a file: keep each line position once, from its earliest delivery.
+
+    The function is local, so that it travels to the workers with the query
+    and they need not have this package.
+    """
+
+    def keep_first(key, pdfs, state):
+        taken = set(state.get[0]) if state.exists else set()
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        pdf = pdf.sort_values(["line_no", "arrived_at", "line_uid"]).drop_duplicates("line_no", keep="first")
+        pdf = pdf[~pdf["line_no"].isin(taken)]
+        if len(pdf):
+            taken.update(int(x) for x in pdf["line_no"])
+            state.update((sorted(taken),))
+        yield pdf[["line_uid", "file_path", "line_no", "line"]]
+
+    return keep_first
 
 
 def incremental_file_ingest(spark: SparkSession, source: str, schema: T.StructType, out_dir: str,
@@ -126,7 +134,7 @@ def incremental_file_ingest(spark: SparkSession, source: str, schema: T.StructTy
     lines = read_stream(spark, source, schema, max_files)
     keyed = lines.withColumn("_blk", F.floor(F.col("line_no") / F.lit(LINES_PER_BLOCK)).cast("long"))
     firsts = keyed.groupBy("file_path", "_blk").applyInPandasWithState(
-        _first_delivery, _LINE_OUT, _TAKEN_STATE, "append", GroupStateTimeout.NoTimeout)
+        _first_delivery(), _LINE_OUT, _TAKEN_STATE, "append", GroupStateTimeout.NoTimeout)
 
     examples_path, quarantine_path = f"{out_dir}/examples", f"{out_dir}/quarantine"
 
