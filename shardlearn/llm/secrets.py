@@ -38,6 +38,18 @@ class Rule(NamedTuple):
         return f"{self.kind}@{self.version}"
 
 
+#: What stands between the lines of a key: white space, quotes, and signs of code, comments and patches.
+_GAP = r"""[\s"'`,;+/>#*|-]*+"""
+#: A private key file: all up to its END line.  If that is missing, its header fields and the base64
+#: lines; a last line of under 16 characters counts if it is padded or stands alone.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-{5,6}END [A-Z ]{0,40}PRIVATE KEY-----"
+    r"|(?:(?:\s|\\[nr])*+(?:Proc-Type|DEK-Info):\x20?[A-Za-z0-9,-]++)*+"
+    rf"(?:(?:{_GAP}[A-Za-z0-9+/=\\]{{16,}}+)++"
+    rf"(?:{_GAP}[A-Za-z0-9+/]++(?:={{1,2}}|(?=[\x20\t\"'`,;]*+(?:[\r\n]|\z))))?)?)"
+)
+
 #: Assignments, cloud access keys and long hexadecimal strings, then the documented
 #: formats of source-hosting tokens, signed web tokens and private key files.
 RULES = (
@@ -52,7 +64,7 @@ RULES = (
     Rule("hex", 1, r"[0-9a-f]{16,}"),
     Rule("hosting", 1, r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("webtoken", 1, r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
-    Rule("privatekey", 1, r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("privatekey", 2, PRIVATE_KEY),
 )
 
 FINDINGS = "array<struct<start:long,rank:int,end:long,kind:string>>"
@@ -198,6 +210,8 @@ def redacted(text: Column, rules: Sequence[Rule] = RULES) -> Column:
 
         return blank
 
-    for rule in rules:  # as an array element, the text so far is computed once for all its uses
+    # Whole key files go first, so that the marker of another rule never splits one.
+    for rule in sorted(rules, key=lambda x: x.kind != "privatekey"):
+        # As an array element, the text so far is computed once for all its uses.
         text = F.transform(F.array(text), blanked(rule))[0]
     return text
