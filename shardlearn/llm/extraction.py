@@ -2,10 +2,13 @@
 
 Every DOM node has a text density: its characters outside links for each tag
 it holds.  A node's density sum adds up the densities of the blocks right
-below it.  The node with the highest sum is the core of the article; blocks
-beside it count too if they are at least as dense as the sparsest node between
-the core and the page body.  Elements that say themselves that they are page
-furniture are left out beforehand.
+below it.  The node with the highest sum is the core of the article.  The
+outermost article or main element around the core belongs to the article as a
+whole; so does text beside it that is at least as dense as the sparsest node
+between the core and the page body, or that holds a main heading or another
+article.  On pages without such elements, everything counts that is not mostly
+links.  Elements that say themselves that they are page furniture are left out
+beforehand.
 """
 
 from __future__ import annotations
@@ -49,13 +52,15 @@ SIBLINGS = {
     "th": ("td", "th"),
     "option": ("option",),
 }
+#: Elements that hold an article as a whole.
+ARTICLES = frozenset(("article", "main"))
 CONTAINERS = frozenset("ul ol dl table select article section div body main".split())
 
 
 class Node:
     """An element with its children, which are nodes and strings."""
 
-    __slots__ = ("tag", "parent", "children", "furniture", "chars", "link_chars", "tags", "density", "total")
+    __slots__ = ("tag", "parent", "children", "furniture", "chars", "link_chars", "tags", "density", "total", "marked")
 
     def __init__(self, tag: str, parent: Node | None, furniture: bool = False):
         self.tag = tag
@@ -64,6 +69,7 @@ class Node:
         self.furniture = furniture
         self.chars = self.link_chars = self.tags = 0
         self.density = self.total = 0.0
+        self.marked = tag == "h1" or tag in ARTICLES  # or holds such an element
 
 
 class PageTree(HTMLParser):
@@ -129,12 +135,43 @@ def _weigh(nodes: list[Node]) -> None:
             node.parent.chars += node.chars
             node.parent.link_chars += node.link_chars
             node.parent.tags += node.tags + 1
+            node.parent.marked |= node.marked
             if node.tag not in INLINE:
                 node.parent.total += node.density
 
 
-def _blocks(root: Node) -> list[str]:
-    """The texts of a subtree's blocks in page order."""
+def _runs(parent: Node, core: Node) -> Iterator[list[Node | str]]:
+    """The children that are not furniture: ``core`` and blocks alone, text and inline elements together."""
+    run: list[Node | str] = []
+    for child in parent.children:
+        if isinstance(child, str) or (child.tag in INLINE and child is not core):
+            if isinstance(child, str) or not child.furniture:
+                run.append(child)
+            continue
+        if run:
+            yield run
+            run = []
+        if not child.furniture:
+            yield [child]
+    if run:
+        yield run
+
+
+def _belongs(run: list[Node | str], threshold: float, whole: bool) -> bool:
+    """Whether text beside the article is part of it; ``whole``: an element holds the article as a whole."""
+    nodes = [x for x in run if isinstance(x, Node)]
+    chars = sum(x.chars for x in nodes) + sum(len(x.strip()) for x in run if isinstance(x, str))
+    links = sum(x.link_chars for x in nodes)
+    tags = nodes[0].tags if len(run) == len(nodes) == 1 else sum(x.tags + 1 for x in nodes)
+    if not chars:
+        return False
+    if (chars - links) / max(tags, 1) >= threshold:
+        return True
+    return 2 * links <= chars and (not whole or any(x.marked for x in nodes))
+
+
+def _blocks(items: list[Node | str | None]) -> list[str]:
+    """The texts of the blocks in some subtrees, in page order; None ends a block."""
     blocks, open_text = [], []
 
     def end() -> None:
@@ -143,7 +180,7 @@ def _blocks(root: Node) -> list[str]:
         if text:
             blocks.append(text)
 
-    stack: list[Node | str | None] = [root]
+    stack = items[::-1]
     while stack:
         item = stack.pop()
         if item is None:
@@ -174,19 +211,21 @@ def main_text(html: str | None) -> str:
     while path[-1].parent is not None:
         path.append(path[-1].parent)
     threshold = min(x.density for x in path)
-    before: list[str] = []
-    after: list[str] = []
+    holders = [i for i, x in enumerate(path) if x.tag in ARTICLES]
+    path = path[holders[-1] :] if holders else path
+    before: list[Node | str | None] = []
+    after: list[Node | str | None] = []
     for node, parent in zip(path, path[1:]):
-        side: list[str] = []
-        earlier: list[str] = []
-        for child in parent.children:
-            if child is node:
+        side: list[Node | str | None] = []
+        earlier: list[Node | str | None] = []
+        for run in _runs(parent, node):
+            if run[0] is node:
                 earlier, side = side, []
-            elif isinstance(child, Node) and not child.furniture and child.density >= threshold:
-                side += _blocks(child)
+            elif _belongs(run, threshold, bool(holders)):
+                side += [*run, None]
         before = earlier + before
         after += side
-    return " ".join(before + _blocks(core) + after)
+    return " ".join(_blocks([*before, path[0], None, *after]))
 
 
 def extract_pages(pages: DataFrame, keys: tuple[str, ...] = ("page_id", "url"), html: str = "html") -> DataFrame:
