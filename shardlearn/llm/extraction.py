@@ -8,7 +8,7 @@ whole; so does text beside it that is at least as dense as the sparsest node
 between the core and the page body, or that holds a main heading or another
 article.  On pages without such elements, everything counts that is not mostly
 links.  Elements that say themselves that they are page furniture are left out
-beforehand.
+beforehand, unless the article is inside them.
 """
 
 from __future__ import annotations
@@ -27,16 +27,23 @@ INLINE = frozenset(
 )
 #: Elements without article text.
 FURNITURE = frozenset(
-    "nav header footer aside form button select option textarea script style noscript template "
+    "nav header footer aside button select option textarea script style noscript template "
     "iframe object svg canvas head title dialog menu".split()
 )
-#: Words in class, id and role attributes that mark page furniture.
+#: Class, id and role names that mark page furniture.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
     "complementary contentinfo cookie cookies consent disqus footer gdpr header masthead menu modal nav "
     "navbar navigation newsletter notice popup promo promoted recommended related replies search share "
     "sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Names of visitors' comments, which can be longer than the article.
+COMMENT_NAMES = frozenset("comment comments disqus replies".split())
+#: Words that leave the meaning of a furniture name as it is, as in "site-footer" or "comment-list".
+PLACES = frozenset(
+    "site main global primary secondary top bottom left right mobile desktop area bar box buttons items "
+    "links list posts section".split()
+)
 #: Start tags that end an open paragraph.
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 "
@@ -60,18 +67,29 @@ CONTAINERS = frozenset("ul ol dl table select article section div body main".spl
 class Node:
     """An element with its children, which are nodes and strings."""
 
-    __slots__ = ("tag", "parent", "children", "furniture", "chars", "link_chars", "tags", "density", "total", "marked")
+    __slots__ = ("tag", "parent", "children", "furniture", "names", "chars", "link_chars", "tags", "density", "total", "marked")
 
     def __init__(self, tag: str, parent: Node | None, furniture: bool = False):
         self.tag = tag
         self.parent = parent
         self.children: list[Node | str] = []
         self.furniture = furniture
+        self.names: frozenset[str] = frozenset()  # furniture names, which can be wrong
         self.chars = self.link_chars = self.tags = 0
         self.density = self.total = 0.0
         self.marked = tag == "h1" or tag in ARTICLES  # or holds such an element
 
 
+def _furniture_names(names: str) -> frozenset[str]:
+    """The furniture names in a list of names; "has-sidebar" is none, "cookie-notice" is."""
+    found: set[str] = set()
+    for name in names.lower().split():
+        words = set(re.findall("[a-z]+", name))
+        if words <= FURNITURE_NAMES | PLACES:
+            found |= words & FURNITURE_NAMES
+    return frozenset(found)
+
+
 class PageTree(HTMLParser):
     """Builds the tree of a page, closing elements that the page leaves open."""
 
@@ -86,10 +104,8 @@ class PageTree(HTMLParser):
             self._close(("p",))
         if tag in SIBLINGS:
             self._close(SIBLINGS[tag])
-        names = re.split(r"[^a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())
-        keys = {k for k, _ in attrs}
-        furniture = tag in FURNITURE or "hidden" in keys or not FURNITURE_NAMES.isdisjoint(names)
-        node = Node(tag, self.at, furniture)
+        node = Node(tag, self.at, tag in FURNITURE or "hidden" in {k for k, _ in attrs})
+        node.names = _furniture_names(" ".join(v or "" for k, v in attrs if k in ("class", "id", "role")))
         self.at.children.append(node)
         if tag not in VOID:
             self.at = node
@@ -125,6 +141,45 @@ def _nodes(root: Node) -> list[Node]:
     return found
 
 
+def _held(root: Node) -> dict[Node, tuple[int, int, bool]]:
+    """Per node: characters outside links, those of them in article elements, and if a main element has any."""
+    held: dict[Node, tuple[int, int, bool]] = {}
+    for node in reversed(_nodes(root)):
+        inner = [held[x] for x in node.children if isinstance(x, Node) and not x.furniture]
+        chars = sum(len(x.strip()) for x in node.children if isinstance(x, str)) + sum(x[0] for x in inner)
+        chars = 0 if node.tag == "a" else chars
+        article = chars if node.tag == "article" else sum(x[1] for x in inner)
+        held[node] = chars, article, chars > 0 and (node.tag == "main" or any(x[2] for x in inner))
+    return held
+
+
+def _drop_named(root: Node) -> None:
+    """Make furniture of forms and of elements with furniture names, unless they hold the article.
+
+    Comments hold it only if a main element is inside or the page has no other
+    text.  Others hold it if a main element is inside, or most of the page's
+    text outside links, or most of that in article elements.  The last does not
+    count if these have under a quarter of the text, as with teasers.
+    """
+    named = [x for x in _nodes(root) if x.names or x.tag == "form"]
+    comments = [x for x in named if x.names & COMMENT_NAMES]
+    if comments:
+        held = _held(root)
+        for node in comments:
+            node.furniture = not held[node][2]
+        if not _held(root)[root][0]:
+            for node in comments:
+                node.furniture = False
+    if len(named) > len(comments):
+        held = _held(root)
+        all_chars, all_article, _ = held[root]
+        for node in named:
+            if node in held and not node.names & COMMENT_NAMES:
+                chars, article, main = held[node]
+                most = 2 * chars > all_chars or (2 * article > all_article and 4 * all_article >= all_chars)
+                node.furniture = not main and not most
+
+
 def _weigh(nodes: list[Node]) -> None:
     for node in reversed(nodes):
         node.chars += sum(len(x.strip()) for x in node.children if isinstance(x, str))
@@ -202,6 +257,7 @@ def main_text(html: str | None) -> str:
     tree = PageTree()
     tree.feed(html or "")
     tree.close()
+    _drop_named(tree.root)
     nodes = _nodes(tree.root)
     _weigh(nodes)
     core = max(nodes, key=lambda x: x.total)
