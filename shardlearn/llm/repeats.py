@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shardlearn.llm.tables import with_row_key
 from shardlearn.llm.words import SPACED, text_blocks, window_codes, word_codes
 
 WINDOW = 20
@@ -141,13 +142,14 @@ def _kept(text: str | None, starts: list[bytes] | None) -> tuple[int, int, str]:
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document without the words of windows that occur earlier in the corpus.
 
-    Documents are ordered by ``doc_id``, an integer; a null id comes first.
+    Documents are ordered by ``doc_id``, an integer; null ids come first, and
+    rows with the same id or none follow each other as they are read.
     Returns the id, ``n_words``, ``n_removed`` and ``kept``, the remaining words
     joined by spaces.  All windows are judged on the texts as given.  Null and
     empty texts have no words; texts under 20 words never change.
     """
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63)))
+    docs = with_row_key(docs.select(doc_id, text), doc_id, "_doc", nulls_first=True)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -156,7 +158,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                 yield _packed(ids[block], texts[block], shards)
 
     repeats = (
-        docs.select(key.alias("_doc"), text)
+        docs.select("_doc", text)
         .mapInPandas(deal, _PACKED)
         .repartitionById(shards, F.col("shard"))
         .mapInPandas(_repeated, _ANSWER)
@@ -174,8 +176,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             yield result
 
     return (
-        docs.select(doc_id, text, key.alias("_doc"))
-        .join(repeats, "_doc", "left")
+        docs.join(repeats, "_doc", "left")
         .select(doc_id, text, "starts")
         .mapInPandas(cut, f"`{doc_id}` {dict(docs.dtypes)[doc_id]}, n_words long, n_removed long, kept string")
     )

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardlearn.llm.components import connected_components
-from shardlearn.llm.tables import saved
+from shardlearn.llm.tables import has_own_ids, saved, with_row_key
 from shardlearn.llm.words import mixed, text_blocks, window_codes, word_codes
 
 #: N-grams that one task compares at once; larger families are compared block by block.
@@ -227,18 +227,28 @@ def similar_groups(
 ) -> DataFrame:
     """Connected groups of documents that share at least ``percent`` % of their n-grams.
 
-    Returns per document: ``doc_id`` (a unique integer), ``n_shingles`` (distinct
+    Returns per row: ``doc_id`` (an integer), ``n_shingles`` (distinct
     n-grams of ``words`` lower-case words), ``component_id`` (the smallest
     document it is linked with, directly or through others, itself included)
     and ``n_links`` (documents that it is similar to).  Null and empty texts have
-    no n-grams and no links.  Rows without an id are left out; repeated rows
-    count as copies.  Copies are collapsed first, so groups of copies of any
-    size cost one comparison.
+    no n-grams and no links.  Rows with the same id or none are documents of
+    their own; ``component_id`` is null if no document of the group has an id.
+    Copies are collapsed first, so groups of copies of any size cost one
+    comparison.
     """
+    if not has_own_ids(docs, doc_id):
+        keyed = with_row_key(docs.select(doc_id, text), doc_id, "_row")
+        groups = similar_groups(keyed, words, percent, "_row", text)
+        ids = keyed.select("_row", doc_id)
+        firsts = keyed.select(F.col("_row").alias("component_id"), F.col(doc_id).cast("long").alias("_first"))
+        return (
+            groups.join(ids, "_row")
+            .join(firsts, "component_id")
+            .select(doc_id, "n_shingles", F.col("_first").alias("component_id"), "n_links")
+        )
     spark = docs.sparkSession
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
-    rows = rows.where("doc IS NOT NULL")
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

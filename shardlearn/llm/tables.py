@@ -20,6 +20,24 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def has_own_ids(frame: DataFrame, row_id: str) -> bool:
+    """Whether every row has an id that no other row has."""
+    return frame.groupBy(row_id).count().where((F.col("count") > 1) | F.col(row_id).isNull()).isEmpty()
+
+
+def with_row_key(frame: DataFrame, row_id: str, name: str, nulls_first: bool = False) -> DataFrame:
+    """Add ``name``, a whole number that no other row has, in the order of the integer ``row_id``.
+
+    It is the id itself if every row has its own.  Otherwise the rows are
+    numbered and stored, those with the same id in the order they are read.
+    """
+    if has_own_ids(frame, row_id):
+        return frame.withColumn(name, F.col(row_id).cast("long"))
+    order = F.col(row_id).asc_nulls_first() if nulls_first else F.col(row_id).asc_nulls_last()
+    rows = frame.withColumn("_read", F.monotonically_increasing_id()).orderBy(order, "_read")
+    return saved(rows.withColumn(name, F.monotonically_increasing_id()).drop("_read"), "keyed-rows")
+
+
 #: Rows of one key are summed in this many independent groups.
 GROUPS = 256
 

@@ -9,7 +9,9 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shardlearn.llm import contamination, fertility, likelihood, packing, repeats, resharding, similarity
+from shardlearn.llm.tables import saved
 
 COLUMNS = "doc_id long, text string, lang string, source string, words string, old_shard int"
 
@@ -85,6 +87,37 @@ def test_repeats_equal_scan_in_order(spark):
     assert sum(x[1] for x in expected.values()) > 500
 
 
+def test_rows_without_an_id_of_their_own(spark):
+    """Made-up texts: rows with no id or the same id are documents like all others."""
+    rng = random.Random(9)
+    one, two, other = (" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n)) for n in (50, 25, 30))
+    rows = [(None, two), (None, one), (7, one), (7, one), (7, two), (8, other), (None, other + " " + one), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+
+    found = [tuple(r) for r in repeats.remove_repeats(docs).collect()]
+    kept = [(None, two, 0), (None, one, 0), (None, other, 50), (7, "", 50), (7, "", 50), (7, "", 25), (8, "", 30)]
+    expected = [(i, len(words_of(t)) + n, n, t) for i, t, n in [*kept, (9, "", 0)]]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+    groups = [tuple(r) for r in similarity.similar_groups(docs, words=3, percent=80).collect()]
+    expected = [(None, 23, 7, 1), (None, 48, 7, 2), (7, 48, 7, 2), (7, 48, 7, 2), (7, 23, 7, 1)]
+    expected += [(8, 28, 8, 0), (None, 78, None, 0), (9, 0, 9, 0)]
+    assert sorted(groups, key=str) == sorted(expected, key=str)
+
+
+def test_pipeline_stages_treat_every_row(spark, scratch):
+    """Made-up texts and a made-up password, in rows with no id or the same id."""
+    words = [" ".join(f"{c}{i}" for i in range(40)) for c in "abcd"]
+    secret = "password=abcdefghijklmnop"
+    rows = [(None, words[0]), (None, f"{words[1]} {secret}"), (7, words[2]), (7, words[2]), (7, words[3]), (None, words[3])]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    spark.createDataFrame([("x", words[0])], "item_id string, text string").write.parquet(scratch + "/benchmark.parquet")
+    for stage in (corpus_pipeline.keep_one_of_similar, corpus_pipeline.drop_contaminated, corpus_pipeline.blank_secrets):
+        docs = saved(stage(spark, docs, scratch), "stage")
+    left = sorted((r.text, r.doc_id) for r in docs.collect())
+    assert left == [(f"{words[1]} [REDACTED]", None), (words[2], 7), (words[3], 7)]
+
+
 @pytest.mark.parametrize("chars", [1_000_000, 400])
 def test_passages_equal_window_search(spark, monkeypatch, chars):
     monkeypatch.setattr(contamination, "ITEM_CHARS", chars)
