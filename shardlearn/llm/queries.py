@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardlearn.llm import contamination, extraction, fertility, likelihood, packing, repeats, resharding, secrets, similarity, toxicity
+from shardlearn.llm import (
+    contamination,
+    extraction,
+    fertility,
+    filteraudit,
+    likelihood,
+    packing,
+    repeats,
+    resharding,
+    secrets,
+    similarity,
+    tokenfiles,
+    toxicity,
+    whitening,
+)
 from shardlearn.llm.tables import saved
 from shardlearn.session import read_table, work_path
 
@@ -117,3 +131,37 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return similarity.similar_groups(read_table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the 16 directions in which embeddings vary most, scaled to equal variance."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    model = whitening.fit(embeddings) or whitening.NOTHING
+    place = F.col("place") + 1
+    return (
+        whitening.whiten(embeddings, model)
+        .select("vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            place.alias("component"),
+            F.lit(model.rows).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.try_element_at(F.array(*map(F.lit, model.explained)).cast("array<double>"), place).alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        )
+    )
+
+
+def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's token ids lie in the corpus, from the files that hold them."""
+    path = work_path(spark, "llm", "token-files", unique=True)
+    tokenfiles.write_token_files(read_table(spark, tables_dir, "documents"), path)
+    return tokenfiles.read_token_files(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from every source, in every order of applying them."""
+    return filteraudit.audit(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
