@@ -18,30 +18,33 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shardlearn.llm.tables import saved
-
 END_ID = 0
+#: Documents are spread over files by this many bytes of text.
+PART_BYTES = 1 << 26
 #: A block holds whole documents, and a new one begins after this many ids.
 BLOCK_IDS = 1 << 16
-#: Pieces of text whose ids a task remembers before it starts afresh.
-KNOWN_PIECES = 1_000_000
+#: Pieces of text whose ids a task remembers: the first ones it meets, which the most frequent are among.
+KNOWN_PIECES = 800_000
 
 #: A run of white space and the text up to the next one.  The vocabulary's own pieces never cross its borders.
 PIECE = re.compile(r"[ \t\r\n]*[^ \t\r\n]+|[ \t\r\n]+")
 #: White space that the pattern above takes for text.
-OTHER_SPACE = re.compile(r"[^\S \t\r\n]")
-#: Letters, perhaps after a space, and the marks that close a word.
-WORD = re.compile(r"( ?[^\W\d_]+)([.,;:!?]+)?")
+OTHER_SPACES = [chr(c) for c in range(1 << 16) if chr(c).isspace() and chr(c) not in " \t\r\n"]
+#: White space before a space.  Without it, pieces are what lies between spaces.
+BEFORE_SPACE = ["  ", "\t ", "\r ", "\n "]
+#: Letters and the marks that close a word.
+WORD = re.compile(r"([^\W\d_]+)([.,;:!?#$%&*]+)?")
 
 #: The lengths less one that a control byte stands for.
 LENGTHS = np.array([[byte >> shift & 3 for shift in (0, 2, 4, 6)] for byte in range(256)], np.uint8)
@@ -58,47 +61,65 @@ BYTE_LETTERS = _byte_letters()
 
 
 class PieceTokens(dict):
-    """Little-endian token ids of pieces of text, encoded when first asked for.
+    """Little-endian token ids of pieces of text, each after ``before``, encoded when first asked for.
 
     Made for byte-level vocabularies that split text at white space and keep
     letters apart from marks, so that a text's ids are those of its pieces.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, before: str, plain: PieceTokens | None = None):
         super().__init__()
-        self.tokenizer = tokenizer
-        special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([OTHER_SPACE.pattern, *map(re.escape, special)]))
-
-    def encoded(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self.tokenizer, self.before = tokenizer, before
+        self.plain = self if plain is None else plain
 
     def __missing__(self, piece: str) -> bytes:
-        if piece[0] == "\n" and piece[1:2].strip():
-            packed = self["\n"] + self[piece[1:]]
-        elif (word := WORD.fullmatch(piece)) and max(piece) < "ɐ":
-            letters = word[1].encode().decode("latin-1").translate(BYTE_LETTERS)
+        if piece.isascii() and piece.isalpha():  # most of those that are not known yet
+            tokens = self.tokenizer.model.tokenize(self.before.translate(BYTE_LETTERS) + piece)
+            return self.kept(piece, array("I", [t.id for t in tokens]).tobytes())
+        head, line_end, rest = piece.partition("\n")
+        if line_end and head.strip() and rest.strip() and not head[-1].isspace() and not rest[0].isspace():
+            return self[head] + self.plain["\n"] + self.plain[rest]
+        if (word := WORD.fullmatch(piece)) and max(piece) < "ɐ":
+            letters = (self.before + word[1]).encode().decode("latin-1").translate(BYTE_LETTERS)
             packed = array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
             if word[2]:
-                packed += self[word[2]]
+                packed += self.plain[word[2]]
         else:
-            packed = self.encoded(piece)
-        self[piece] = packed
+            packed = encoded(self.tokenizer, self.before + piece)
+        return self.kept(piece, packed)
+
+    def kept(self, piece: str, packed: bytes) -> bytes:
+        if len(self) < KNOWN_PIECES:
+            self[piece] = packed
         return packed
 
-    def text_ids(self, text: str) -> bytes:
-        """The ids of a whole text."""
-        if self.whole.search(text):
-            return self.encoded(text)
-        if len(self) > KNOWN_PIECES:
-            self.clear()
-        return b"".join(map(self.__getitem__, PIECE.findall(text)))
+
+def encoded(tokenizer: Tokenizer, text: str) -> bytes:
+    return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+class TextTokens:
+    """Little-endian token ids of whole texts."""
+
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.plain = PieceTokens(self.tokenizer, "")
+        self.spaced = PieceTokens(self.tokenizer, " ", self.plain)
+        self.unsplit = [*OTHER_SPACES, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
+
+    def ids(self, text: str) -> bytes:
+        if any(map(text.__contains__, self.unsplit)):
+            return encoded(self.tokenizer, text)
+        if any(map(text.__contains__, BEFORE_SPACE)):
+            return b"".join(map(self.plain.__getitem__, PIECE.findall(text)))
+        first, *others = text.split(" ")
+        return (self.plain[first] if first else b"") + b"".join(map(self.spaced.__getitem__, others))
 
 
 @cache
-def piece_tokens(path: str) -> PieceTokens:
+def text_tokens(path: str) -> TextTokens:
     """The pieces known in this process, kept from task to task."""
-    return PieceTokens(Tokenizer.from_file(path))
+    return TextTokens(path)
 
 
 def _field(frame: DataFrame, column: str) -> pa.DataType:
@@ -121,40 +142,60 @@ def _grouped(rows: Iterator[tuple], size: Callable[[tuple], int], limit: int) ->
         yield group
 
 
-def document_ids(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every document's ``ids`` (little-endian unsigned 32-bit), with ``END_ID`` at the end."""
-    kind = _field(docs, doc_id)
-    end = END_ID.to_bytes(4, "little")
+def part_ends(docs: DataFrame, doc_id: str, text: str) -> list[tuple]:
+    """The last key of all parts but the last one: documents in order, in parts of about ``PART_BYTES`` of text."""
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    key = [F.col(doc_id).alias("id"), F.xxhash64(text).alias("own")]  # rows of one id can lie in several parts
+    dealt = docs.select(*key).repartitionByRange(size // PART_BYTES + 1, F.col("id").asc_nulls_first(), "own")
+    last = dealt.groupBy(F.spark_partition_id()).agg(F.max(F.struct("id", "own")).alias("last"))
+    return [_key(*row["last"]) for row in last.orderBy("last").collect()][:-1]
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = piece_tokens(path)
-        rows = ((n, known.text_ids(t or "") + end) for b in batches for n, t in zip(b[0].to_pylist(), b[1].to_pylist()))
-        for group in _grouped(rows, lambda r: len(r[1]) + 64, 1 << 24):
-            names, ids = zip(*group)
-            yield pa.record_batch([pa.array(names, kind), pa.array(ids, pa.binary())], [doc_id, "ids"])
 
-    return docs.select(doc_id, text).mapInArrow(encode, f"`{doc_id}` {dict(docs.dtypes)[doc_id]}, ids binary")
+def _key(name: object, own: int) -> tuple:
+    return (name is not None, name, own) if name is not None else (False, own)
 
 
-def ids_by_frequency(documents: DataFrame) -> DataFrame:
-    """``rank`` (from 0) and ``id`` of all ids in use, the most frequent first and equal ones by id.
+def ordered_ids(docs: DataFrame, path: str, doc_id: str, text: str) -> RDD:
+    """``(id, control, data, count)`` of every document, in order and in the parts of :func:`part_ends`.
 
-    The table is at most as long as the vocabulary.
+    The numbers packed are the token ids, with ``END_ID`` at the end.
     """
+    kind, ends, end = _field(docs, doc_id), part_ends(docs, doc_id, text), END_ID.to_bytes(4, "little")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = text_tokens(path)
+        texts = ((*row, known.ids(content or "") + end) for b in batches for *row, content in zip(*(c.to_pylist() for c in b.columns)))
+        rows = ((name, own, *packed_ranks(np.frombuffer(ids, "<u4")), len(ids) // 4) for name, own, ids in texts)
+        for group in _grouped(rows, lambda r: len(r[3]) + 64, 1 << 22):
+            names, own, control, data, counts = zip(*group)
+            yield pa.record_batch({
+                "part": pa.array([bisect_left(ends, _key(*k)) for k in zip(names, own)], pa.int32()),
+                doc_id: pa.array(names, kind), "own": own,
+                "control": control, "data": data, "count": counts,
+            })
+
+    schema = f"part int, `{doc_id}` {dict(docs.dtypes)[doc_id]}, own long, control binary, data binary, count long"
+    ids = docs.select(doc_id, F.xxhash64(text), text).mapInArrow(encode, schema)
+    parts = ids.repartitionById(len(ends) + 1, F.col("part")).sortWithinPartitions(F.col(doc_id).asc_nulls_first(), "own")
+    return parts.select(doc_id, "control", "data", "count").rdd
+
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def ids_by_frequency(documents: RDD) -> np.ndarray:
+    """All ids in use, the most frequent first and equal ones by id: at most the whole vocabulary."""
+
+    def count(rows: Iterator[tuple]) -> Iterator[np.ndarray]:
         counts = np.zeros(1, np.int64)
-        for batch in batches:
-            for ids in batch[0]:
-                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(counts))
-                found[: len(counts)] += counts
-                counts = found
-        used = np.flatnonzero(counts)
-        yield pa.record_batch([used, counts[used]], ["id", "uses"])
+        for _, control, data, size in rows:
+            counts = added(counts, np.bincount(unpacked_ranks(control, data, size)))
+        yield counts
+
+    def added(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        a, b = sorted((a, b), key=len)
+        b[: len(a)] += a
+        return b
 
-    totals = documents.select("ids").mapInArrow(count, "id long, uses long").groupBy("id").agg(F.sum("uses").alias("uses"))
-    order = Window.orderBy(F.col("uses").desc(), "id")
-    return totals.select((F.row_number().over(order) - 1).alias("rank"), "id")
+    uses = documents.mapPartitions(count).treeAggregate(np.zeros(1, np.int64), added, added)
+    return np.argsort(-uses, kind="stable")[: np.count_nonzero(uses)]
 
 
 def packed_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
@@ -185,41 +226,30 @@ def write_token_files(
     file must lie at the same path on every machine; by default it is
     ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``.
     """
+    spark = docs.sparkSession
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    documents = saved(document_ids(docs, tokenizer_path, doc_id, text), "token-ids")
-    ids_by_frequency(documents).write.parquet(f"{path}/ranks")
-    by_rank = token_of_rank(docs.sparkSession, path)
+    # Counting leaves the ordered ids in shuffle files, from which the blocks are then made.
+    documents = ordered_ids(docs, tokenizer_path, doc_id, text)
+    by_rank = ids_by_frequency(documents)
+    spark.createDataFrame(list(enumerate(by_rank.tolist())), "rank long, id long").coalesce(1).write.parquet(f"{path}/ranks")
     rank_of = np.zeros(by_rank.max(initial=0) + 1, np.uint32)
     rank_of[by_rank] = np.arange(len(by_rank))
-    kind = _field(docs, doc_id)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before = TaskContext.get().partitionId(), 0
-        rows = ((name, ids.as_buffer()) for b in batches for name, ids in zip(b[0].to_pylist(), b[1]))
-        for block, group in enumerate(_grouped(rows, lambda r: r[1].size // 4, BLOCK_IDS)):
-            ids = np.concatenate([np.frombuffer(ids, "<u4") for _, ids in group])
+    def pack(part: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+        before = 0
+        for block, group in enumerate(_grouped(rows, lambda r: r[3], BLOCK_IDS)):
+            ids = np.concatenate([unpacked_ranks(*row[1:]) for row in group])
+            names, _, _, lengths = zip(*group)
             control, data = packed_ranks(rank_of[ids])
-            names, lengths = [name for name, _ in group], [ids.size // 4 for _, ids in group]
-            yield pa.record_batch({
-                "part": [part], "block": [block], "before": [before], "n_ids": [len(ids)],
-                "documents": pa.array([names], pa.list_(kind)), "lengths": [lengths], "control": [control], "data": [data],
-            })
+            yield part, block, before, len(ids), list(names), list(lengths), bytearray(control), bytearray(data)
             before += len(ids)
 
-    own = F.xxhash64("ids")  # so that the rows of one id can lie in several parts
-    (
-        documents.withColumn("_own", own)
-        .repartitionByRange(F.col(doc_id).asc_nulls_first(), "_own")
-        .sortWithinPartitions(F.col(doc_id).asc_nulls_first(), "_own")
-        .select(doc_id, "ids")
-        .mapInArrow(
-            pack,
-            f"part long, block long, before long, n_ids long, documents array<{dict(docs.dtypes)[doc_id]}>, "
-            "lengths array<long>, control binary, data binary",
-        )
-        .write.option("compression", "none")
-        .parquet(f"{path}/blocks")
+    schema = (
+        f"part long, block long, before long, n_ids long, documents array<{dict(docs.dtypes)[doc_id]}>, "
+        "lengths array<long>, control binary, data binary"
     )
+    blocks = spark.createDataFrame(documents.mapPartitionsWithIndex(pack), schema, verifySchema=False)
+    blocks.write.option("compression", "zstd").parquet(f"{path}/blocks")
 
 
 def token_of_rank(spark: SparkSession, path: str) -> np.ndarray:
