@@ -21,11 +21,12 @@ from array import array
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -61,55 +62,55 @@ BYTE_LETTERS = _byte_letters()
 
 
 class PieceTokens(dict):
-    """Little-endian token ids of pieces of text, each after ``before``, encoded when first asked for.
+    """Token ids of pieces of text, each after ``before``, encoded when first asked for.
 
     Made for byte-level vocabularies that split text at white space and keep
     letters apart from marks, so that a text's ids are those of its pieces.
     """
 
-    def __init__(self, tokenizer: Tokenizer, before: str, plain: PieceTokens | None = None):
+    def __init__(self, tokenizer: Tokenizer, width: str, before: str, plain: PieceTokens | None = None):
         super().__init__()
-        self.tokenizer, self.before = tokenizer, before
+        self.tokenizer, self.width, self.before = tokenizer, width, before
         self.plain = self if plain is None else plain
 
     def __missing__(self, piece: str) -> bytes:
         if piece.isascii() and piece.isalpha():  # most of those that are not known yet
             tokens = self.tokenizer.model.tokenize(self.before.translate(BYTE_LETTERS) + piece)
-            return self.kept(piece, array("I", [t.id for t in tokens]).tobytes())
+            return self.kept(piece, array(self.width, [t.id for t in tokens]).tobytes())
         head, line_end, rest = piece.partition("\n")
         if line_end and head.strip() and rest.strip() and not head[-1].isspace() and not rest[0].isspace():
             return self[head] + self.plain["\n"] + self.plain[rest]
         if (word := WORD.fullmatch(piece)) and max(piece) < "ɐ":
             letters = (self.before + word[1]).encode().decode("latin-1").translate(BYTE_LETTERS)
-            packed = array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
+            packed = array(self.width, [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
             if word[2]:
                 packed += self.plain[word[2]]
         else:
-            packed = encoded(self.tokenizer, self.before + piece)
+            packed = self.encoded(self.before + piece)
         return self.kept(piece, packed)
 
+    def encoded(self, text: str) -> bytes:
+        return array(self.width, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
     def kept(self, piece: str, packed: bytes) -> bytes:
         if len(self) < KNOWN_PIECES:
             self[piece] = packed
         return packed
 
 
-def encoded(tokenizer: Tokenizer, text: str) -> bytes:
-    return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-
 class TextTokens:
-    """Little-endian token ids of whole texts."""
+    """Token ids of whole texts, in two bytes each if the vocabulary fits them and in four otherwise."""
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.plain = PieceTokens(self.tokenizer, "")
-        self.spaced = PieceTokens(self.tokenizer, " ", self.plain)
-        self.unsplit = [*OTHER_SPACES, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
+        tokenizer = Tokenizer.from_file(path)
+        self.width = "H" if tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.plain = PieceTokens(tokenizer, self.width, "")
+        self.spaced = PieceTokens(tokenizer, self.width, " ", self.plain)
+        self.unsplit = [*OTHER_SPACES, *(t.content for t in tokenizer.get_added_tokens_decoder().values())]
 
     def ids(self, text: str) -> bytes:
         if any(map(text.__contains__, self.unsplit)):
-            return encoded(self.tokenizer, text)
+            return self.plain.encoded(text)
         if any(map(text.__contains__, BEFORE_SPACE)):
             return b"".join(map(self.plain.__getitem__, PIECE.findall(text)))
         first, *others = text.split(" ")
@@ -156,28 +157,37 @@ def _key(name: object, own: int) -> tuple:
 
 
 def ordered_ids(docs: DataFrame, path: str, doc_id: str, text: str) -> RDD:
-    """``(id, control, data, count)`` of every document, in order and in the parts of :func:`part_ends`.
+    """``(id, width, ids)`` of every document, in order and in the parts of :func:`part_ends`.
 
-    The numbers packed are the token ids, with ``END_ID`` at the end.
+    ``ids`` has the token ids as an array of type ``width``, with ``END_ID`` at the end.
     """
-    kind, ends, end = _field(docs, doc_id), part_ends(docs, doc_id, text), END_ID.to_bytes(4, "little")
+    kind, ends = _field(docs, doc_id), part_ends(docs, doc_id, text)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = text_tokens(path)
-        texts = ((*row, known.ids(content or "") + end) for b in batches for *row, content in zip(*(c.to_pylist() for c in b.columns)))
-        rows = ((name, own, *packed_ranks(np.frombuffer(ids, "<u4")), len(ids) // 4) for name, own, ids in texts)
-        for group in _grouped(rows, lambda r: len(r[3]) + 64, 1 << 22):
-            names, own, control, data, counts = zip(*group)
+        end = array(known.width, [END_ID]).tobytes()
+        texts = (row for b in batches for row in zip(*(column.to_pylist() for column in b.columns)))
+        rows = ((name, own, known.ids(content or "") + end) for name, own, content in texts)
+        for group in _grouped(rows, lambda r: len(r[2]) + 64, 1 << 22):
+            names, own, ids = zip(*group)
             yield pa.record_batch({
                 "part": pa.array([bisect_left(ends, _key(*k)) for k in zip(names, own)], pa.int32()),
-                doc_id: pa.array(names, kind), "own": own,
-                "control": control, "data": data, "count": counts,
+                doc_id: pa.array(names, kind), "own": own, "width": [known.width] * len(ids), "ids": ids,
             })
 
-    schema = f"part int, `{doc_id}` {dict(docs.dtypes)[doc_id]}, own long, control binary, data binary, count long"
+    schema = f"part int, `{doc_id}` {dict(docs.dtypes)[doc_id]}, own long, width string, ids binary"
     ids = docs.select(doc_id, F.xxhash64(text), text).mapInArrow(encode, schema)
     parts = ids.repartitionById(len(ends) + 1, F.col("part")).sortWithinPartitions(F.col(doc_id).asc_nulls_first(), "own")
-    return parts.select(doc_id, "control", "data", "count").rdd
+    return parts.select(doc_id, "width", "ids").rdd
+
+
+def _joined(documents: list[tuple]) -> np.ndarray:
+    """The ids of a few documents in a row."""
+    return np.frombuffer(b"".join(ids for _, _, ids in documents), documents[0][1])
+
+
+def _blocks(documents: Iterator[tuple]) -> Iterator[list[tuple]]:
+    return _grouped(documents, lambda d: len(d[2]) // array(d[1]).itemsize, BLOCK_IDS)
 
 
 def ids_by_frequency(documents: RDD) -> np.ndarray:
@@ -185,8 +195,8 @@ def ids_by_frequency(documents: RDD) -> np.ndarray:
 
     def count(rows: Iterator[tuple]) -> Iterator[np.ndarray]:
         counts = np.zeros(1, np.int64)
-        for _, control, data, size in rows:
-            counts = added(counts, np.bincount(unpacked_ranks(control, data, size)))
+        for block in _blocks(rows):
+            counts = added(counts, np.bincount(_joined(block)))
         yield counts
 
     def added(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -237,11 +247,11 @@ def write_token_files(
 
     def pack(part: int, rows: Iterator[tuple]) -> Iterator[tuple]:
         before = 0
-        for block, group in enumerate(_grouped(rows, lambda r: r[3], BLOCK_IDS)):
-            ids = np.concatenate([unpacked_ranks(*row[1:]) for row in group])
-            names, _, _, lengths = zip(*group)
+        for block, group in enumerate(_blocks(rows)):
+            ids = _joined(group)
+            lengths = [len(own) // ids.itemsize for _, _, own in group]
             control, data = packed_ranks(rank_of[ids])
-            yield part, block, before, len(ids), list(names), list(lengths), bytearray(control), bytearray(data)
+            yield part, block, before, len(ids), [name for name, *_ in group], lengths, bytearray(control), bytearray(data)
             before += len(ids)
 
     schema = (
@@ -264,24 +274,22 @@ def read_token_files(spark: SparkSession, path: str, doc_id: str = "doc_id") ->
     """
     blocks = spark.read.parquet(f"{path}/blocks")
     by_rank = token_of_rank(spark, path)
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row a file
-    parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("_ids")).select(
-        "part", F.coalesce(F.sum("_ids").over(earlier), F.lit(0)).alias("_earlier")
-    )
-    located = blocks.join(parts, "part").select(
-        (F.col("_earlier") + F.col("before")).alias("first"), "n_ids", "documents", "lengths", "control", "data"
-    )
+    sizes = dict(blocks.groupBy("part").agg(F.sum("n_ids")).orderBy("part").collect())  # one number a file
+    earlier = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
     element = blocks.schema["documents"].dataType.elementType.simpleString()
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                first, count, names, lengths, control, data = (column[i] for column in batch.columns)
+                part, before, count, names, lengths, control, data = (column[i] for column in batch.columns)
                 ids = by_rank[unpacked_ranks(control.as_buffer(), data.as_buffer(), count.as_py())].tobytes()
                 sizes = lengths.values.to_numpy()
                 ends = np.cumsum(sizes)
-                own = [ids[4 * a : 4 * b] for a, b in zip(ends - sizes, ends)]
-                yield pa.record_batch([names.values, first.as_py() + ends - sizes, sizes, pa.array(own, pa.binary())],
-                                      [doc_id, "start", "n_tokens", "ids"])
-
-    return located.mapInArrow(unpack, f"`{doc_id}` {element}, start long, n_tokens long, ids binary")
+                first = earlier[part.as_py()] + before.as_py()
+                yield pa.record_batch({
+                    doc_id: names.values, "start": first + ends - sizes, "n_tokens": sizes,
+                    "ids": [ids[4 * a : 4 * b] for a, b in zip(ends - sizes, ends)],
+                })
+
+    columns = blocks.select("part", "before", "n_ids", "documents", "lengths", "control", "data")
+    return columns.mapInArrow(unpack, f"`{doc_id}` {element}, start long, n_tokens long, ids binary")

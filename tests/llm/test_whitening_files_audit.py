@@ -113,7 +113,7 @@ def test_pieces_have_the_ids_of_the_whole_text():
     path = f"{__import__('os').environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     tokenizer, known = Tokenizer.from_file(path), tokenfiles.text_tokens(path)
     for text in random_texts(20_000) + ODD_TEXTS[1:]:
-        assert known.ids(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
+        assert known.ids(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, known.width).tobytes(), text
 
 
 @pytest.mark.parametrize("count", [0, 1, 4, 1001])
