@@ -20,16 +20,16 @@ summation) nor Python's compensated ``sum`` gives it.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 
-def _pass_width7(flat: list, labels: list, w: list, rate: float) -> list:
+def _pass_width7(rows: Iterable[tuple], w: list, rate: float) -> list:
     w0, w1, w2, w3, w4, w5, w6 = w
-    it = iter(flat)
-    for y, x0, x1, x2, x3, x4, x5, x6 in zip(labels, it, it, it, it, it, it, it):
+    for x0, x1, x2, x3, x4, x5, x6, y in rows:
         m = 0.0 + x0 * w0 + x1 * w1 + x2 * w2 + x3 * w3 + x4 * w4 + x5 * w5 + x6 * w6
         p = 1.0 if m >= 0.0 else -1.0
         if p != y:
@@ -44,39 +44,52 @@ def _pass_width7(flat: list, labels: list, w: list, rate: float) -> list:
     return [w0, w1, w2, w3, w4, w5, w6]
 
 
-def _pass_any_width(flat: list, labels: list, w: list, rate: float) -> list:
+def _pass_any_width(rows: Iterable[tuple], w: list, rate: float) -> list:
     w = list(w)
-    d = len(w)
-    dims = range(d)
-    base = 0
-    for y in labels:
+    for row in rows:
         m = 0.0
-        for i in dims:
-            m = m + flat[base + i] * w[i]
+        for x, v in zip(row, w):
+            m = m + x * v
+        y = row[-1]
         p = 1.0 if m >= 0.0 else -1.0
         if p != y:
             c = rate * (y - p)
-            for i in dims:
-                w[i] = w[i] + c * flat[base + i]
-        base += d
+            w = [v + c * x for x, v in zip(row, w)]
     return w
 
 
+def _ordered_pass(rows: Iterable[tuple], weights: list, rate: float) -> list:
+    """One ordered pass over rows that hold their features and then their label."""
+    return (_pass_width7 if len(weights) == 7 else _pass_any_width)(rows, weights, rate)
+
+
 def perceptron_pass(flat: list, labels: list, weights: list, rate: float) -> list:
     """One ordered pass over rows given as a flat row-major feature list.
 
     ``flat`` holds ``len(labels) * len(weights)`` floats.  A fresh list is
     returned; the start weights are never changed in place.
-
-    Note: the two paths differ only in how the loop is written.  The width-7
-    path relies on ``0.0 + a + b + ...`` being evaluated left to right, which
-    Python guarantees.
     """
     if len(flat) != len(labels) * len(weights):
         raise ValueError("feature values do not match the row count times the width")
-    if len(weights) == 7:
-        return _pass_width7(flat, labels, weights, rate)
-    return _pass_any_width(flat, labels, weights, rate)
+    return _ordered_pass(zip(*[iter(flat)] * len(weights), labels), weights, rate)
+
+
+def packed_rows(flat: np.ndarray, labels: np.ndarray) -> bytes:
+    """Rows as consecutive doubles: the features of a row, then its label."""
+    return np.column_stack([flat.reshape(len(labels), -1), labels]).tobytes()
+
+
+def packed_passes(chunks: list, weights: list, rate: float, epochs: int) -> Iterator[list]:
+    """The weights after each of ``epochs`` ordered passes over the rows of all packed chunks.
+
+    ``chunks`` is read once per pass, so a single pass takes any iterable.
+    Rows are unpacked one at a time and stay packed between passes.
+    """
+    row = struct.Struct(f"{len(weights) + 1}d")
+    for _ in range(epochs):
+        for chunk in chunks:
+            weights = _ordered_pass(row.iter_unpack(chunk), weights, rate)
+        yield weights
 
 
 def batch_rows(batch: pa.RecordBatch, width: int) -> tuple[list, list]:
@@ -116,13 +129,6 @@ class GroupBuffer:
         self.parts_x.append(flat)
         self.parts_y.append(labels)
 
-    def as_lists(self) -> tuple[list, list]:
-        if not self.parts_x:
-            return [], []
-        flat = np.concatenate(self.parts_x) if len(self.parts_x) > 1 else self.parts_x[0]
-        labels = np.concatenate(self.parts_y) if len(self.parts_y) > 1 else self.parts_y[0]
-        return flat.tolist(), labels.tolist()
-
 
 def iter_groups(batches: Iterable[pa.RecordBatch], key: str, order: str, width: int) -> Iterator:
     """Yield ``(key_value, flat, labels)`` runs from batches sorted by (key, order).

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 # Rows per block when blocks come from quantiles of a numeric order key.
-DEFAULT_ROWS_PER_BLOCK = 4_000_000
+DEFAULT_ROWS_PER_BLOCK = 500_000
 
 
 def _bucketize(df: DataFrame, order_col: str, splits: list) -> DataFrame:
@@ -124,10 +124,6 @@ def assign_shards(
     if dense_order:
         # The order column already holds the positions 0..n-1 (a dense rank), so no ranking is needed.
         ranked = train.withColumn("pos", F.col(order_col).cast("long")).withColumn("_n", F.lit(n))
-    elif n <= rows_per_block:
-        # One block: a single ordered window over at most rows_per_block rows.
-        ranked = train.withColumn(
-            "pos", (F.row_number().over(Window.orderBy(order_col)) - F.lit(1)).cast("long")).withColumn("_n", F.lit(n))
     else:
         blocked = with_numeric_blocks(train, order_col, rows_per_block, n)
         ranked = dense_positions(blocked, [], [order_col], ["_blk"], total_col="_n",
@@ -152,8 +148,7 @@ def shard_layout(
     release it with ``unpersist()`` when training ends.
     """
     laid = (
-        sharded.select("shard", order_col, "features", "label")
-        .repartitionById(num_shards, F.col("shard"))
+        sharded.repartitionById(num_shards, F.col("shard"))
         .sortWithinPartitions("shard", order_col)
     )
     if cache:

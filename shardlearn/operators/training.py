@@ -10,27 +10,29 @@ rounds and K local epochs per round.
 
 Execution
 ---------
-Training rows are ranked by their order column, cut into P contiguous shards
-and laid out once (one shuffle), partition i holding shard i in row order,
-persisted with ``MEMORY_AND_DISK``.  Every round reads that layout; nothing
-is reshuffled between rounds.
-
-Every round is one Spark job over the cached layout: each task folds its
-shard (streaming for K = 1; buffering the shard for K > 1 when it fits the
-in-task limit, else one streaming job per local epoch), and only P weight
-vectors reach the driver, which averages them in shard order.  A single
-shard needs no averaging, so serial training runs all epochs in one job.
+Training rows are ranked by their order column and cut into P contiguous shards,
+or keep the shards that the caller gives them.  One shuffle puts every shard into
+a partition of its own, in row order, where its rows are packed into binary
+chunks and persisted with ``MEMORY_AND_DISK``.  Nothing is reshuffled later.
+
+Every round is one Spark job with one task per shard, whatever the size of the
+data: the task folds the rows of its chunks, and only the weight vectors reach the
+driver, which averages them in shard order.  A single shard has nothing to
+average, so serial training is one job.  A single pass streams the chunks; for
+repeated passes a task keeps its shard packed, at 8 bytes per value.
 """
 
 from __future__ import annotations
 
+import itertools
 import time
 import warnings
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import RDD, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,25 +40,17 @@ from pyspark.storagelevel import StorageLevel
 
 from shardlearn.functions.vectors import DEFAULT_INIT_WEIGHT, DEFAULT_LEARNING_RATE, DEFAULT_WIDTH
 from shardlearn.operators import kernel
-from shardlearn.operators.sharding import DEFAULT_ROWS_PER_BLOCK, assign_shards, shard_layout, shard_sizes
+from shardlearn.operators.sharding import DEFAULT_ROWS_PER_BLOCK, assign_shards
 
 # The kernel travels to executors by value, so workers need no copy of this package.
 cloudpickle.register_pickle_by_value(kernel)
 
-# Largest shard (in bytes of float64 values) that one task buffers for repeated passes.  The pass
+# Most rows of several keys (in bytes of float64 values) that one task buffers for repeated passes.  The pass
 # itself walks Python floats, about four times that size, so this bounds a task near 256 MB.
 DEFAULT_BUFFER_BYTES = 64 * 1024 * 1024
 # A shard is one sequential fold held by one task; above this many bytes of float64 values a
 # warning suggests more shards, since one executor must hold and walk the whole shard every round.
 LARGE_SHARD_BYTES = 64 * 1024**3
-# Largest training set (in bytes of float64 values) whose rounds all run inside one task.
-# Beyond it every round is a parallel Spark job, so this only bounds the small-data path.
-SINGLE_TASK_BYTES = 32 * 1024 * 1024
-# Cost estimates that choose between one task for all rounds and one job per round: the time of
-# one row step of the fold, and the time to launch a Spark job and gather its P vectors.
-ROW_STEP_SECONDS = 6e-7
-ROUND_JOB_SECONDS = 0.3
-
 HISTORY_SCHEMA = T.StructType(
     [T.StructField("round", T.IntegerType(), False), T.StructField("weights", T.ArrayType(T.DoubleType()), False)]
 )
@@ -187,51 +181,59 @@ def fold_groups(laid: DataFrame, key_col: str, order_col: str, width: int, start
     return laid.select(key_col, order_col, "features", "label").mapInArrow(fn, schema)
 
 
-def _single_task_schedule_fn(num_shards: int, rounds: int, local_epochs: int, rate: float, width: int,
-                             start: list, limit_bytes: int, order_col: str):
-    """The mapInArrow function that runs every round of a schedule over all shards of a small set.
+def _pack_fn(order_col: str, width: int):
+    """The mapInArrow function that turns the sorted rows of a shard into packed chunks."""
+
+    def pack(batches):
+        for shard, flat, labels in kernel.iter_groups(batches, "shard", order_col, width):
+            yield pa.RecordBatch.from_pydict(
+                {"shard": pa.array([shard], pa.int32()), "n_rows": [len(labels)],
+                 "rows": [kernel.packed_rows(flat, labels)]})
+
+    return pack
+
+
+@dataclass(frozen=True)
+class Learner:
+    """One model and its schedule, trained on the shards ``first`` to ``first + num_shards - 1`` of a training set."""
+
+    num_shards: int
+    rounds: int
+    local_epochs: int = 1
+    learning_rate: float = DEFAULT_LEARNING_RATE
+    first: int = 0
+
+
+def _fold_fn(work: list[tuple[int, Learner, list, int, int]]):
+    """The function that folds every shard of a partition for all models that train on it.
 
-    The input is one partition holding shards 0..P-1 in order.  Each round
-    every shard makes K passes from the shared weights, and the P results
-    are averaged in shard order, exactly as the per-round jobs do.
+    ``work`` lists the models: number, learner, start weights, passes, and after how
+    many passes to return ``(number, shard, weights)``.
     """
-    out_schema = pa.schema([("round", pa.int32()), ("weights", pa.list_(pa.float64()))])
 
-    def run(batches):
-        buffers = {}
-        for k, flat, labels in kernel.iter_groups(batches, "shard", order_col, width):
-            buffers.setdefault(k, kernel.GroupBuffer(width, limit_bytes)).add(flat, labels)
-        data = {k: b.as_lists() for k, b in buffers.items()}
-        buffers.clear()
-        w = list(start)
-        history = []
-        for _ in range(rounds):
-            local = []
-            for s in range(num_shards):
-                wk = w
-                if s in data:
-                    flat, labels = data[s]
-                    for _e in range(local_epochs):
-                        wk = kernel.perceptron_pass(flat, labels, wk, rate)
-                local.append(wk)
-            w = kernel.average(local, num_shards)
-            history.append(w)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(range(rounds)), pa.int32()), pa.array(history, pa.list_(pa.float64()))],
-            schema=out_schema)
+    def fold(chunks):
+        for shard, own in itertools.groupby(chunks, key=lambda chunk: chunk[0]):
+            rows = (chunk[2] for chunk in own)
+            here = [w for w in work if w[1].first <= shard < w[1].first + w[1].num_shards]
+            if sum(epochs for _, _, _, epochs, _ in here) > 1:
+                rows = list(rows)
+            for number, learner, start, epochs, every in here:
+                passes = kernel.packed_passes(rows, start, learner.learning_rate, epochs)
+                for done, weights in enumerate(passes, 1):
+                    if done % every == 0:
+                        yield number, shard, weights
 
-    return run
+    return fold
 
 
 @dataclass
 class ShardedTrainingSet:
-    """Training rows cut into P shards and laid out for repeated rounds."""
+    """Training rows cut into shards and packed for repeated rounds."""
 
     spark: SparkSession
     num_shards: int
     width: int
-    order_col: str
-    laid: DataFrame
+    chunks: RDD
     sizes: list[int]
     cached: bool
     timings: dict = field(default_factory=dict)
@@ -241,7 +243,7 @@ class ShardedTrainingSet:
                 cache: bool = True, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
                 level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
                 dense_order: bool = False) -> "ShardedTrainingSet":
-        """Rank, shard and lay out ``train_rows`` (order column, features, label).
+        """Rank, shard and pack ``train_rows`` (order column, features, label).
 
         ``dense_order`` says the order column already is the 0-based rank of
         the rows, which skips the ranking.
@@ -252,24 +254,43 @@ class ShardedTrainingSet:
         rows = train_rows.select(order_col, "features", "label").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             sharded = assign_shards(rows, num_shards, order_col, rows_per_block, dense_order)
-            laid = shard_layout(sharded, num_shards, order_col, cache=cache, level=level)
-            sizes = shard_sizes(laid, num_shards)
+            return cls.from_shards(sharded, num_shards, width, order_col, cache, level)
         finally:
-            # A cached layout is materialised by now; an uncached one recomputes from the input each round.
             rows.unpersist()
+
+    @classmethod
+    def from_shards(cls, sharded: DataFrame, num_shards: int, width: int = DEFAULT_WIDTH, order_col: str = "row_id",
+                    cache: bool = True, level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
+                    parse: Callable[[DataFrame], DataFrame] | None = None) -> "ShardedTrainingSet":
+        """Pack rows that name their own ``shard``, from 0 to ``num_shards - 1``; some may be empty.
+
+        Every shard has a task of its own, or shares one once there are more shards than cores.
+        ``parse`` derives features and label after the shuffle, for rows that travel in another form.
+        """
+        spark = sharded.sparkSession
+        tasks = max(1, min(num_shards, spark.sparkContext.defaultParallelism))
+        laid = sharded.repartitionById(tasks, F.col("shard") % tasks).sortWithinPartitions("shard", order_col)
+        laid = (parse(laid) if parse else laid).select("shard", order_col, "features", "label")
+        packed = laid.mapInArrow(_pack_fn(order_col, width), "shard int, n_rows long, rows binary")
+        chunks = packed.rdd.map(tuple)
+        if cache:
+            chunks.persist(level)
+        sizes = [0] * num_shards
+        for shard, n_rows in chunks.map(lambda chunk: chunk[:2]).mapPartitions(_sum_rows).collect():
+            sizes[shard] += n_rows
+        training_set = cls(spark, num_shards, width, chunks, sizes, cache)
         if sum(sizes) == 0:
-            if cache:
-                laid.unpersist()
+            training_set.close()
             raise ValueError("there are no training rows")
         if max(sizes) * 8 * (width + 1) > LARGE_SHARD_BYTES:
             warnings.warn(f"the largest shard holds {max(sizes)} rows; one task folds it every round, "
                           "so consider more shards", stacklevel=2)
-        return cls(train_rows.sparkSession, num_shards, width, order_col, laid, sizes, cache)
+        return training_set
 
     def close(self) -> None:
-        """Release the cached layout."""
+        """Release the cached chunks."""
         if self.cached:
-            self.laid.unpersist()
+            self.chunks.unpersist()
 
     def __enter__(self):
         return self
@@ -277,93 +298,72 @@ class ShardedTrainingSet:
     def __exit__(self, *exc):
         self.close()
 
-    # -- one local step -------------------------------------------------------------------------
-
-    def local_weights(self, start: list, epochs: int, rate: float,
-                      limit_bytes: int = DEFAULT_BUFFER_BYTES) -> list[tuple[int, int, list]]:
+    def _folded(self, work: list[tuple[int, Learner, list, int, int]]) -> dict[int, list[list[list]]]:
+        """For each model in ``work`` and each of its shards, the weights returned by one job."""
+        out = {number: [[] for _ in range(learner.num_shards)] for number, learner, *_ in work}
+        first = {number: learner.first for number, learner, *_ in work}
+        for number, shard, weights in self.chunks.mapPartitions(_fold_fn(work)).collect():
+            out[number][shard - first[number]].append(weights)
+        # A shard without rows leaves the weights as they are.
+        return {number: [got or [list(start)] * (epochs // every) for got in out[number]]
+                for number, _, start, epochs, every in work}
+
+    def local_weights(self, start: list, epochs: int, rate: float) -> list[tuple[int, int, list]]:
         """Every shard's weights after ``epochs`` passes from ``start``: ``(shard, n_rows, weights)``."""
-        return self.local_weights_from({}, start, epochs, rate, limit_bytes)
-
-    def local_weights_from(self, starts: dict, default_start: list, epochs: int, rate: float,
-                           limit_bytes: int = DEFAULT_BUFFER_BYTES) -> list[tuple[int, int, list]]:
-        fits = max(self.sizes) * 8 * (self.width + 1) <= limit_bytes
-        if epochs == 1 or fits:
-            rows = fold_groups(self.laid, "shard", self.order_col, self.width, starts, default_start,
-                               epochs, rate, limit_bytes).collect()
-            got = {r["key"]: (r["n_rows"], list(r["weights"])) for r in rows}
-        else:
-            # Shards too large to buffer: one streaming job per epoch, carrying each shard's weights.
-            current = {s: list(starts.get(s, default_start)) for s in range(self.num_shards)}
-            got = {}
-            for _ in range(epochs):
-                rows = fold_groups(self.laid, "shard", self.order_col, self.width, current, default_start,
-                                   1, rate, limit_bytes).collect()
-                got = {r["key"]: (r["n_rows"], list(r["weights"])) for r in rows}
-                for s, (_n, w) in got.items():
-                    current[s] = w
-        out = []
-        for s in range(self.num_shards):
-            n, w = got.get(s, (0, list(starts.get(s, default_start))))
-            out.append((s, n, w))
-        return out
-
-    # -- schedules -----------------------------------------------------------------------------------
+        local = self._folded([(0, Learner(self.num_shards, 1, epochs, rate), start, epochs, epochs)])[0]
+        return [(s, self.sizes[s], weights) for s, (weights,) in enumerate(local)]
 
-    def run(self, rounds: int, local_epochs: int = 1, learning_rate: float = DEFAULT_LEARNING_RATE,
-            start: list | None = None, init_weight: float = DEFAULT_INIT_WEIGHT,
-            limit_bytes: int = DEFAULT_BUFFER_BYTES, single_task_bytes: int = SINGLE_TASK_BYTES) -> list[list]:
-        """Run ``rounds`` rounds of K local epochs plus averaging; return the averaged weights per round.
-
-        Each round is one Spark job over the cached layout; only P weight
-        vectors come back per round.  With a single shard there is nothing to
-        average, so all rounds run in one job when the shard fits the buffer.
-        A training set below ``single_task_bytes`` (measured from the shard
-        sizes) runs all rounds in one task when that is estimated to beat R
-        job launches (``ROW_STEP_SECONDS``, ``ROUND_JOB_SECONDS``), which is
-        the case when the data is too small to gain from parallel rounds.
+    def train(self, learners: list[Learner], starts: list[list]) -> Iterator[dict[int, list]]:
+        """After each round, the averaged weights of every model that has not finished, by its number.
+
+        A round is K local epochs on every shard from the shared weights, and the
+        average of the results in shard order.  All models take their rounds in
+        the same jobs, so their number does not add to the number of jobs.
         """
-        if rounds < 0:
-            raise ValueError("rounds must not be negative")
-        if local_epochs < 1:
-            raise ValueError("local epochs must be at least 1")
-        w = list(start) if start is not None else [float(init_weight)] * self.width
-        if len(w) != self.width:
-            raise ValueError(f"start weights must hold {self.width} values")
-        if rounds == 0:
-            return []
+        for learner, start in zip(learners, starts):
+            if learner.rounds < 0 or learner.local_epochs < 1:
+                raise ValueError("rounds must not be negative, and local epochs must be at least 1")
+            if len(start) != self.width:
+                raise ValueError(f"start weights must hold {self.width} values")
+        current = {number: list(start) for number, start in enumerate(starts) if learners[number].rounds}
+        if current and all(learner.num_shards == 1 for learner in learners):
+            work = [(n, learners[n], w, learners[n].rounds * learners[n].local_epochs, learners[n].local_epochs)
+                    for n, w in current.items()]
+            found = self._folded(work)
+            for done in range(max(learner.rounds for learner in learners)):
+                yield {n: kernel.average([local[done]], 1) for n, (local,) in found.items() if done < len(local)}
+            return
+        done = 0
+        while current:
+            local = self._folded([(n, learners[n], w, learners[n].local_epochs, learners[n].local_epochs)
+                                  for n, w in current.items()])
+            averaged = {n: kernel.average([w for w, in got], len(got)) for n, got in local.items()}
+            done += 1
+            yield averaged
+            current = {n: w for n, w in averaged.items() if learners[n].rounds > done}
+
+    def rounds(self, rounds: int, local_epochs: int = 1, learning_rate: float = DEFAULT_LEARNING_RATE,
+               start: list | None = None, init_weight: float = DEFAULT_INIT_WEIGHT) -> Iterator[list]:
+        """The averaged weights of a single model on all shards, as soon as each round is done."""
+        learner = Learner(self.num_shards, rounds, local_epochs, learning_rate)
+        start = [float(init_weight)] * self.width if start is None else start
+        return (after[0] for after in self.train([learner], [start]))
+
+    def run(self, rounds: int, local_epochs: int = 1, learning_rate: float = DEFAULT_LEARNING_RATE,
+            start: list | None = None, init_weight: float = DEFAULT_INIT_WEIGHT) -> list[list]:
+        """Train a single model for ``rounds`` rounds; return its averaged weights after each."""
         t0 = time.perf_counter()
-        fits = max(self.sizes) * 8 * (self.width + 1) <= limit_bytes
-        small = sum(self.sizes) * 8 * (self.width + 1) <= min(limit_bytes, single_task_bytes)
-        # One task walks every shard in turn; one job per round walks the shards in parallel but pays
-        # a job launch per round.  Take the single task only where it is estimated to be faster.
-        one_task = sum(self.sizes) * local_epochs * ROW_STEP_SECONDS
-        per_round = ROUND_JOB_SECONDS + max(self.sizes) * local_epochs * ROW_STEP_SECONDS
-        if small and rounds > 1 and self.num_shards > 1 and one_task <= per_round:
-            fn = _single_task_schedule_fn(self.num_shards, rounds, local_epochs, learning_rate, self.width, w,
-                                          limit_bytes, self.order_col)
-            rows = (
-                self.laid.select("shard", self.order_col, "features", "label")
-                .coalesce(1)
-                .mapInArrow(fn, HISTORY_SCHEMA)
-                .collect()
-            )
-            history = [list(r["weights"]) for r in sorted(rows, key=lambda r: r["round"])]
-        elif self.num_shards == 1 and fits and rounds > 1:
-            rows = fold_groups(self.laid, "shard", self.order_col, self.width, {}, w, rounds * local_epochs,
-                               learning_rate, limit_bytes, emit_each_epoch=True).collect()
-            by_epoch = {r["epoch"]: list(r["weights"]) for r in rows}
-            # A single shard's average is 0.0 + w / 1, which is w itself.
-            history = [kernel.average([by_epoch[(i + 1) * local_epochs - 1]], 1) for i in range(rounds)]
-        else:
-            history = []
-            for _ in range(rounds):
-                local = self.local_weights(w, local_epochs, learning_rate, limit_bytes)
-                w = kernel.average([lw for _s, _n, lw in local], self.num_shards)
-                history.append(w)
+        history = list(self.rounds(rounds, local_epochs, learning_rate, start, init_weight))
         self.timings["train_seconds"] = time.perf_counter() - t0
         return history
 
 
+def _sum_rows(chunks: Iterator[tuple]) -> Iterator[tuple]:
+    """``(shard, n_rows)`` for the chunks of a partition."""
+    for shard, own in itertools.groupby(chunks, key=lambda chunk: chunk[0]):
+        yield shard, sum(n_rows for _, n_rows in own)
+
+
 def history_frame(spark: SparkSession, history: list[list], first_round: int = 0) -> DataFrame:
     """The weights after every round as a ``round, weights`` DataFrame (R small rows)."""
     return spark.createDataFrame(
@@ -391,12 +391,11 @@ def average_weights(local_weights: DataFrame, num_shards: int, width: int = DEFA
 def train_schedule(train_rows: DataFrame, num_shards: int, rounds: int, local_epochs: int = 1,
                    learning_rate: float = DEFAULT_LEARNING_RATE, init_weight: float = DEFAULT_INIT_WEIGHT,
                    width: int = DEFAULT_WIDTH, order_col: str = "row_id", start: list | None = None,
-                   first_round: int = 0, cache: bool = True,
-                   limit_bytes: int = DEFAULT_BUFFER_BYTES, single_task_bytes: int = SINGLE_TASK_BYTES) -> DataFrame:
+                   first_round: int = 0, cache: bool = True) -> DataFrame:
     """Train with P shards, R rounds and K local epochs; return ``round, weights`` per round."""
     spark = train_rows.sparkSession
     with ShardedTrainingSet.prepare(train_rows, num_shards, width, order_col, cache=cache) as ts:
-        history = ts.run(rounds, local_epochs, learning_rate, start, init_weight, limit_bytes, single_task_bytes)
+        history = ts.run(rounds, local_epochs, learning_rate, start, init_weight)
     return history_frame(spark, history, first_round)
 
 
@@ -433,9 +432,11 @@ def train_periodic(train_rows: DataFrame, num_shards: int = 4, local_epochs: int
 def train_per_key(train_rows: DataFrame, key_col: str = "group_key", epochs: int = 1000,
                   learning_rate: float = DEFAULT_LEARNING_RATE, init_weight: float = DEFAULT_INIT_WEIGHT,
                   width: int = DEFAULT_WIDTH, order_col: str = "row_id", num_partitions: int | None = None,
-                  limit_bytes: int = DEFAULT_BUFFER_BYTES) -> DataFrame:
+                  limit_bytes: int = DEFAULT_BUFFER_BYTES, last_round_only: bool = False) -> DataFrame:
     """One exact serial model per key, all keys in parallel: ``key, round, weights``.
 
+    With ``last_round_only`` only the final weights are returned.
+
     Each partition is sorted by (key, order); a task buffers whole keys and
     trains them in lockstep.  Placement is skew-aware: the largest keys that
     fit the buffer (a bounded top list) get a partition each, and the rest
@@ -478,26 +479,28 @@ def train_per_key(train_rows: DataFrame, key_col: str = "group_key", epochs: int
         normal = rows.join(F.broadcast(hot_df), key_col, "left_anti") if hot else rows
         rest = max(1, n_parts - len(big))
         spread = F.lit(len(big)) + F.pmod(F.hash(F.col(key_col)), F.lit(rest))
-        if big:
-            own = F.create_map(*[x for i, k in enumerate(big) for x in (F.lit(k), F.lit(i))])
-            part = F.coalesce(own[F.col(key_col)], spread)
-        else:
-            part = spread
-        laid = normal.repartitionById(len(big) + rest, part.cast("int")).sortWithinPartitions(key_col, order_col)
+        own = spark.createDataFrame([(k, i) for i, k in enumerate(big)], T.StructType(
+            [rows.schema[key_col], T.StructField("_own", T.IntegerType())]))
+        laid = (
+            normal.join(F.broadcast(own), key_col, "left")  # at most half as many keys as there are partitions
+            .repartitionById(len(big) + rest, F.coalesce("_own", spread).cast("int"))
+            .sortWithinPartitions(key_col, order_col)
+        )
         fold_groups(laid, key_col, order_col, width, {}, start, epochs, learning_rate, limit_bytes,
-                    emit_each_epoch=True).select(
+                    emit_each_epoch=not last_round_only).select(
             F.col("key").alias(key_col), F.col("epoch").alias("round"), "weights").write.mode(
             "overwrite").parquet(out_path)
         if hot:
             _train_hot_keys(rows, hot, key_col, order_col, width, start, epochs, learning_rate, limit_bytes,
-                            out_schema, out_path)
+                            out_schema, out_path, last_round_only)
     finally:
         rows.unpersist()
     return spark.read.parquet(out_path)
 
 
 def _train_hot_keys(rows: DataFrame, hot: list, key_col: str, order_col: str, width: int, start: list,
-                    epochs: int, learning_rate: float, limit_bytes: int, out_schema, out_path: str) -> None:
+                    epochs: int, learning_rate: float, limit_bytes: int, out_schema, out_path: str,
+                    last_round_only: bool) -> None:
     """Keys too large for one task's buffer: one streaming pass per epoch over their own layout.
 
     The current weights of the hot keys travel as a broadcast variable;
@@ -524,7 +527,8 @@ def _train_hot_keys(rows: DataFrame, hot: list, key_col: str, order_col: str, wi
             bc.unpersist()
             for r in got:
                 current[r["key"]] = list(r["weights"])
-                pending.append((r["key"], e, list(r["weights"])))
+                if e == epochs - 1 or not last_round_only:
+                    pending.append((r["key"], e, list(r["weights"])))
             if len(pending) >= 100_000 or e == epochs - 1:
                 spark.createDataFrame(pending, out_schema).write.mode("append").parquet(out_path)
                 pending = []

@@ -2,14 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardlearn.functions.vectors import DEFAULT_WIDTH
 from shardlearn.operators.runs import stored_weights, validate_run_configs
 from shardlearn.operators.scoring import error_curve
-from shardlearn.operators.training import train_schedule
+from shardlearn.operators.training import ShardedTrainingSet, train_schedule
 from shardlearn.session import read_table
 from shardlearn.sources.examples import valid_current_examples
+from shardlearn.sources.roundlog import RoundLog
+
+
+def train_durably(train_rows: DataFrame, log_path: str, num_shards: int = 4, rounds: int = 1000,
+                  local_epochs: int = 1, order_col: str = "row_id", width: int = DEFAULT_WIDTH,
+                  before_store: Callable[[int], None] | None = None) -> DataFrame:
+    """Train a schedule whose every round is stored in ``log_path`` before the next one begins.
+
+    If the program stops, calling this again goes on from the last stored round
+    with the same result as a run that never stopped.  A finished run is only
+    read.  ``before_store`` is called with the number of each round that is
+    trained but not stored yet.  Returns ``round, weights, start_no``, where
+    start_no tells which start of the run has trained the round.
+    """
+    log = RoundLog(train_rows.sparkSession, log_path)
+    stored = log.rounds().orderBy(F.desc("round")).first()
+    done = stored["round"] + 1 if stored else 0
+    if done < rounds:
+        start_no = log.begin()
+        with ShardedTrainingSet.prepare(train_rows, num_shards, width, order_col) as training_set:
+            left = training_set.rounds(rounds - done, local_epochs, start=list(stored["weights"]) if stored else None)
+            for number, weights in enumerate(left, done):
+                if before_store:
+                    before_store(number)
+                log.store(number, weights, start_no)
+    return log.rounds()
 
 
 def resume_run(spark: SparkSession, tables_dir: str, run_id: int, out_dir: str) -> DataFrame:

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from shardlearn.functions.vectors import DEFAULT_INIT_WEIGHT, DEFAULT_LEARNING_RATE, DEFAULT_WIDTH
 from shardlearn.operators import profiling, runs as runops, scoring, training
 from shardlearn.operators.sharding import assign_shards as _assign, shard_balance, shard_layout
-from shardlearn.plans import jobs
+from shardlearn.plans import jobs, refresh
+from shardlearn.plans.resume import train_durably
 from shardlearn.session import checkpoint_root, read_table, work_path
 from shardlearn.sources import examples as ex
 from shardlearn.sources import lines as ln
-from shardlearn.sources.upsert import upsert_in_two_loads
+from shardlearn.sources.upsert import upsert_in_two_loads, utc_timestamp
 
 DEFAULT_SHARDS = 4
 DEFAULT_EPOCHS = 1000
@@ -111,6 +112,34 @@ def shard_balance_report(spark: SparkSession, d: str) -> DataFrame:
     return shard_balance(_assign(_train(spark, d), DEFAULT_SHARDS), DEFAULT_SHARDS)
 
 
+def restartable_training_job(spark: SparkSession, d: str, num_shards: int = DEFAULT_SHARDS,
+                             rounds: int = DEFAULT_EPOCHS, stop_after: int = 400) -> DataFrame:
+    """Train a run that breaks off after some rounds and is then started again; both store their rounds."""
+    class Stopped(RuntimeError):
+        pass
+
+    def stop(number: int) -> None:
+        if number == stop_after:
+            raise Stopped
+
+    log = work_path(spark, "durable_run", unique=True)
+    try:
+        train_durably(_train(spark, d), log, num_shards, rounds, before_store=stop)
+    except Stopped:
+        pass
+    return train_durably(_train(spark, d), log, num_shards, rounds)
+
+
+def refresh_per_key_models(spark: SparkSession, d: str, cutoff: str = "2026-06-30 00:00:00",
+                           epochs: int = DEFAULT_EPOCHS) -> DataFrame:
+    """Publish per-key models from the rows loaded before a UTC time, then bring them up to date with the rest."""
+    examples = _examples(spark, d)
+    path = work_path(spark, "refreshed_models", unique=True)
+    before = refresh.refresh_models(examples.where(F.col("loaded_at") < utc_timestamp(cutoff)), None, f"{path}/before", epochs)
+    return refresh.refresh_models(examples, before, f"{path}/now", epochs).select(
+        "group_key", "n_rows", "retrained", "weights")
+
+
 def cache_shards(spark: SparkSession, d: str) -> DataFrame:
     """The sharded training rows laid out by shard and row order.
 
@@ -413,12 +442,6 @@ def model_comparison_job(spark: SparkSession, d: str) -> DataFrame:
                                      work_path(spark, "comparison_job", unique=True))
 
 
-def published_table_reproduction(spark: SparkSession, d: str) -> DataFrame:
-    """Published Models 0 to 6 trained on the delivered files: tail-mean error per model and split."""
-    return jobs.published_models_table(_lines(spark, d), read_table(spark, d, "run_configs"),
-                                       work_path(spark, "published_models", unique=True))
-
-
 def shard_epoch_grid(spark: SparkSession, d: str) -> DataFrame:
     """Final error and training time for P in {1, 2, 4} and K in {1, 5, 10} within 1000 epochs."""
     valid = _valid(spark, d).select("split", "row_id", "features", "label")

@@ -109,9 +109,9 @@ def test_schedules_agree_with_brute_force_and_each_other(spark):
     start = [0.001] * 7
     with ShardedTrainingSet.prepare(df, 3) as ts:
         iterative = ts.run(6, 1)
-        periodic_k1 = ts.run(6, 1, single_task_bytes=0)
+        periodic_k1 = ts.run(6, 1)
         one_shot = ts.run(1, 6)
-        periodic_all = ts.run(1, 6, single_task_bytes=0)
+        periodic_all = ts.run(1, 6)
         periodic = ts.run(3, 2)
     assert iterative == brute_force_schedule(pairs, 3, 6, 1, 0.001, start)
     assert periodic_k1 == iterative
@@ -119,7 +119,7 @@ def test_schedules_agree_with_brute_force_and_each_other(spark):
     assert periodic == brute_force_schedule(pairs, 3, 3, 2, 0.001, start)
     with ShardedTrainingSet.prepare(df, 1) as ts:
         serial = ts.run(6, 1)
-        serial_rounds = ts.run(6, 1, limit_bytes=0)
+        serial_rounds = ts.run(6, 1)
     assert serial == serial_rounds == brute_force_schedule(pairs, 1, 6, 1, 0.001, start)
 
 
@@ -144,13 +144,13 @@ def test_results_do_not_depend_on_batches_partitions_or_cache(spark):
     rows = [(i, [1.0] + [rng.uniform(-1, 1) for _ in range(6)], rng.choice([-1.0, 1.0])) for i in range(500)]
     base = spark.createDataFrame(rows, "row_id long, features array<double>, label double")
     with ShardedTrainingSet.prepare(base, 3) as ts:
-        want = ts.run(4, 2, single_task_bytes=0)
+        want = ts.run(4, 2)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
         shuffled = base.orderBy((base.row_id * 7919) % 503).repartition(11)
         for cache in (True, False):
             with ShardedTrainingSet.prepare(shuffled, 3, cache=cache) as ts:
-                assert ts.run(4, 2, single_task_bytes=0) == want
+                assert ts.run(4, 2) == want
                 assert ts.run(4, 2) == want
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

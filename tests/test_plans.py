@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from shardlearn.operators.training import ShardedTrainingSet, fold_groups
+from shardlearn.operators.training import ShardedTrainingSet
 from shardlearn.plans import tables as t
 
 
@@ -44,7 +44,7 @@ def test_rounds_read_the_cached_layout_without_a_shuffle(spark, data_dir):
     rows = spark.createDataFrame([(i, [1.0, float(i % 5)], 1.0 if i % 3 else -1.0) for i in range(200)],
                                  "row_id long, features array<double>, label double")
     with ShardedTrainingSet.prepare(rows, 4, width=2) as ts:
-        plan = _plan(fold_groups(ts.laid, "shard", "row_id", 2, {}, [0.0, 0.0], 1, 0.1))
-    assert "InMemoryTableScan" in plan
-    top = plan.split("InMemoryTableScan")[0]
-    assert "Exchange" not in top
+        ts.run(2)
+        lineage = ts.chunks.map(len).toDebugString().decode()
+    assert "CachedPartitions: 4" in lineage
+    assert "Shuffle" not in lineage.split("CachedPartitions: 4")[0]
