@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shardlearn.llm.tables import saved
 from shardlearn.llm.words import ALPHANUMERIC, text_blocks, window_codes, word_codes
 
 WINDOW = 13
@@ -189,6 +190,7 @@ def find_passages(
     Null and empty texts have no words, spans or items; null item ids count as
     an empty string, and items without words are never found.
     Documents are scanned once for every ``ITEM_CHARS`` characters of test items.
+    Every row has a result of its own, also if it shares its id or has none.
     """
     spark = docs.sparkSession
     items = benchmark.select(
@@ -198,8 +200,10 @@ def find_passages(
     total = items.agg(F.coalesce(F.sum(F.length("passage")), F.lit(0))).first()[0]
     parts = max(1, -(-total // ITEM_CHARS))
     kind = dict(docs.dtypes)[doc_id]
-    schema = f"`{doc_id}` {kind}, n_words long, spans array<struct<start:long,end:long>>, items array<string>"
-    rows = docs.select(doc_id, text)
+    schema = f"_row long, `{doc_id}` {kind}, n_words long, spans array<struct<start:long,end:long>>, items array<string>"
+    rows = docs.select(F.monotonically_increasing_id().alias("_row"), doc_id, text)
+    if parts > 1:  # so that all scans see the same keys
+        rows = saved(rows, "numbered-documents")
     scans = []
     for part in range(parts):
         chosen = items.where(F.pmod(F.xxhash64("item", "passage"), F.lit(parts)) == part)
@@ -208,24 +212,25 @@ def find_passages(
         def scan(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             automaton = ItemAutomaton(shared.value, window)
             for batch in batches:
-                ids, texts = batch.iloc[:, 0], batch.iloc[:, 1].tolist()
+                rows, ids, texts = batch.iloc[:, 0], batch.iloc[:, 1], batch.iloc[:, 2].tolist()
                 for block in text_blocks(texts):
                     n_words, spans, found = _matches(automaton, texts[block])
                     yield pd.DataFrame(
-                        {doc_id: ids[block], "n_words": n_words, "spans": spans, "items": found}
+                        {"_row": rows[block], doc_id: ids[block], "n_words": n_words, "spans": spans, "items": found}
                     )
 
         scans.append(rows.mapInPandas(scan, schema))
     if parts == 1:
-        return scans[0]
+        return scans[0].drop("_row")
     every = scans[0]
     for other in scans[1:]:
         every = every.unionByName(other)
-    return every.groupBy(doc_id).agg(
+    return every.groupBy("_row").agg(
+        F.first(doc_id).alias(doc_id),
         F.first("n_words").alias("n_words"),
         F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
-    )
+    ).drop("_row")
 
 
 def covered_words(spans: str = "spans") -> Column:

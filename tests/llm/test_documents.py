@@ -144,6 +144,16 @@ def test_passages_equal_window_search(spark, monkeypatch, chars):
     assert {r[0]: tuple(r)[1:] for r in found} == expected
 
 
+@pytest.mark.parametrize("chars", [1_000_000, 10])
+def test_rows_that_share_an_id_or_have_none_keep_their_own_passages(spark, monkeypatch, chars):
+    monkeypatch.setattr(contamination, "ITEM_CHARS", chars)
+    rows = [(1, "one two three"), (1, "four five"), (None, "one two three"), (None, "six"), (1, "four five")]
+    benchmark = spark.createDataFrame([("a", "one two three"), ("b", "four five")], "item_id string, text string")
+    found = contamination.find_passages(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    got = sorted((str(r["doc_id"]), r["n_words"], r["items"]) for r in found)
+    assert got == [("1", 2, ["b"]), ("1", 2, ["b"]), ("1", 3, ["a"]), ("None", 1, []), ("None", 3, ["a"])]
+
+
 def test_pieces_fill_sequences_without_gaps(spark):
     docs = frame(spark, corpus())
     pieces = packing.token_pieces(docs, capacity=64)
