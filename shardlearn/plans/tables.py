@@ -421,6 +421,11 @@ def periodic_averaging_job(spark: SparkSession, d: str) -> DataFrame:
     return jobs.periodic_averaging_job(_lines(spark, d), work_path(spark, "periodic_job", unique=True), 4, 5)
 
 
+def scaled_training_job(spark: SparkSession, d: str) -> DataFrame:
+    """A periodic schedule on features scaled to one range with an intercept, errors per round."""
+    return jobs.scaled_training_job(_lines(spark, d), work_path(spark, "scaled_job", unique=True))
+
+
 def smoothed_curve_job(spark: SparkSession, d: str) -> DataFrame:
     """The serial model's curve with a trailing ten-round moving average."""
     return jobs.smoothed_curve_job(_lines(spark, d), work_path(spark, "smoothed_job", unique=True))

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shardlearn.operators.training import Learner, ShardedTrainingSet
-from shardlearn.plans import datasets
+from shardlearn.plans import datasets, jobs
 from shardlearn.plans.refresh import refresh_models
 from shardlearn.plans.resume import train_durably
 from shardlearn.plans.textfiles import train_on_text_files
+from shardlearn.sources.lines import load_splits
 from test_kernel import brute_force_fold, brute_force_schedule
 
 START = [0.001] * 7
@@ -181,3 +182,21 @@ def test_cross_validation_scores_only_left_out_rows(spark, scratch):
         assert (row["model_no"], row["n_rows"]) == (model, len(pooled))
         assert row["mean_error_pct"] == pytest.approx(mean(errors), rel=1e-12)
         assert row["stddev_error_pct"] == pytest.approx(stdev(errors), rel=1e-9, abs=1e-9)
+
+
+def test_scaled_training_uses_the_ranges_of_training_rows_only(spark, data_dir, scratch):
+    lines = spark.read.parquet(os.path.join(data_dir, "sf0.001", "example_lines.parquet"))
+    curve = jobs.scaled_training_job(lines, scratch, 2, 2, total_epochs=5).collect()
+    rows = [(r["split"], r["row_order"], r["features"], r["label"]) for r in load_splits(lines).collect()]
+    columns = list(zip(*(x for split, _, x, _ in rows if split == "train")))
+    scaled = {}
+    for split, _, x, y in sorted(rows):
+        moved = [0.0 if min(c) == max(c) else (v - min(c)) / (max(c) - min(c)) * 2.0 - 1.0 for v, c in zip(x, columns)]
+        scaled.setdefault(split, []).append((moved + [1.0], y))
+    history = brute_force_schedule(scaled["train"], 2, 2, 2, 0.001, [0.001] * 8)
+    expected = {(i, split): error_pct(own, w) for i, w in enumerate(history) for split, own in scaled.items()}
+    assert {(r["round"], r["split"]): r["error_pct"] for r in curve} == expected
+
+    new = load_splits(lines).where("split = 'valid'")
+    wrong = jobs.score_scaled(new, f"{scratch}/model").where("prediction != label").count()
+    assert 100.0 / new.count() * wrong == expected[1, "valid"]
