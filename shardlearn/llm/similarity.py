@@ -1,12 +1,14 @@
 """Groups of documents whose word n-gram sets have a high Jaccard similarity.
 
-The join is exact.  Similar sets differ in few n-grams, so if the n-grams are
-dealt to more parts than two similar sets can differ in, at least one part is
-the same in both.  Documents that share such a part form a family.  Within a
-family the sets are stored in a prefix tree, n-grams in one order of falling
-frequency; walking the tree adds up the overlap with all members at once,
-shares it between sets that begin alike, and gives up members that can no
+The join is exact.  All n-grams stand in one global order, from those that most
+documents hold to the rarest.  Two similar sets then share one of their few
+rarest n-grams, so only sets that do are compared.  They are stored in a prefix
+tree in that order; walking the tree adds up the overlap with all members at
+once, shares it between sets that begin alike, and gives up members that can no
 longer reach the threshold with the length that remains.
+
+N-grams that a single document holds never overlap.  They are only counted, and
+a document with too many of them is similar to nothing and leaves the join early.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from shardlearn.llm.words import mixed, text_blocks, window_codes, word_codes
 
 #: N-grams that one task compares at once; larger families are compared block by block.
 FAMILY_BLOCK = 500_000
+#: N-grams that one task counts at most, on average.
+SHARD_GRAMS = 4_000_000
 #: Cells of the table of n-grams by members that a task holds.
 TABLE_CELLS = 1 << 26
 
@@ -62,81 +66,122 @@ def _digests(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.stack([_sums(owners, mixed(grams + np.uint64(i)), len(sizes)) for i in (1, 2)], axis=1)
 
 
-def size_classes(percent: int, largest: int) -> np.ndarray:
-    """Lower bounds of set-size classes: similar sets lie in one class or in two adjacent ones."""
-    bounds = [1]
-    while bounds[-1] <= largest:
-        bounds.append(bounds[-1] * 100 // percent + 1)
-    return np.array(bounds + [bounds[-1] * 100 // percent + 1])
+def order_keys(grams: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    """One number per n-gram whose order is the global one: common n-grams first, the rarest last.
+
+    The top byte falls with the number of documents that hold the n-gram, in
+    steps of a quarter of a doubling; the rest is the n-gram's code.
+    """
+    level = np.minimum(4 * np.log2(uses), 255).astype(np.uint64)
+    return ((np.uint64(255) - level) << np.uint64(56)) | (grams & np.uint64((1 << 56) - 1))
+
+
+def _joined(parts: pd.Series, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(parts), dtype=dtype)
+
+
+def _by_shard(shard: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Every shard that occurs, with the positions of its entries in order."""
+    order = np.argsort(shard, kind="stable")
+    bounds = np.searchsorted(shard[order], np.arange(shards + 1))
+    for i in np.flatnonzero(np.diff(bounds)):
+        yield int(i), order[bounds[i] : bounds[i + 1]]
+
+
+def _shared_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """From all n-grams of one shard: the order keys of those that several documents hold."""
+    parts = list(batches)
+    if not parts:
+        return
+    rows = pd.concat(parts, ignore_index=True)
+    grams = _joined(rows["grams"], np.uint64)
+    _, place, uses = np.unique(grams, return_inverse=True, return_counts=True)
+    uses = uses[place]
+    keys, shared = order_keys(grams, uses), uses > 1
+    ends = np.cumsum(rows["grams"].map(len).to_numpy() // 8)
+    owners, kept, start = [], [], 0
+    for end, whose in zip(ends, rows["owners"]):
+        picked = shared[start:end]
+        owners.append(np.frombuffer(whose, np.uint32)[picked].tobytes())
+        kept.append(keys[start:end][picked].tobytes())
+        start = end
+    yield pd.DataFrame({"block": rows["block"], "owners": owners, "grams": kept, "heads": rows["heads"]})
+
+
+def _shared_sets(block: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """The shared n-grams, in global order, of all documents of a block that can be similar to another."""
+    docs, sizes, copies = _joined(block["heads"].dropna(), np.int64).reshape(3, -1)
+    owners, grams = _joined(block["owners"], np.uint32), _joined(block["grams"], np.uint64)
+    grams = grams[np.lexsort((grams, owners))]
+    counts = np.bincount(owners, minlength=len(docs))
+    ends = np.cumsum(counts)
+    able = np.flatnonzero((sizes > 0) & (100 * counts >= percent * sizes))
+    return pd.DataFrame(
+        {
+            "doc": docs[able],
+            "n": sizes[able],
+            "copies": copies[able],
+            "grams": [grams[ends[i] - counts[i] : ends[i]].tobytes() for i in able],
+        }
+    )
 
 
-def part_codes(grams: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of the parts of each set, and the set's index: similar sets share a code.
+def rarest(grams: np.ndarray, size: int, percent: int) -> np.ndarray:
+    """The rarest n-grams of a set, of which it shares at least one with every similar set.
 
-    A set is parted once for its own size class and once for the class below.
-    If many of a set's parts are empty, an agreement could be between empty
-    parts only; such sets share one more code.
+    ``grams`` are the shared ones among the set's ``size`` n-grams, in global order.
     """
-    bounds = size_classes(percent, int(sizes.max(initial=0)))
-    own = np.searchsorted(bounds, sizes, side="right") - 1
-    owners = np.repeat(np.arange(len(sizes)), sizes)
-    codes, sets = [], []
-    for level in (own, own - 1):
-        used = (sizes > 0) & (level >= 0)
-        longest = bounds[np.maximum(level, 0) + 1] - 1
-        both = longest + longest * 100 // percent
-        differ = (100 - percent) * both // (100 + percent)  # at most, between similar sets
-        spare = 2 + differ // 16
-        parts = np.where(used, differ + 1 + spare, 0)
-        first = np.cumsum(parts) - parts
-        mine = used[owners]
-        whose, gram = owners[mine], grams[mine]
-        part = first[whose] + ((gram >> np.uint64(32)) % parts[whose].astype(np.uint64)).astype(np.int64)
-        total = int(parts.sum())
-        filled = np.bincount(part, minlength=total) > 0
-        holder = np.repeat(np.arange(len(sizes)), parts)
-        label = (np.arange(total) - first[holder] + 1) * 4096 + level[holder]
-        code = mixed(_sums(part, mixed(gram), total) ^ mixed(label.astype(np.uint64)))
-        codes.append(code[filled])
-        sets.append(holder[filled])
-        hollow = np.flatnonzero(parts - np.bincount(holder[filled], minlength=len(sizes)) > spare)
-        codes.append(mixed(level[hollow].astype(np.uint64) + np.uint64(1 << 40)))
-        sets.append(hollow)
-    return np.concatenate(codes), np.concatenate(sets)
+    needed = -(-percent * size // 100)  # the least overlap with a similar set
+    return grams[needed - 1 :]
 
 
 def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """From one shard's part codes: each document with the smallest one that shares a code."""
-    codes, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for batch in batches:
-        codes += [np.frombuffer(x, dtype=np.uint64) for x in batch["codes"]]
-        for steps, ids in zip(batch["steps"], batch["docs"]):
-            docs.append(np.frombuffer(ids, np.int64)[np.cumsum(np.frombuffer(steps, np.uint16), dtype=np.int64)])
-    codes, docs = np.concatenate(codes), np.concatenate(docs)
-    order = np.argsort(codes, kind="stable")
-    codes, docs = codes[order], docs[order]
-    opens = np.ones(len(codes), dtype=bool)
-    opens[1:] = codes[1:] != codes[:-1]
-    if len(codes):
-        smallest = np.minimum.reduceat(docs, np.flatnonzero(opens))[np.cumsum(opens) - 1]
-        pairs = pd.DataFrame({"a": smallest, "b": docs})
-        yield pairs[pairs["a"] != pairs["b"]].drop_duplicates()
+    """Ties each document of a shard to the smallest one it is connected with by rare n-grams there."""
+    parts = list(batches)
+    if not parts:
+        return
+    rows = pd.concat(parts, ignore_index=True)
+    grams = _joined(rows["grams"], np.uint64)
+    ids, docs = np.unique(_joined(rows["docs"], np.int64), return_inverse=True)
+    order = np.argsort(grams, kind="stable")
+    grams, docs = grams[order], docs[order]
+    opens = np.ones(len(grams), dtype=bool)
+    opens[1:] = grams[1:] != grams[:-1]
+    starts, group = np.flatnonzero(opens), np.cumsum(opens) - 1
+    names, before = np.arange(len(ids)), None
+    while before is None or (names != before).any():
+        before = names.copy()
+        np.minimum.at(names, docs, np.minimum.reduceat(names[docs], starts)[group])
+        names = names[names]
+    tied = names != np.arange(len(ids))
+    yield pd.DataFrame({"a": ids[names[tied]], "b": ids[tied]})
 
 
 def tree_links(
-    trie: list[np.ndarray], probes: list[np.ndarray], percent: int
+    trie: list[np.ndarray],
+    probes: list[np.ndarray],
+    trie_sizes: np.ndarray,
+    probe_sizes: np.ndarray,
+    percent: int,
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """For each set of ``trie`` by index, the indices of all similar sets in ``probes``."""
+    """For each set of ``trie`` by index, the indices of all similar sets in ``probes``.
+
+    Sets are ascending order keys; n-grams that no other set holds may be left
+    out of them, but count in the sizes.
+    """
     if not (trie and probes):
         return
     every = trie if trie is probes else [*trie, *probes]
     codes, uses = np.unique(np.concatenate(every), return_counts=True)
-    rank = np.empty(len(codes), dtype=np.int64)
-    rank[np.argsort(-uses, kind="stable")] = np.arange(len(codes))
-    shared = int((uses > 1).sum())  # what only one set holds has the last ranks and never overlaps
+    codes = codes[uses > 1]  # what only one set holds never overlaps
+    shared = len(codes)
     step = max(1, TABLE_CELLS // max(shared, 1))
-    ordered = [np.sort(rank[np.searchsorted(codes, x)]) for x in trie]
-    ordered = [x[: np.searchsorted(x, shared)] for x in ordered]
+
+    def ranks(grams: np.ndarray) -> np.ndarray:
+        place = np.searchsorted(codes, grams)
+        return place[codes[np.minimum(place, shared - 1)] == grams] if shared else place[:0]
+
+    ordered = [ranks(x) for x in trie]
     walk = sorted(range(len(trie)), key=lambda i: ordered[i].astype(">i4").tobytes())
     longest = max(map(len, ordered), default=0)
     found: list[list[np.ndarray]] = [[] for _ in trie]
@@ -144,9 +189,8 @@ def tree_links(
         part = probes[at : at + step]
         table = np.zeros((shared, len(part)), dtype=np.uint8)
         for column, x in enumerate(part):
-            own = rank[np.searchsorted(codes, x)]
-            table[own[own < shared], column] = 1
-        sizes = np.array([len(x) for x in part])
+            table[ranks(x), column] = 1
+        sizes = probe_sizes[at : at + step]
         # A branch of the tree: its depth, the members still in reach, and their overlap so far.
         branches = [(0, np.arange(len(part)), np.zeros(len(part), dtype=np.int64))]
         before = np.zeros(0, dtype=np.int64)
@@ -163,57 +207,56 @@ def tree_links(
                 reach = 100 * (overlap + longest - depth) >= percent * sizes[members]
                 members, overlap = members[reach], overlap[reach]
                 branches.append((depth, members, overlap))
-            reach = 100 * (overlap + len(path) - depth) >= percent * np.maximum(sizes[members], len(trie[i]))
+            reach = 100 * (overlap + len(path) - depth) >= percent * np.maximum(sizes[members], trie_sizes[i])
             members, overlap = members[reach], overlap[reach]
             if len(members):
                 overlap = overlap + table[np.ix_(path[depth:], members)].sum(axis=0, dtype=np.int64)
-                union = sizes[members] + len(trie[i]) - overlap
+                union = sizes[members] + trie_sizes[i] - overlap
                 found[i].append(at + members[100 * overlap >= percent * union])
             before = path
     for i, hits in enumerate(found):
         yield i, np.concatenate(hits) if hits else np.zeros(0, np.int64)
 
 
-def _with_company(sets: list[np.ndarray], percent: int) -> np.ndarray:
+def _with_company(sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
     """Indices of the sets that can be similar to another one.
 
     At least ``percent`` % of such a set's n-grams occur in other sets.  Sets
     that fail go, and with them their n-grams, until all that remain pass.
     """
-    alive = np.array([i for i, x in enumerate(sets) if len(x)], dtype=np.int64)
+    alive = np.arange(len(sets))
     while len(alive):
-        sizes = np.array([len(sets[i]) for i in alive])
+        lengths = np.array([len(sets[i]) for i in alive])
         _, where, uses = np.unique(
             np.concatenate([sets[i] for i in alive]), return_inverse=True, return_counts=True
         )
-        common = np.add.reduceat((uses[where] > 1).astype(np.int64), np.cumsum(sizes) - sizes)
-        passes = 100 * common >= percent * sizes
+        common = np.add.reduceat((uses[where] > 1).astype(np.int64), np.cumsum(lengths) - lengths)
+        passes = 100 * common >= percent * sizes[alive]
         if passes.all():
             break
         alive = alive[passes]
     return alive
 
 
-def _family_links(family: pd.DataFrame, words: int, percent: int) -> pd.DataFrame:
+def _family_links(family: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links within one block of a family, or between two: per document a group and a count."""
-    family = family.drop_duplicates("doc")
-    grams, sizes = ngram_sets(family["text"].tolist(), words)
-    sets = np.split(grams, np.cumsum(sizes)[:-1])
-    ids, copies = family["doc"].to_numpy(), family["copies"].to_numpy()
-    sides = family["side"].to_numpy()
-    able = _with_company(sets, percent)
-    left = able[sides[able] == 0]
-    right = left if family["i"].iloc[0] == family["j"].iloc[0] else able[sides[able] == 1]
+    sets = [np.frombuffer(x, np.uint64) for x in family["grams"]]
+    ids, sizes, copies, sides = (family[c].to_numpy() for c in ("doc", "n", "copies", "side"))
+    able = _with_company(sets, sizes, percent)
+    alone = family["i"].iloc[0] == family["j"].iloc[0]
+    left = able if alone else able[sides[able] == 0]
+    right = left if alone else able[sides[able] == 1]
     group = np.arange(len(ids))
     links = np.zeros(len(ids), dtype=np.int64)
     trie = [sets[x] for x in left]
-    for i, hits in tree_links(trie, trie if right is left else [sets[x] for x in right], percent):
+    probes = trie if alone else [sets[x] for x in right]
+    for i, hits in tree_links(trie, probes, sizes[left], sizes[right], percent):
         own = left[i]
         others = right[hits]
         others = others[others != own]
         if len(others):
             links[own] += copies[others].sum()
-            if right is not left:
+            if not alone:
                 links[others] += copies[own]
             joined = np.unique(np.append(group[others], group[own]))
             if len(joined) > 1:
@@ -246,8 +289,6 @@ def similar_groups(
             .join(firsts, "component_id")
             .select(doc_id, "n_shingles", F.col("_first").alias("component_id"), "n_links")
         )
-    spark = docs.sparkSession
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -260,48 +301,61 @@ def similar_groups(
                     {"doc": batch["doc"][block], "n": sizes, "high": sums[:, 0], "low": sums[:, 1]}
                 )
 
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts, ids = batch["text"].tolist(), batch["doc"].to_numpy(dtype=np.int64)
-            for block in text_blocks(texts):
-                grams, sizes = ngram_sets(texts[block], words)
-                _, first = np.unique(_digests(grams, sizes), axis=0, return_index=True)
-                once = np.isin(np.arange(len(sizes)), first)  # copies would send the same codes
-                codes, sets = part_codes(grams[np.repeat(once, sizes)], np.where(once, sizes, 0), percent)
-                shard = (codes >> np.uint64(40)).astype(np.int64) % shards
-                order = np.lexsort((sets, shard))
-                bounds = np.searchsorted(shard[order], np.arange(shards + 1))
-                parts = []
-                for i in range(shards):
-                    own = order[bounds[i] : bounds[i + 1]]
-                    if len(own):
-                        used, at = np.unique(sets[own], return_inverse=True)
-                        steps = np.diff(at, prepend=0).astype(np.uint16)
-                        parts.append((i, codes[own].tobytes(), steps.tobytes(), ids[block][used].tobytes()))
-                yield pd.DataFrame(parts, columns=["shard", "codes", "steps", "docs"])
-
     sets = saved(rows.mapInPandas(digest, "doc long, n long, high long, low long"), "sets")
     same = ["n", "high", "low"]
     classes = sets.where("n > 0").groupBy(*same).agg(F.min("doc").alias("first"), F.count("*").alias("copies"))
     members = saved(sets.join(classes, same, "left").select("doc", "n", "first", "copies"), "members")
 
+    firsts = members.where("doc = first").select("doc", "n", "copies")
+    total = firsts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // SHARD_GRAMS)
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch["text"].tolist()
+            for block in text_blocks(texts):
+                grams, sizes = ngram_sets(texts[block], words)
+                owners = np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes)
+                heads = np.stack([batch["doc"][block], sizes, batch["copies"][block]]).astype(np.int64)
+                name = int(heads[0, 0])
+                parts = [(name % shards, name, b"", b"", heads.tobytes())]
+                for i, own in _by_shard((grams % np.uint64(shards)).astype(np.int64), shards):
+                    parts.append((i, name, owners[own].tobytes(), grams[own].tobytes(), None))
+                yield pd.DataFrame(parts, columns=["shard", "block", "owners", "grams", "heads"])
+
+    def deal_rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ends = [rarest(np.frombuffer(x, np.uint64), n, percent) for x, n in zip(batch["grams"], batch["n"])]
+            if ends:
+                grams = np.concatenate(ends)
+                ids = np.repeat(batch["doc"].to_numpy(dtype=np.int64), [len(x) for x in ends])
+                parts = _by_shard((mixed(grams) % np.uint64(shards)).astype(np.int64), shards)
+                yield pd.DataFrame(
+                    [(i, ids[own].tobytes(), grams[own].tobytes()) for i, own in parts],
+                    columns=["shard", "docs", "grams"],
+                )
+
+    packed = "block long, owners binary, grams binary, heads binary"
+    able = saved(
+        rows.join(firsts.select("doc", "copies"), "doc")
+        .mapInPandas(deal, f"shard int, {packed}")
+        .repartitionById(shards, F.col("shard"))
+        .mapInPandas(_shared_grams, packed)
+        .groupBy("block")
+        .applyInPandas(
+            lambda block: _shared_sets(block, percent), "doc long, n long, copies long, grams binary"
+        ),
+        "shared-grams",
+    )
     near = (
-        rows.mapInPandas(deal, "shard int, codes binary, steps binary, docs binary")
+        able.mapInPandas(deal_rarest, "shard int, docs binary, grams binary")
         .repartitionById(shards, F.col("shard"))
         .mapInPandas(_neighbours, "a long, b long")
         .distinct()
     )
-    firsts = members.select("doc", "first").distinct()
-    near = saved(near, "neighbours")
-    near = (
-        near.join(firsts, F.col("a") == F.col("doc"))
-        .select(F.col("first").alias("a"), "b")
-        .join(firsts, F.col("b") == F.col("doc"))
-        .select("a", F.col("first").alias("b"))
-        .where("a != b")
-    )
-    families = connected_components(near).join(members, F.col("node") == F.col("doc"))
-    sizes = families.groupBy("component").agg(F.ceil(F.sum("n") / FAMILY_BLOCK).cast("int").alias("blocks"))
+    families = saved(connected_components(near).join(able, F.col("node") == F.col("doc")).drop("node"), "families")
+    blocks = F.ceil(F.sum(F.length("grams") / 8) / FAMILY_BLOCK).cast("int").alias("blocks")
+    sizes = families.groupBy("component").agg(blocks)
     # Every pair of blocks meets once: a document goes to one place for each block of its family.
     own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
     placed = (
@@ -310,16 +364,18 @@ def similar_groups(
         .select(
             "component",
             "doc",
+            "n",
             "copies",
+            "grams",
             F.least("own", "other").alias("i"),
             F.greatest("own", "other").alias("j"),
             (F.col("own") > F.col("other")).cast("int").alias("side"),
         )
     )
     links = saved(
-        placed.join(rows, "doc")
-        .groupBy("component", "i", "j")
-        .applyInPandas(lambda family: _family_links(family, words, percent), "a long, b long, links long"),
+        placed.groupBy("component", "i", "j").applyInPandas(
+            lambda family: _family_links(family, percent), "a long, b long, links long"
+        ),
         "links",
     )
     groups = connected_components(links.select("a", "b"))
