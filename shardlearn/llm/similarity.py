@@ -99,19 +99,22 @@ def _shared_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     uses = uses[place]
     keys, shared = order_keys(grams, uses), uses > 1
     ends = np.cumsum(rows["grams"].map(len).to_numpy() // 8)
-    owners, kept, start = [], [], 0
-    for end, whose in zip(ends, rows["owners"]):
+    counts, kept, start = [], [], 0
+    for end, held in zip(ends, rows["counts"]):
         picked = shared[start:end]
-        owners.append(np.frombuffer(whose, np.uint32)[picked].tobytes())
+        held = np.frombuffer(held, np.uint32)
+        owners = np.repeat(np.arange(len(held)), held)[picked]
+        counts.append(np.bincount(owners, minlength=len(held)).astype(np.uint32).tobytes())
         kept.append(keys[start:end][picked].tobytes())
         start = end
-    yield pd.DataFrame({"block": rows["block"], "owners": owners, "grams": kept, "heads": rows["heads"]})
+    yield pd.DataFrame({"block": rows["block"], "counts": counts, "grams": kept, "heads": rows["heads"]})
 
 
 def _shared_sets(block: pd.DataFrame, percent: int) -> pd.DataFrame:
     """The shared n-grams, in global order, of all documents of a block that can be similar to another."""
-    docs, sizes, copies = _joined(block["heads"].dropna(), np.int64).reshape(3, -1)
-    owners, grams = _joined(block["owners"], np.uint32), _joined(block["grams"], np.uint64)
+    docs, sizes = _joined(block["heads"].dropna(), np.int64).reshape(2, -1)
+    held, grams = _joined(block["counts"], np.uint32), _joined(block["grams"], np.uint64)
+    owners = np.repeat(np.arange(len(held)) % len(docs), held)
     grams = grams[np.lexsort((grams, owners))]
     counts = np.bincount(owners, minlength=len(docs))
     ends = np.cumsum(counts)
@@ -120,7 +123,6 @@ def _shared_sets(block: pd.DataFrame, percent: int) -> pd.DataFrame:
         {
             "doc": docs[able],
             "n": sizes[able],
-            "copies": copies[able],
             "grams": [grams[ends[i] - counts[i] : ends[i]].tobytes() for i in able],
         }
     )
@@ -315,13 +317,19 @@ def similar_groups(
             texts = batch["text"].tolist()
             for block in text_blocks(texts):
                 grams, sizes = ngram_sets(texts[block], words)
-                owners = np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes)
-                heads = np.stack([batch["doc"][block], sizes, batch["copies"][block]]).astype(np.int64)
-                name = int(heads[0, 0])
-                parts = [(name % shards, name, b"", b"", heads.tobytes())]
+                ids = batch["doc"][block].to_numpy(dtype=np.int64)
+                order = np.argsort(ids)
+                _, first = np.unique(_digests(grams, sizes)[order], axis=0, return_index=True)
+                once = np.zeros(len(ids), dtype=bool)
+                once[order[first]] = True  # copies in one block are dealt out once, with the smallest id
+                grams, ids, sizes = grams[np.repeat(once, sizes)], ids[once], sizes[once]
+                owners = np.repeat(np.arange(len(ids)), sizes)
+                name = int(ids[0])
+                parts = [(name % shards, name, b"", b"", np.stack([ids, sizes]).tobytes())]
                 for i, own in _by_shard((grams % np.uint64(shards)).astype(np.int64), shards):
-                    parts.append((i, name, owners[own].tobytes(), grams[own].tobytes(), None))
-                yield pd.DataFrame(parts, columns=["shard", "block", "owners", "grams", "heads"])
+                    counts = np.bincount(owners[own], minlength=len(ids)).astype(np.uint32)
+                    parts.append((i, name, counts.tobytes(), grams[own].tobytes(), None))
+                yield pd.DataFrame(parts, columns=["shard", "block", "counts", "grams", "heads"])
 
     def deal_rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -335,16 +343,14 @@ def similar_groups(
                     columns=["shard", "docs", "grams"],
                 )
 
-    packed = "block long, owners binary, grams binary, heads binary"
+    packed = "block long, counts binary, grams binary, heads binary"
     able = saved(
-        rows.join(firsts.select("doc", "copies"), "doc")
-        .mapInPandas(deal, f"shard int, {packed}")
+        rows.mapInPandas(deal, f"shard int, {packed}")
         .repartitionById(shards, F.col("shard"))
         .mapInPandas(_shared_grams, packed)
         .groupBy("block")
-        .applyInPandas(
-            lambda block: _shared_sets(block, percent), "doc long, n long, copies long, grams binary"
-        ),
+        .applyInPandas(lambda block: _shared_sets(block, percent), "doc long, n long, grams binary")
+        .join(firsts.select("doc", "copies"), "doc"),
         "shared-grams",
     )
     near = (
