@@ -49,9 +49,10 @@ def fold(text):
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
 
-@pytest.mark.parametrize("block", [2_000_000, 150])
-def test_similar_groups_equal_all_pairs(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, shard", [(2_000_000, 4_000_000), (150, 300)])
+def test_similar_groups_equal_all_pairs(spark, monkeypatch, block, shard):
     monkeypatch.setattr(similarity, "FAMILY_BLOCK", block)
+    monkeypatch.setattr(similarity, "SHARD_GRAMS", shard)
     texts = corpus()
     sets = []
     for text in texts:
