@@ -20,7 +20,6 @@ summation) nor Python's compensated ``sum`` gives it.
 
 from __future__ import annotations
 
-import struct
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -79,19 +78,6 @@ def packed_rows(flat: np.ndarray, labels: np.ndarray) -> bytes:
     return np.column_stack([flat.reshape(len(labels), -1), labels]).tobytes()
 
 
-def packed_passes(chunks: list, weights: list, rate: float, epochs: int) -> Iterator[list]:
-    """The weights after each of ``epochs`` ordered passes over the rows of all packed chunks.
-
-    ``chunks`` is read once per pass, so a single pass takes any iterable.
-    Rows are unpacked one at a time and stay packed between passes.
-    """
-    row = struct.Struct(f"{len(weights) + 1}d")
-    for _ in range(epochs):
-        for chunk in chunks:
-            weights = _ordered_pass(row.iter_unpack(chunk), weights, rate)
-        yield weights
-
-
 def batch_rows(batch: pa.RecordBatch, width: int) -> tuple[list, list]:
     """Flatten the ``features`` and ``label`` columns of an Arrow batch to floats."""
     feats = batch.column(batch.schema.get_field_index("features"))

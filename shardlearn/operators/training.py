@@ -16,15 +16,16 @@ a partition of its own, in row order, where its rows are packed into binary
 chunks and persisted with ``MEMORY_AND_DISK``.  Nothing is reshuffled later.
 
 Every round is one Spark job with one task per shard, whatever the size of the
-data: the task folds the rows of its chunks, and only the weight vectors reach the
-driver, which averages them in shard order.  A single shard has nothing to
-average, so serial training is one job.  A single pass streams the chunks; for
-repeated passes a task keeps its shard packed, at 8 bytes per value.
+data: the task folds the rows of its chunks in compiled code (``shardlearn.jvm``),
+and only the weight vectors reach the driver, which averages them in shard order.
+A single shard has nothing to average, so serial training is one job.  A single
+pass streams the chunks; for repeated passes a task keeps its shard packed, at 8
+bytes per value.
 """
 
 from __future__ import annotations
 
-import itertools
+import struct
 import time
 import warnings
 from collections.abc import Callable, Iterator
@@ -39,6 +40,7 @@ from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
 from shardlearn.functions.vectors import DEFAULT_INIT_WEIGHT, DEFAULT_LEARNING_RATE, DEFAULT_WIDTH
+from shardlearn.jvm import packed_shards
 from shardlearn.operators import kernel
 from shardlearn.operators.sharding import DEFAULT_ROWS_PER_BLOCK, assign_shards
 
@@ -204,31 +206,12 @@ class Learner:
     first: int = 0
 
 
-def _fold_fn(work: list[tuple[int, Learner, list, int, int]]):
-    """The function that folds every shard of a partition for all models that train on it.
-
-    ``work`` lists the models: number, learner, start weights, passes, and after how
-    many passes to return ``(number, shard, weights)``.
-    """
-
-    def fold(chunks):
-        for shard, own in itertools.groupby(chunks, key=lambda chunk: chunk[0]):
-            rows = (chunk[2] for chunk in own)
-            here = [w for w in work if w[1].first <= shard < w[1].first + w[1].num_shards]
-            if sum(epochs for _, _, _, epochs, _ in here) > 1:
-                rows = list(rows)
-            for number, learner, start, epochs, every in here:
-                passes = kernel.packed_passes(rows, start, learner.learning_rate, epochs)
-                for done, weights in enumerate(passes, 1):
-                    if done % every == 0:
-                        yield number, shard, weights
-
-    return fold
-
-
 @dataclass
 class ShardedTrainingSet:
-    """Training rows cut into shards and packed for repeated rounds."""
+    """Training rows cut into shards and packed for repeated rounds.
+
+    ``chunks`` holds Java objects, which only ``shardlearn.jvm`` reads.
+    """
 
     spark: SparkSession
     num_shards: int
@@ -241,7 +224,7 @@ class ShardedTrainingSet:
     @classmethod
     def prepare(cls, train_rows: DataFrame, num_shards: int, width: int = DEFAULT_WIDTH, order_col: str = "row_id",
                 cache: bool = True, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-                level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
+                level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER,
                 dense_order: bool = False) -> "ShardedTrainingSet":
         """Rank, shard and pack ``train_rows`` (order column, features, label).
 
@@ -260,7 +243,7 @@ class ShardedTrainingSet:
 
     @classmethod
     def from_shards(cls, sharded: DataFrame, num_shards: int, width: int = DEFAULT_WIDTH, order_col: str = "row_id",
-                    cache: bool = True, level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
+                    cache: bool = True, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER,
                     parse: Callable[[DataFrame], DataFrame] | None = None) -> "ShardedTrainingSet":
         """Pack rows that name their own ``shard``, from 0 to ``num_shards - 1``; some may be empty.
 
@@ -272,12 +255,12 @@ class ShardedTrainingSet:
         laid = sharded.repartitionById(tasks, F.col("shard") % tasks).sortWithinPartitions("shard", order_col)
         laid = (parse(laid) if parse else laid).select("shard", order_col, "features", "label")
         packed = laid.mapInArrow(_pack_fn(order_col, width), "shard int, n_rows long, rows binary")
-        chunks = packed.rdd.map(tuple)
+        chunks = RDD(packed_shards(spark).chunks(packed._jdf), spark.sparkContext)
         if cache:
             chunks.persist(level)
         sizes = [0] * num_shards
-        for shard, n_rows in chunks.map(lambda chunk: chunk[:2]).mapPartitions(_sum_rows).collect():
-            sizes[shard] += n_rows
+        for shard, n_rows in packed_shards(spark).sizes(chunks._jrdd, width).items():
+            sizes[shard] = n_rows
         training_set = cls(spark, num_shards, width, chunks, sizes, cache)
         if sum(sizes) == 0:
             training_set.close()
@@ -299,10 +282,18 @@ class ShardedTrainingSet:
         self.close()
 
     def _folded(self, work: list[tuple[int, Learner, list, int, int]]) -> dict[int, list[list[list]]]:
-        """For each model in ``work`` and each of its shards, the weights returned by one job."""
+        """For each model in ``work`` and each of its shards, the weights returned by one job.
+
+        ``work`` lists the models: number, learner, start weights, passes, and after
+        how many passes to return weights.
+        """
         out = {number: [[] for _ in range(learner.num_shards)] for number, learner, *_ in work}
         first = {number: learner.first for number, learner, *_ in work}
-        for number, shard, weights in self.chunks.mapPartitions(_fold_fn(work)).collect():
+        models = b"".join(
+            struct.pack(f"<5id{self.width}d", number, learner.first, learner.num_shards, epochs, every,
+                        learner.learning_rate, *start) for number, learner, start, epochs, every in work)
+        trained = packed_shards(self.spark).train(self.chunks._jrdd, models, self.width)
+        for number, shard, *weights in struct.iter_unpack(f"<2i{self.width}d", trained):
             out[number][shard - first[number]].append(weights)
         # A shard without rows leaves the weights as they are.
         return {number: [got or [list(start)] * (epochs // every) for got in out[number]]
@@ -358,12 +349,6 @@ class ShardedTrainingSet:
         return history
 
 
-def _sum_rows(chunks: Iterator[tuple]) -> Iterator[tuple]:
-    """``(shard, n_rows)`` for the chunks of a partition."""
-    for shard, own in itertools.groupby(chunks, key=lambda chunk: chunk[0]):
-        yield shard, sum(n_rows for _, n_rows in own)
-
-
 def history_frame(spark: SparkSession, history: list[list], first_round: int = 0) -> DataFrame:
     """The weights after every round as a ``round, weights`` DataFrame (R small rows)."""
     return spark.createDataFrame(

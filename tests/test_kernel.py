@@ -182,3 +182,18 @@ def test_features_from_ml_vectors(spark):
     df = spark.createDataFrame([(Vectors.dense([1.0, 2.0]),), (Vectors.sparse(2, {1: 3.0}),)], ["v"])
     got = [list(r[0]) for r in df.select(features_from_vector("v")).collect()]
     assert got == [[1.0, 2.0], [0.0, 3.0]]
+
+
+@pytest.mark.parametrize("width", [3, 7])
+def test_many_passes_are_compiled_and_exact(spark, width):
+    rng = random.Random(width)
+    pairs = [([rng.uniform(-9, 9) for _ in range(width)], rng.choice([-1.0, 1.0])) for _ in range(2000)]
+    df = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(pairs)],
+                               "row_id long, features array<double>, label double")
+    with ShardedTrainingSet.prepare(df, 1, width=width) as ts:
+        few = ts.run(5)
+        many = ts.run(1, 20_000)
+        seconds = ts.timings["train_seconds"]
+    assert few == brute_force_schedule(pairs, 1, 5, 1, 0.001, [0.001] * width)
+    assert len(many) == 1
+    assert seconds < 10  # 40 million steps
