@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardlearn.functions.vectors import DEFAULT_WIDTH, error_pct, example_problem, margin, prediction, zero_one_error
-from shardlearn.operators.scoring import flag_errors_by_column
+from shardlearn.functions.vectors import DEFAULT_WIDTH, error_pct, example_problem
+from shardlearn.operators.scoring import flag_errors_by_column, model_errors
 from shardlearn.sources.examples import (
     DEDUPE_EXAMPLES_SQL,
     EXAMPLE_PROBLEM_SQL,
@@ -156,20 +156,12 @@ def _one_per_round(history: DataFrame) -> DataFrame:
     return history.groupBy("run_id", "round").agg(F.first("weights").alias("weights"))
 
 
-def _count_errors(scored: DataFrame, keys: list[str]) -> DataFrame:
-    wrong = (zero_one_error("label", prediction(margin("features", "weights", DEFAULT_WIDTH))) == F.lit(1.0))
-    agg = scored.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum(wrong.cast("long")).alias("mistakes"))
-    return agg.select(*keys, "n", F.col("mistakes").cast("bigint").alias("mistakes"),
-                      error_pct("n", "mistakes").alias("error_pct"))
-
-
 def per_key_learning_curves(valid: DataFrame, runs: DataFrame, history: DataFrame) -> DataFrame:
     """Every stored round of every finished per-key run, scored on its own key's examples."""
     keyed = runs.where((F.col("status") == "finished") & F.col("group_key").isNotNull()).select(
         "run_id", "group_key")
     rounds = _one_per_round(history).join(keyed, "run_id")
-    scored = valid.select("split", "group_key", "features", "label").join(_maybe_broadcast(rounds), "group_key")
-    out = _count_errors(scored, ["run_id", "group_key", "round", "split"])
+    out = model_errors(valid, rounds, ["split"], on="group_key")
     return out.select("run_id", "group_key", F.col("round").cast("int").alias("round"), "split", "n", "mistakes",
                       "error_pct")
 
@@ -178,7 +170,7 @@ def final_error_report(valid: DataFrame, runs: DataFrame, history: DataFrame) ->
     """Final error of every finished run with stored rounds, per split.
 
     Whole-data runs score every usable example; per-key runs only rows of
-    their own key (an equi-join on the key).
+    their own key.
     """
     h = _one_per_round(history)
     last = h.groupBy("run_id").agg(F.max("round").alias("final_round"))
@@ -187,11 +179,9 @@ def final_error_report(valid: DataFrame, runs: DataFrame, history: DataFrame) ->
         .join(last, "run_id")
         .join(h.withColumnRenamed("round", "final_round"), ["run_id", "final_round"])
     )
-    rows = valid.select("split", "group_key", "features", "label")
-    whole = rows.drop("group_key").crossJoin(
-        _maybe_broadcast(finals.where(F.col("group_key").isNull()).drop("group_key")))
-    keyed = rows.join(_maybe_broadcast(finals.where(F.col("group_key").isNotNull())), "group_key").drop("group_key")
-    out = _count_errors(whole.unionByName(keyed), ["run_id", "split", "final_round"])
+    whole = model_errors(valid, finals.where(F.col("group_key").isNull()).drop("group_key"), ["split"])
+    keyed = model_errors(valid, finals.where(F.col("group_key").isNotNull()), ["split"], on="group_key")
+    out = whole.unionByName(keyed.drop("group_key"))
     return out.select("run_id", "split", F.col("final_round").cast("int").alias("final_round"), "n", "mistakes",
                       "error_pct")
 
