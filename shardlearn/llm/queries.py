@@ -20,7 +20,7 @@ from shardlearn.llm import (
     toxicity,
     whitening,
 )
-from shardlearn.llm.tables import saved
+from shardlearn.llm.tables import saved, with_row_key
 from shardlearn.session import read_table, work_path
 
 SHARDS = 16
@@ -47,15 +47,24 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def even_document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents stored by source, moved to 16 shards of nearly equal bytes with the fewest moves."""
-    docs = read_table(spark, tables_dir, "documents").select(
-        "doc_id",
-        resharding.stored_size().alias("size"),
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-        F.pmod(F.xxhash64("source"), F.lit(SHARDS)).cast("int").alias("old_shard"),
-    )
-    placed = saved(resharding.even_shards(saved(docs, "sizes"), SHARDS), "shards")
-    return resharding.with_slots(placed).select(
+    """Documents stored by source, moved to 16 shards of nearly equal bytes with the fewest moves.
+
+    The shards that gain or lose documents are written anew, and their rows are read back from there.
+    """
+    checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    old_shard = F.pmod(F.xxhash64("source"), F.lit(SHARDS)).cast("int").alias("old_shard")
+    docs = with_row_key(read_table(spark, tables_dir, "documents").select("doc_id", "text", old_shard), "doc_id", "row")
+    sizes = docs.select(F.col("row").alias("doc_id"), resharding.stored_size().alias("size"), checksum, "old_shard")
+    placed = saved(resharding.even_shards(saved(sizes, "sizes"), SHARDS), "shards")
+    places = resharding.with_slots(placed).drop("text_crc32").withColumnRenamed("doc_id", "row")
+
+    folder = work_path(spark, "llm", "even-shards", unique=True)
+    texts = docs.select("row", "doc_id", "text")
+    changed = resharding.rewrite_changed(texts, placed.withColumnRenamed("doc_id", "row"), folder, "row")
+    rewritten = spark.read.schema(texts.schema).parquet(folder).select("row", "doc_id", checksum)
+    kept = placed.join(changed, "shard", "left_anti").select(F.col("doc_id").alias("row"))
+    stored = rewritten.unionByName(texts.select("row", "doc_id", checksum).join(kept, "row"))
+    return stored.join(places, "row").select(
         "doc_id",
         "size",
         "text_crc32",

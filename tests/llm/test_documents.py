@@ -5,13 +5,15 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shardlearn.llm import contamination, fertility, likelihood, packing, repeats, resharding, similarity
+from shardlearn.llm import contamination, fertility, likelihood, packing, queries, repeats, resharding, similarity
 from shardlearn.llm.tables import saved
+from shardlearn.session import checkpoint_root
 
 COLUMNS = "doc_id long, text string, lang string, source string, words string, old_shard int"
 
@@ -226,6 +228,19 @@ def test_shards_are_even_and_changed_ones_are_written(spark, scratch):
     assert written.count() == sum(len(slots[s]) for s in changed)
 
 
+def test_the_job_rewrites_the_shards_that_change(spark, scratch):
+    docs = frame(spark, corpus(300)).withColumn("source", F.when(F.col("doc_id") % 3 == 0, "web").otherwise("books"))
+    docs.unionByName(docs.where("doc_id = 5")).write.parquet(scratch + "/documents.parquet")
+    files = Path(checkpoint_root(spark).removeprefix("file:")) / "shardlearn" / "llm" / "even-shards"
+    before = set(files.glob("*"))
+    rows = queries.even_document_shards(spark, scratch).collect()
+    (written,) = set(files.glob("*")) - before
+    changed = {s for r in rows if r.shard != r.old_shard for s in (r.shard, r.old_shard)}
+    stored = Counter((r.shard, r.doc_id) for r in spark.read.parquet(str(written)).collect())
+    assert len(rows) == docs.count() + 1 and changed
+    assert stored == Counter((r.shard, r.doc_id) for r in rows if r.shard in changed)
+
+
 def test_quality_measures(spark):
     texts = [*corpus(60), "x y z " * 40, "same line\nsame line\n\n \nother # $ line", "noise%%% " * 3 + "a b " * 40]
     for r in fertility.quality_measures(frame(spark, texts)).collect():
