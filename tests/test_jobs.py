@@ -2,9 +2,12 @@
 
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from shardlearn.operators.kernel import parsed_lines
 from shardlearn.plans import jobs
+from shardlearn.sources.lines import shard_texts, with_parsed_line
 
 
 def _lines(spark, data_dir):
@@ -50,3 +53,17 @@ def test_periodic_and_replay(spark, data_dir, scratch):
     replay = jobs.as_written_replay_job(lines, os.path.join(scratch, "r"), 2, 3, total_epochs=7)
     assert replay.where(F.col("schedule") == "one_shot").select("round").distinct().collect()[0][0] == 0
     assert replay.where(F.col("schedule") == "periodic").select("round").distinct().count() == 2
+
+
+def test_shard_texts_parse_to_the_values_of_their_lines(spark):
+    # Made-up lines in every number format that counts as good, with blanks and further fields.
+    lines = [" +1.5,2.,.5\t,-0,1E+2,1e-999,00012,-1\r", "1,2,3,4,5,6,7,+1.0,more,\n,fields",
+             "0.1,0.2,0.3,4.9e-324,1e22,-7,8,1"]
+    rows = spark.createDataFrame(
+        [(i % 2, 4095 + i, lines[i % 3]) for i in range(9000)], "shard int, row_order long, line string")
+    expected = {r["row_order"]: (r["shard"], [*r["features"], r["label"]]) for r in with_parsed_line(rows).collect()}
+    texts = shard_texts(rows).collect()
+    assert len(texts) == 7
+    for shard, first, text in texts:
+        own = [values for i, (s, values) in sorted(expected.items()) if s == shard and i // 4096 == first // 4096]
+        assert parsed_lines(text, 7) == np.array(own).tobytes()
