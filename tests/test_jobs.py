@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shardlearn.operators.kernel import parsed_lines
+from shardlearn.operators.scoring import split_errors
+from shardlearn.operators.training import ShardedTrainingSet, train_periodic
 from shardlearn.plans import jobs
 from shardlearn.sources.lines import shard_texts, with_parsed_line
 
@@ -67,3 +69,32 @@ def test_shard_texts_parse_to_the_values_of_their_lines(spark):
     for shard, first, text in texts:
         own = [values for i, (s, values) in sorted(expected.items()) if s == shard and i // 4096 == first // 4096]
         assert parsed_lines(text, 7) == np.array(own).tobytes()
+
+
+def _examples(spark, rows=240):
+    return spark.createDataFrame(
+        [(("train", "train", "valid", "test")[i % 4], 3 * i, [1.0, *(float((i * k) % 11 - 5) for k in range(2, 8))],
+          1.0 if (i * 5) % 11 > 4 else -1.0) for i in range(rows)],
+        "split string, row_id long, features array<double>, label double")
+
+
+def test_grid_shards_the_rows_once_for_each_shard_count(spark, scratch, monkeypatch):
+    prepared = []
+    prepare = ShardedTrainingSet.prepare
+
+    def counted(rows, num_shards, *args, **kwargs):
+        prepared.append(num_shards)
+        return prepare(rows, num_shards, *args, **kwargs)
+
+    monkeypatch.setattr(ShardedTrainingSet, "prepare", counted)
+    examples = _examples(spark)
+    grid = jobs.grid_benchmark(examples, scratch, (1, 3), (1, 2, 5), total_epochs=7).collect()
+    assert prepared == [1, 3]
+    found = {(r["num_shards"], r["local_epochs"], r["split"]): (r["rounds"], r["n"], r["mistakes"]) for r in grid}
+    expected = {}
+    for p in (1, 3):
+        for k in (1, 2, 5):
+            last = train_periodic(examples.where("split = 'train'"), p, k, 7).orderBy("round").collect()[-1]
+            for r in split_errors(examples, last["weights"]).collect():
+                expected[p, k, r["split"]] = (last["round"] + 1, r["n"], r["mistakes"])
+    assert len(grid) == 18 and found == expected
