@@ -78,7 +78,8 @@ def _examples(spark, rows=240):
         "split string, row_id long, features array<double>, label double")
 
 
-def test_grid_shards_the_rows_once_for_each_shard_count(spark, scratch, monkeypatch):
+def _count_prepared(monkeypatch):
+    """The shard counts of all training sets that are prepared from now on."""
     prepared = []
     prepare = ShardedTrainingSet.prepare
 
@@ -87,6 +88,11 @@ def test_grid_shards_the_rows_once_for_each_shard_count(spark, scratch, monkeypa
         return prepare(rows, num_shards, *args, **kwargs)
 
     monkeypatch.setattr(ShardedTrainingSet, "prepare", counted)
+    return prepared
+
+
+def test_grid_shards_the_rows_once_for_each_shard_count(spark, scratch, monkeypatch):
+    prepared = _count_prepared(monkeypatch)
     examples = _examples(spark)
     grid = jobs.grid_benchmark(examples, scratch, (1, 3), (1, 2, 5), total_epochs=7).collect()
     assert prepared == [1, 3]
@@ -98,3 +104,21 @@ def test_grid_shards_the_rows_once_for_each_shard_count(spark, scratch, monkeypa
             for r in split_errors(examples, last["weights"]).collect():
                 expected[p, k, r["split"]] = (last["round"] + 1, r["n"], r["mistakes"])
     assert len(grid) == 18 and found == expected
+
+
+def test_compared_schedules_share_the_rows_of_equally_many_shards(spark, data_dir, scratch, monkeypatch):
+    lines = _lines(spark, data_dir)
+    configs = spark.createDataFrame(
+        [(i, i, "periodic", p, k, 6, 0.001, 0.001, 2, 7, None) for i, (p, k) in enumerate([(2, 1), (2, 3), (3, 2)])],
+        "config_id long, model_no int, schedule string, num_shards int, local_epochs int, total_epochs int, "
+        "learning_rate double, init_weight double, last_n int, feature_width int, description string")
+    prepared = _count_prepared(monkeypatch)
+    ranking = jobs.model_comparison_job(lines, configs, os.path.join(scratch, "c")).collect()
+    assert sorted(prepared) == [2, 3]
+    for number, (p, k) in enumerate([(2, 1), (2, 3), (3, 2)]):
+        alone = os.path.join(scratch, f"alone{number}")
+        jobs.periodic_averaging_job(lines, alone, p, k, total_epochs=6)
+        curve = spark.read.parquet(os.path.join(alone, "curve"))
+        own = spark.read.parquet(os.path.join(scratch, "c", f"config={number}", "curve"))
+        assert _curve(own) == _curve(curve)
+        assert {r["rounds"] for r in ranking if r["config_id"] == number} == {6 // k}
