@@ -24,6 +24,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import csv
 
 
@@ -101,7 +102,7 @@ def iter_groups(batches: Iterable[pa.RecordBatch], key: str, order: str, width:
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        keys = batch.column(batch.schema.get_field_index(key)).to_pylist()
+        runs = pc.run_end_encode(batch.column(batch.schema.get_field_index(key)))
         orders = batch.column(batch.schema.get_field_index(order)).to_numpy(zero_copy_only=False)
         feats = batch.column(batch.schema.get_field_index("features"))
         flat = feats.flatten().to_numpy(zero_copy_only=False)
@@ -109,12 +110,7 @@ def iter_groups(batches: Iterable[pa.RecordBatch], key: str, order: str, width:
             raise ValueError(f"training rows must hold exactly {width} non-null features")
         labels = batch.column(batch.schema.get_field_index("label")).to_numpy(zero_copy_only=False)
         start = 0
-        n = len(keys)
-        while start < n:
-            k = keys[start]
-            end = start + 1
-            while end < n and keys[end] == k:
-                end += 1
+        for k, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
             run_orders = orders[start:end]
             if k == last_key and last_order is not None and run_orders[0] <= last_order:
                 raise ValueError("rows of a group are not in ascending order")

@@ -81,6 +81,17 @@ def fold_groups(laid: DataFrame, key_col: str, order_col: str | None, start: lis
     return DataFrame(trained, laid.sparkSession)
 
 
+def shards_in_order(sharded: DataFrame, num_shards: int, order_col: str) -> DataFrame:
+    """Every shard in one partition, in row order; shards share partitions once there are more of them than cores.
+
+    A shard with a partition to itself is sorted by the order column alone: Spark sorts by
+    one number much faster than by two columns, and rounds without a cache sort again.
+    """
+    tasks = max(1, min(num_shards, sharded.sparkSession.sparkContext.defaultParallelism))
+    keys = [order_col] if tasks == num_shards else ["shard", order_col]
+    return sharded.repartitionById(tasks, F.col("shard") % tasks).sortWithinPartitions(*keys)
+
+
 def _pack_fn(order_col: str, width: int):
     """The mapInArrow function that turns the sorted rows of a shard into packed chunks."""
 
@@ -162,8 +173,7 @@ class ShardedTrainingSet:
         ``pack`` packs the sorted rows of a task, for rows that travel in another form than features and label.
         """
         spark = sharded.sparkSession
-        tasks = max(1, min(num_shards, spark.sparkContext.defaultParallelism))
-        laid = sharded.repartitionById(tasks, F.col("shard") % tasks).sortWithinPartitions("shard", order_col)
+        laid = shards_in_order(sharded, num_shards, order_col)
         if pack is None:
             laid, pack = laid.select("shard", order_col, "features", "label"), _pack_fn(order_col, width)
         packed = laid.mapInArrow(pack, "shard int, n_rows long, rows binary")

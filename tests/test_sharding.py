@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from shardlearn.operators.sharding import assign_shards, shard_balance, shard_layout
+from shardlearn.operators.training import shards_in_order
 
 
 def _rows(spark, ids):
@@ -68,3 +69,16 @@ def test_a_sparse_order_column_is_not_taken_as_dense(spark):
     df = spark.createDataFrame([(i * 2, [1.0], 1.0) for i in range(10)], "row_order long, features array<double>, label double")
     with pytest.raises(ValueError):
         assign_shards(df, 3, "row_order", dense_order=True).collect()
+
+
+def test_shards_with_a_partition_each_are_sorted_by_one_column(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for shards in (cores, cores + 1):
+        rows = spark.range(500).select(((F.col("id") * 7) % 500).alias("row_id"), (F.col("id") % shards).cast("int").alias("shard"))
+        laid = shards_in_order(rows, shards, "row_id")
+        sort = laid._jdf.queryExecution().optimizedPlan().toString().splitlines()[0]
+        assert sort.count("ASC") == (1 if shards == cores else 2), sort
+        found = laid.withColumn("part", F.spark_partition_id()).rdd.glom().collect()
+        for part in found:
+            assert [(r.shard, r.row_id) for r in part] == sorted((r.shard, r.row_id) for r in part)
+        assert len({(r.shard, r.part) for part in found for r in part}) == shards
