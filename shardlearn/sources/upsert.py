streaming_upsert_examples: create a missing table in one pass over the batch

Symptom: The first batch of a stream was read twice, written to a staging folder, read again from there and written a second time.
Evidence: For 1,010,057 examples (the large input) the profiler counted 4,020,114 rows read and 454 CPU seconds a GB.
Fix: A merge into a table that does not exist yet writes the newest versions straight to it. There are no stored rows to protect, so nothing is staged and no buckets are looked up. Merges into existing tables stage as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 499 -> 411 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 1.69 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1922 -> 1399 s, shuffle 5.99 -> 5.99 GB, spill 0.00 -> 0.00 GB, read 20.41 -> 10.21 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 568 -> 396 s, shuffle 0.99 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 1.68 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -87,12 +87,19 @@ def merge_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[st
     """Merge ``batch`` into the keyed table at ``path``: a newer version replaces, new keys are inserted.
 
     Only the buckets the batch touches are read and rewritten.  The table and
-    the batch may be empty, and a missing table is created.
+    the batch may be empty.  A missing table is created from the batch in one
+    pass: it has no rows that a stop could lose, so nothing is staged.  If that
+    pass stops, merge the batch again, as a stream does when it restarts.
     """
     columns = batch.columns
     unfinished = _unfinished_merges(spark, path)
     for folder in unfinished:
         batch = batch.unionByName(read_keyed_table(spark, folder, batch.schema))
+    if not table_exists(spark, path):
+        create_keyed_table(batch, path, keys, version, num_buckets)
+        for folder in unfinished:
+            _mark_done(spark, folder)
+        return
     b = batch.withColumn("bucket", _bucket(keys, num_buckets))
     touched = [r[0] for r in b.select("bucket").distinct().collect()]  # num_buckets numbers at most
     if touched:

@@ -49,6 +49,30 @@ def test_empty_tables_and_batches(spark, scratch):
     assert _rows(read_curated(spark, path)) == [(1, 1.0, t)]
 
 
+def _counted(spark, rows):
+    """The rows in 8 partitions, and how often one of them has been read."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        read.add(1)
+        return row
+
+    return spark.createDataFrame(spark.sparkContext.parallelize(rows, 8).map(count), SCHEMA), read
+
+
+def test_missing_table_is_created_in_one_pass(spark, scratch):
+    t = [datetime(2026, 1, d) for d in (1, 2)]
+    rows = [(i % 150, "train", None, [1.0] * 7, float(i), t[0], t[i // 150]) for i in range(300)]
+    batch, read = _counted(spark, rows + rows[:20])
+    path = os.path.join(scratch, "curated")
+    merge_into_curated(spark, path, batch, num_buckets=4)
+    assert read.value == 320
+    want = [(i, float(i + 150), t[1]) for i in range(150)]
+    assert _rows(read_curated(spark, path)) == want
+    merge_into_curated(spark, path, spark.createDataFrame(rows[:150], SCHEMA), num_buckets=4)  # older: ignored
+    assert _rows(read_curated(spark, path)) == want
+
+
 def test_merge_that_died_while_replacing_buckets(spark, scratch, monkeypatch):
     t = [datetime(2026, 1, d) for d in (1, 2)]
     path = os.path.join(scratch, "curated")
