@@ -24,6 +24,8 @@ from shardlearn.sources.examples import EXAMPLE_COLUMNS
 # Buckets of a keyed table, fixed when it is created.  A merge rewrites every bucket its batch
 # touches, so size buckets to about a gigabyte each for large tables.
 DEFAULT_BUCKETS = 64
+# Rows for each bucket that are looked at first to see whether a batch touches all buckets.
+FIRST_ROWS = 30
 
 
 def _bucket(keys: list[str], num_buckets: int) -> F.Column:
@@ -82,6 +84,18 @@ def _mark_done(spark: SparkSession, folder: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p).close()
 
 
+def _touched_buckets(rows: DataFrame, num_buckets: int) -> list[int]:
+    """Every bucket that ``rows`` touch.
+
+    A large batch nearly always touches all of them, which its first rows show.
+    It is read through only if they leave a bucket out.
+    """
+    first = [r[0] for r in rows.select("bucket").take(FIRST_ROWS * num_buckets)]
+    if len(first) < FIRST_ROWS * num_buckets or len(set(first)) == num_buckets:
+        return sorted(set(first))
+    return [r[0] for r in rows.select("bucket").distinct().collect()]
+
+
 def merge_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[str], version: str,
                  num_buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge ``batch`` into the keyed table at ``path``: a newer version replaces, new keys are inserted.
@@ -101,7 +115,7 @@ def merge_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[st
             _mark_done(spark, folder)
         return
     b = batch.withColumn("bucket", _bucket(keys, num_buckets))
-    touched = [r[0] for r in b.select("bucket").distinct().collect()]  # num_buckets numbers at most
+    touched = _touched_buckets(b, num_buckets)
     if touched:
         stored = StructType([*batch.schema.fields, StructField("bucket", IntegerType())])
         current = read_keyed_table(spark, path, stored).where(F.col("bucket").isin(touched))

@@ -73,6 +73,29 @@ def test_missing_table_is_created_in_one_pass(spark, scratch):
     assert _rows(read_curated(spark, path)) == want
 
 
+def test_large_batch_is_not_read_through_to_find_its_buckets(spark, scratch):
+    t = [datetime(2026, 1, d) for d in (1, 2)]
+    path = os.path.join(scratch, "curated")
+    create_curated(spark.createDataFrame([(i, "train", "g", [1.0] * 7, 1.0, t[0], t[0]) for i in range(900)], SCHEMA),
+                   path, num_buckets=4)
+    batch, read = _counted(spark, [(i, "train", None, [1.0] * 7, -1.0, t[0], t[1]) for i in range(100, 1700)])
+    merge_into_curated(spark, path, batch, num_buckets=4)
+    assert 1600 <= read.value < 2000
+    assert _rows(read_curated(spark, path)) == [(i, 1.0, t[0]) for i in range(100)] + [
+        (i, -1.0, t[1]) for i in range(100, 1700)]
+
+
+def test_batch_whose_first_rows_share_a_bucket(spark, scratch):
+    t = [datetime(2026, 1, d) for d in (1, 2)]
+    path = os.path.join(scratch, "curated")
+    old = [(i, "train", "g", [1.0] * 7, 1.0, t[0], t[0]) for i in range(40)]
+    create_curated(spark.createDataFrame(old, SCHEMA), path, num_buckets=4)
+    repeated = [(0, "train", "g", [1.0] * 7, -1.0, t[0], t[1])] * 500
+    batch = spark.createDataFrame(repeated + [(i, *row[1:]) for i, row in enumerate(repeated[:40])], SCHEMA)
+    merge_into_curated(spark, path, batch.coalesce(1), num_buckets=4)
+    assert _rows(read_curated(spark, path)) == [(i, -1.0, t[1]) for i in range(40)]
+
+
 def test_merge_that_died_while_replacing_buckets(spark, scratch, monkeypatch):
     t = [datetime(2026, 1, d) for d in (1, 2)]
     path = os.path.join(scratch, "curated")
